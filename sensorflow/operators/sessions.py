@@ -1,16 +1,19 @@
 """Event-time session windows per key: rows at most ``gap`` apart form one session.
 
-Sessions are found as gaps and islands in event-time order, with both scans done by the
-skew-safe prefix operator so a key with a large share of rows is spread over many tasks:
+Sessions are found as gaps and islands over intervals ``[first, last]`` sorted by start, with
+both scans done by the skew-safe prefix operator so a key with a large share of rows is spread
+over many tasks:
 
-1. For each row, the largest earlier event time of its key (exclusive running max); the row
-   opens a session when there is none or it lies more than ``gap`` after it.
+1. For each interval, the largest ``last`` among earlier intervals of its key (exclusive
+   running max); the interval opens a session when there is none or it starts more than ``gap``
+   after it.
 2. A running count of openings numbers the sessions.
 3. A grouped aggregate per (key, session number) gives start, end and size; it aggregates
    partially before its shuffle.
 
-Rows exactly ``gap`` apart belong to one session. Ties in event time are ordered by ``order``
-so both scans see the same row order.
+A row is the interval ``[ts, ts]``; an open session carried by a stream is a longer one, so new
+rows merge into it and may bridge two sessions. Rows exactly ``gap`` apart belong to one
+session. A unique tie-break column makes the order total, so both scans see the same order.
 """
 
 from __future__ import annotations
@@ -21,30 +24,60 @@ from pyspark.sql import functions as F
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
 
 
-def session_counts(
-    readings: DataFrame, gap_seconds: int = 10, key: str = "id", ts: str = "ts",
-    order: str = "seq", bucket_width: int | None = None,
+def merge_intervals(
+    intervals: DataFrame, gap: int, key: str = "id", first: str = "first", last: str = "last",
+    count: str = "n", tie: str = "tie", bucket_width: int | None = None,
 ) -> DataFrame:
-    """``(key, session_start, session_end, n)`` per session; ``session_end`` is last time + gap."""
-    rows = readings.where(F.col(ts).isNotNull()).select(key, ts, order)
-    width = bucket_width or bucket_width_for(rows, ts)
-    bucket = bucket_by_width(ts, width)
-    prev = running(rows, [key], [ts, order], bucket, [Running("__prev", "max", F.col(ts), False)])
+    """Merge intervals of each key closer than ``gap`` into sessions ``(key, first, last, n)``.
+
+    ``tie`` must make (first, last, tie) unique within a key.
+    """
+    width = bucket_width or bucket_width_for(intervals, first)
+    bucket = bucket_by_width(first, width)
+    order = [first, last, tie]
+    prev = running(
+        intervals, [key], order, bucket, [Running("__prev", "max", F.col(last), False)]
+    )
     marked = prev.withColumn(
         "__opens",
         F.when(
-            F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > F.lit(int(gap_seconds))), 1
+            F.col("__prev").isNull() | (F.col(first) - F.col("__prev") > F.lit(int(gap))), 1
         ).otherwise(0),
     )
-    numbered = running(
-        marked, [key], [ts, order], bucket, [Running("__session", "sum", F.col("__opens"))]
-    )
-    sessions = numbered.groupBy(key, "__session").agg(
-        F.min(ts).alias("__first"), F.max(ts).alias("__last"), F.count(F.lit(1)).alias("n")
+    numbered = running(marked, [key], order, bucket, [Running("__session", "sum", F.col("__opens"))])
+    return numbered.groupBy(key, "__session").agg(
+        F.min(first).alias(first), F.max(last).alias(last), F.sum(count).alias(count)
+    ).drop("__session")
+
+
+def rows_as_intervals(
+    readings: DataFrame, key: str = "id", ts: str = "ts", order: str = "seq"
+) -> DataFrame:
+    """Readings with an event time as one-row intervals ``(key, first, last, n, tie)``."""
+    return readings.where(F.col(ts).isNotNull()).select(
+        key,
+        F.col(ts).alias("first"),
+        F.col(ts).alias("last"),
+        F.lit(1).cast("long").alias("n"),
+        F.struct(F.lit(1).alias("kind"), F.col(order).alias("at")).alias("tie"),
     )
+
+
+def session_frame(sessions: DataFrame, gap_seconds: int, key: str = "id") -> DataFrame:
+    """Sessions as ``(key, session_start, session_end, n)``; the end is last time + gap."""
     return sessions.select(
         key,
-        F.timestamp_seconds("__first").alias("session_start"),
-        F.timestamp_seconds(F.col("__last") + F.lit(int(gap_seconds))).alias("session_end"),
-        "n",
+        F.timestamp_seconds("first").alias("session_start"),
+        F.timestamp_seconds(F.col("last") + F.lit(int(gap_seconds))).alias("session_end"),
+        F.col("n").cast("long").alias("n"),
     )
+
+
+def session_counts(
+    readings: DataFrame, gap_seconds: int = 10, key: str = "id", ts: str = "ts",
+    order: str = "seq", bucket_width: int | None = None,
+) -> DataFrame:
+    """``(key, session_start, session_end, n)`` per session of readings with an event time."""
+    intervals = rows_as_intervals(readings, key, ts, order)
+    merged = merge_intervals(intervals, gap_seconds, key, bucket_width=bucket_width)
+    return session_frame(merged, gap_seconds, key)

@@ -47,3 +47,21 @@ def write_parquet(
     if available_now:
         query.awaitTermination()
     return query
+
+
+def for_each_batch(stream: DataFrame, checkpoint: str, handler, available_now: bool = True):
+    """Run ``handler(batch_df, batch_id)`` on every micro-batch of ``stream``.
+
+    Handlers must write idempotently per ``batch_id``: after a failure Spark replays the batch
+    with the same id and the same rows.
+    """
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        query = query.trigger(availableNow=True)
+    started = query.start()
+    if available_now:
+        started.awaitTermination()
+    return started

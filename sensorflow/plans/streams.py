@@ -9,11 +9,14 @@ streaming DataFrame of the same shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import words
 from sensorflow.session import fresh_dir, prepare, use_rocksdb_state
-from sensorflow.sinks.files import write_parquet
-from sensorflow.sources.tables import read_table, read_table_stream
+from sensorflow.sinks.files import for_each_batch, write_parquet
+from sensorflow.sources.ordered import read_ordered_stream
+from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, read_table_stream, table_path
+from sensorflow.sources.text import number_lines, watch_text_files
 from sensorflow.streaming import keyed
 
 
@@ -75,3 +78,65 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table_stream(spark, folder, "word_lines")
     stream = keyed.running_word_count_stream(words.tokens(lines))
     return _delivered(spark, stream, "running_word_count")
+
+
+def word_totals(lines: DataFrame, output_path: str, checkpoint: str) -> None:
+    """Keep each word's total current as lines stream in.
+
+    Totals live in the streaming aggregate's state; every micro-batch writes the totals it
+    changed to ``output_path/batch_id=<id>``, replacing a failed attempt's output.
+    """
+    counts = words.word_counts(words.tokens(lines))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
+    query = (
+        counts.writeStream.outputMode("update").foreachBatch(each)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
+def current_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """Each word's latest total written by :func:`word_totals`."""
+    log = spark.read.parquet(output_path)
+    return log.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+
+
+def word_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming word totals over the word lines table; returns the final totals."""
+    prepare(spark)
+    use_rocksdb_state(spark)
+    out = fresh_dir(spark, "word_totals_stream")
+    word_totals(read_table_stream(spark, folder, "word_lines"), f"{out}/totals", f"{out}/_checkpoint")
+    return current_totals(spark, f"{out}/totals")
+
+
+def stream_text_lines(raw: DataFrame, output_path: str, checkpoint: str) -> None:
+    """Number the lines of each arriving file and write ``(file_name, line_no, line)``.
+
+    ``raw`` comes from :func:`sensorflow.sources.text.watch_text_files`; each file arrives whole
+    in one micro-batch, where its lines are numbered.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        number_lines(batch).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
+    for_each_batch(raw, checkpoint, each)
+
+
+def text_lines_job(spark: SparkSession, input_folder: str, output_path: str) -> DataFrame:
+    """Watch ``input_folder`` for text files, read what is there and return every line."""
+    prepare(spark)
+    stream_text_lines(
+        watch_text_files(spark, input_folder), f"{output_path}/lines", f"{output_path}/_checkpoint"
+    )
+    return spark.read.parquet(f"{output_path}/lines").select("file_name", "line_no", "line")
+
+
+def increments_source_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the increments table through the offset-tracking custom source."""
+    prepare(spark)
+    stream = read_ordered_stream(spark, table_path(folder, "sensor_increments"), SENSOR_INCREMENTS)
+    return _delivered(spark, stream, "increments_source_stream")

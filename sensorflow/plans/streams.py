@@ -17,7 +17,10 @@ from sensorflow.sinks.files import for_each_batch, write_parquet
 from sensorflow.sources.ordered import read_ordered_stream
 from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, read_table_stream, table_path
 from sensorflow.sources.text import number_lines, watch_text_files
-from sensorflow.streaming import keyed
+from sensorflow.operators.prefix import Running
+from sensorflow.streaming import carried, keyed
+
+INCREMENTS_SOURCE_STREAM_SQL = "SELECT seq, id, ts_ms, delta FROM sensor_increments"
 
 
 def run_to_parquet(df: DataFrame, path: str, checkpoint: str) -> None:
@@ -71,13 +74,25 @@ def sensor_level_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _delivered(spark, stream, "sensor_level_stream")
 
 
+def running_word_counts(lines: DataFrame, work_dir: str) -> DataFrame:
+    """Stream text lines and write, per token, how often its word has occurred so far.
+
+    Per-word totals carry between micro-batches in a table; inside a batch the running count is
+    the skew-safe prefix scan, so the most frequent words are counted by many tasks.
+    """
+    tokens = words.tokens(lines)
+    store = carried.run_running_stream(
+        tokens, work_dir, ["word"], ["line_id", "pos"], [Running("n", "count", F.lit(1))],
+        lambda rows: rows.select("line_id", "pos", "word", "n"), bucket_order="line_id",
+    )
+    return store.read_all("output").select("line_id", "pos", "word", "n")
+
+
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming running word count: one row per token with its word's count so far."""
     prepare(spark)
-    use_rocksdb_state(spark)
     lines = read_table_stream(spark, folder, "word_lines")
-    stream = keyed.running_word_count_stream(words.tokens(lines))
-    return _delivered(spark, stream, "running_word_count")
+    return running_word_counts(lines, fresh_dir(spark, "running_word_count"))
 
 
 def word_totals(lines: DataFrame, output_path: str, checkpoint: str) -> None:

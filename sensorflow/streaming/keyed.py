@@ -249,27 +249,3 @@ def count_window_fold(size: int, slide: int, key: str = "id", value: str = "temp
         return out, (int(numbers[-1]), new_tail)
 
     return fold
-
-
-def running_word_count_stream(
-    token_rows: DataFrame, key: str = "line_id", word: str = "word"
-) -> DataFrame:
-    """``(key, pos, word, n)`` per token: occurrences of its word so far in (key, pos) order."""
-
-    def fold(k, rows, previous):
-        count = previous[0] if previous else 0
-        numbers = count + np.arange(1, len(rows) + 1, dtype="int64")
-        out = pd.DataFrame(
-            {
-                key: rows[key].to_numpy(),
-                "pos": rows["pos"].to_numpy("int32"),
-                word: rows[word].to_numpy(),
-                "n": numbers,
-            }
-        )
-        return out, (int(numbers[-1]),)
-
-    return stateful_fold(
-        token_rows.select(key, "pos", word), [word], [key, "pos"], fold,
-        f"{key} long, pos int, {word} string, n long", "count long",
-    )

@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from sensorflow.operators import words
 from sensorflow.plans import rolling as rolling_plans
 from sensorflow.plans import streams, windowing
 from sensorflow.plans import words as word_plans
@@ -64,6 +63,11 @@ def test_level_and_word_streams_resume(spark, sf001, scratch):
                             lambda s: keyed.level_stream(s, baselines))
     assert assert_same(got.select("seq", "id", "ts_ms", "level"), sf001, rolling_plans.SENSOR_LEVEL_SQL, ["seq"]) > 0
     lines = read_table(spark, sf001, "word_lines")
-    got = _run_in_two_parts(spark, os.path.join(scratch, "wc"), lines, SCHEMAS["word_lines"], "line_id",
-                            lambda s: keyed.running_word_count_stream(words.tokens(s)), files=4)
+    watched = os.path.join(scratch, "wc-in")
+    parts = split_in_order(spark, lines, watched, 4, "line_id")
+    work = os.path.join(scratch, "wc-work")
+    for start, chunk in ((0, parts[:2]), (2, parts[2:])):
+        release(chunk, watched, start)
+        stream = spark.readStream.schema(SCHEMAS["word_lines"]).option("maxFilesPerTrigger", 1).parquet(watched)
+        got = streams.running_word_counts(stream, work)
     assert assert_same(got, sf001, word_plans.RUNNING_WORD_COUNT_SQL, ["line_id", "pos"]) > 0

@@ -26,7 +26,10 @@ BAD_TEMPERATURE = "bad_temperature"
 
 def parsed_fields(line: Column) -> tuple[Column, Column, Column, Column]:
     """``(id, ts, temperature, reason)`` of a line; ``reason`` is null when the line parses."""
-    fields = split_dropping_trailing(line, ",")
+    return _typed(split_dropping_trailing(line, ","))
+
+
+def _typed(fields: Column) -> tuple[Column, Column, Column, Column]:
     enough = F.size(fields) >= 3
     ts = parse_long(F.get(fields, 1))
     temperature = parse_temperature(F.get(fields, 2))
@@ -45,13 +48,31 @@ def parsed_fields(line: Column) -> tuple[Column, Column, Column, Column]:
 
 
 def with_parse(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``id``, ``ts``, ``temperature`` and ``reason`` columns to a table of lines."""
-    id_col, ts, temperature, reason = parsed_fields(F.col(line))
-    return lines.select(
+    """Add ``id``, ``ts``, ``temperature`` and ``reason`` columns to a table of lines.
+
+    The fields are split once in their own projection and the checks read them from there;
+    the typed values are computed once and the reason refers to them.
+    """
+    split = lines.withColumn("__fields", split_dropping_trailing(F.col(line), ","))
+    fields = F.col("__fields")
+    typed = split.select(
         "*",
-        id_col.alias("id"),
-        ts.alias("ts"),
-        temperature.alias("temperature"),
+        F.get(fields, 0).alias("__id"),
+        parse_long(F.get(fields, 1)).alias("__ts"),
+        parse_temperature(F.get(fields, 2)).alias("__t"),
+        (F.size(fields) >= 3).alias("__enough"),
+    )
+    reason = (
+        F.when(~F.col("__enough"), F.lit(TOO_FEW_FIELDS))
+        .when(F.col("__ts").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("__t").isNull(), F.lit(BAD_TEMPERATURE))
+    )
+    ok = reason.isNull()
+    return typed.select(
+        *lines.columns,
+        F.when(ok, F.col("__id")).alias("id"),
+        F.when(ok, F.col("__ts")).alias("ts"),
+        F.when(ok, F.col("__t")).alias("temperature"),
         reason.alias("reason"),
     )
 

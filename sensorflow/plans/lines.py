@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.text import seconds_to_timestamp
 from sensorflow.operators import lines as line_ops
 from sensorflow.operators import parsing
 from sensorflow.session import fresh_dir, prepare
@@ -106,30 +107,49 @@ def bad_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.bad_lines(_lines(spark, folder))
 
 
-def ingest_sensor_lines(lines: DataFrame, readings_path: str, quarantine_path: str) -> None:
-    """Write the typed readings of ``lines`` and, separately, the lines that fail with reasons.
-
-    Both outputs are replaced on a re-run. Each output scans the input itself: parsing is a
-    cheap projection, and two scans cost less than caching the whole input.
+def ingest_sensor_lines(lines: DataFrame, output_path: str) -> None:
+    """Parse ``lines`` once and write both outputs in one pass, replaced on a re-run:
+    ``outcome=readings`` (typed readings) and ``outcome=quarantine`` (failed lines with reasons).
     """
-    write_parquet(parsing.typed_readings(lines), readings_path)
-    write_parquet(parsing.bad_lines(lines), quarantine_path)
+    parsed = parsing.with_parse(lines)
+    ok = F.col("reason").isNull()
+    keep = [c for c in lines.columns if c != "line"]
+    rows = parsed.select(
+        *keep,
+        F.when(~ok, F.col("line")).alias("line"),
+        "id", "ts", "temperature",
+        seconds_to_timestamp(F.col("ts")).alias("event_time"),
+        "reason",
+        F.when(ok, F.lit("readings")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    write_parquet(rows, output_path, partition_by=["outcome"])
+
+
+def ingested_readings(spark: SparkSession, output_path: str) -> DataFrame:
+    """The typed readings written by :func:`ingest_sensor_lines`."""
+    return spark.read.parquet(output_path).where(F.col("outcome") == "readings").select(
+        "line_id", "file_name", "line_no", "id", "ts", "temperature", "event_time"
+    )
+
+
+def quarantined_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """The failed lines, with reasons, written by :func:`ingest_sensor_lines`."""
+    return spark.read.parquet(output_path).where(F.col("outcome") == "quarantine").select(
+        "line_id", "file_name", "line_no", "line", "reason"
+    )
 
 
 def ingest_sensor_text(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Batch ingest of a folder of sensor text files into ``readings`` and ``quarantine``."""
+    """Batch ingest of a folder of sensor text files into typed readings and a quarantine."""
     prepare(spark)
-    lines = read_text_lines(spark, input_path)
-    ingest_sensor_lines(lines, f"{output_path}/readings", f"{output_path}/quarantine")
+    ingest_sensor_lines(read_text_lines(spark, input_path), output_path)
 
 
 def sensor_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the sensor lines table and return the typed readings that were written."""
     out = fresh_dir(spark, "sensor_lines_ingest")
-    ingest_sensor_lines(_lines(spark, folder), f"{out}/readings", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings").select(
-        "line_id", "file_name", "line_no", "id", "ts", "temperature", "event_time"
-    )
+    ingest_sensor_lines(_lines(spark, folder), out)
+    return ingested_readings(spark, out)
 
 
 def run_line_branches(lines: DataFrame, output_path: str, prefix: str = "sensor_1") -> None:

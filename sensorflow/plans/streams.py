@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import words
+from sensorflow.operators.prefix import Running
 from sensorflow.session import fresh_dir, prepare, use_rocksdb_state
 from sensorflow.sinks.files import for_each_batch, write_parquet
 from sensorflow.sources.ordered import read_ordered_stream
 from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, read_table_stream, table_path
 from sensorflow.sources.text import number_lines, watch_text_files
-from sensorflow.operators.prefix import Running
 from sensorflow.streaming import carried, keyed
 
 INCREMENTS_SOURCE_STREAM_SQL = "SELECT seq, id, ts_ms, delta FROM sensor_increments"
@@ -36,42 +36,92 @@ def _delivered(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
 
 def _readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    use_rocksdb_state(spark)
     return read_table_stream(spark, folder, "sensor_readings")
 
 
+def _carried(stream: DataFrame, work_dir: str, keys: list[str], order: list[str],
+             specs: list[Running], project) -> DataFrame:
+    store = carried.run_running_stream(stream, work_dir, keys, order, specs, project)
+    return store.read_all("output").drop("batch_id")
+
+
+def rolling_sums(readings: DataFrame, work_dir: str) -> DataFrame:
+    """Stream readings; per reading, the running sum of its sensor's temperatures."""
+    return _carried(
+        readings, work_dir, ["id"], ["seq"], [Running("total", "sum", F.col("temperature"))],
+        lambda rows: rows.select("seq", "id", "total"),
+    )
+
+
+def rolling_maxima(readings: DataFrame, work_dir: str) -> DataFrame:
+    """Stream readings; per reading, its own time with its sensor's highest temperature so far."""
+    return _carried(
+        readings, work_dir, ["id"], ["seq"], [Running("__max", "max", F.col("temperature"))],
+        lambda rows: rows.select("seq", "id", "ts", F.col("__max").alias("temperature")),
+    )
+
+
+def rolling_hottest(readings: DataFrame, work_dir: str) -> DataFrame:
+    """Stream readings; per reading, its sensor's hottest reading so far (earliest on ties)."""
+    best = F.when(
+        F.col("temperature").isNotNull(),
+        F.struct(F.col("temperature").alias("v"), (-F.col("seq")).alias("neg_seq"),
+                 F.col("ts").alias("ts")),
+    )
+    return _carried(
+        readings, work_dir, ["id"], ["seq"], [Running("__best", "max", best)],
+        lambda rows: rows.select(
+            "seq", "id", (-F.col("__best.neg_seq")).alias("max_seq"),
+            F.col("__best.ts").alias("max_ts"), F.col("__best.v").alias("max_temperature"),
+        ),
+    )
+
+
+def stream_levels(increments: DataFrame, baselines: DataFrame, work_dir: str) -> DataFrame:
+    """Stream increments; per increment, its sensor's base plus all non-null deltas so far."""
+    return _carried(
+        increments, work_dir, ["id"], ["seq"], [Running("__sum", "sum", F.col("delta"))],
+        lambda rows: rows.join(baselines.select("id", "base"), "id", "left").select(
+            "seq", "id", "ts_ms",
+            (F.col("base") + F.coalesce(F.col("__sum"), F.lit(0.0))).alias("level"),
+        ),
+    )
+
+
+def count_window_means(readings: DataFrame, work_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
+    """Stream readings; every count-window firing with the frame's mean temperature."""
+    stream = keyed.count_window_mean_stream(readings, size, slide)
+    run_to_parquet(stream, f"{work_dir}/data", f"{work_dir}/_checkpoint")
+    return stream.sparkSession.read.parquet(f"{work_dir}/data")
+
+
 def rolling_temperature_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming running temperature sum per sensor, one row per arriving reading."""
-    stream = keyed.running_sum_stream(_readings_stream(spark, folder))
-    return _delivered(spark, stream, "rolling_temperature_sum_stream")
+    return rolling_sums(_readings_stream(spark, folder), fresh_dir(spark, "rolling_temperature_sum_stream"))
 
 
 def rolling_max_latest_ts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming running maximum temperature with each reading's own time."""
-    stream = keyed.running_max_stream(_readings_stream(spark, folder))
-    return _delivered(spark, stream, "rolling_max_latest_ts_stream")
+    return rolling_maxima(_readings_stream(spark, folder), fresh_dir(spark, "rolling_max_latest_ts_stream"))
 
 
 def rolling_hottest_reading_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming hottest reading so far per sensor, one row per arriving reading."""
-    stream = keyed.running_hottest_stream(_readings_stream(spark, folder))
-    return _delivered(spark, stream, "rolling_hottest_reading_stream")
+    return rolling_hottest(_readings_stream(spark, folder), fresh_dir(spark, "rolling_hottest_reading_stream"))
 
 
 def count_window_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding count-window means (size 10, slide 2) per sensor."""
-    stream = keyed.count_window_mean_stream(_readings_stream(spark, folder), 10, 2)
-    return _delivered(spark, stream, "count_window_mean_stream")
+    use_rocksdb_state(spark)
+    return count_window_means(_readings_stream(spark, folder), fresh_dir(spark, "count_window_mean_stream"))
 
 
 def sensor_level_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sensor levels from the increments feed and the fixed baselines table."""
     prepare(spark)
-    use_rocksdb_state(spark)
     increments = read_table_stream(spark, folder, "sensor_increments")
     baselines = read_table(spark, folder, "sensor_baselines")
-    stream = keyed.level_stream(increments, baselines)
-    return _delivered(spark, stream, "sensor_level_stream")
+    return stream_levels(increments, baselines, fresh_dir(spark, "sensor_level_stream"))
 
 
 def running_word_counts(lines: DataFrame, work_dir: str) -> DataFrame:

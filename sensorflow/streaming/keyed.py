@@ -1,15 +1,17 @@
-"""Keyed streaming folds that emit one output row per input row.
+"""Keyed streaming folds that emit rows as each key's rows arrive, with per-key state.
 
-Spark's streaming aggregates emit one row per key and micro-batch. Rolling aggregates need one
-row per arriving reading, carrying the key's state across micro-batches, so they run as
-``applyInPandasWithState`` functions: for each key and micro-batch, the key's rows (gathered
-from all Arrow chunks) are sorted by the order column and folded with vectorised NumPy, starting
-from the state the key left in the previous micro-batch. State lives in Spark's state store and
-is checkpointed with the query, so a restarted query resumes without lost or repeated rows.
-State never expires.
+Folds whose state is more than a total, such as the last values of a sliding count window,
+run as ``applyInPandasWithState`` functions: for each key and micro-batch, the key's rows
+(gathered from all Arrow chunks) are sorted by the order column and folded with vectorised
+NumPy, starting from the state the key left in the previous micro-batch. State lives in Spark's
+state store and is checkpointed with the query, so a restarted query resumes without lost or
+repeated rows. State never expires.
 
-Results equal the table forms in :mod:`sensorflow.operators.rolling` as long as the order column
-does not go backwards from one micro-batch to the next.
+Running totals, maxima and counts, whose state is a single value per key, run with
+:mod:`sensorflow.streaming.carried` instead, without a Python call per key.
+
+Results equal the table forms in :mod:`sensorflow.operators` as long as the order column does
+not go backwards from one micro-batch to the next.
 
 Arrow turns null doubles into NaN on the way into pandas, so the null-ness of nullable values is
 passed as separate boolean columns, and outputs use masked arrays to keep NaN and null apart.
@@ -73,142 +75,6 @@ def with_null_flags(df: DataFrame, *columns: str) -> DataFrame:
     return df.select("*", *[F.col(c).isNull().alias(f"{c}__null") for c in columns])
 
 
-def running_sum_stream(
-    stream: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-    name: str = "total",
-) -> DataFrame:
-    """``(order, key, name)`` per input row: the running sum of non-null ``value`` per key."""
-
-    def fold(k, rows, previous):
-        total, seen = previous if previous else (0.0, False)
-        missing = rows[f"{value}__null"].to_numpy(bool)
-        sums = total + np.cumsum(np.where(missing, 0.0, rows[value].to_numpy("float64")))
-        now_seen = seen | np.logical_or.accumulate(~missing)
-        out = pd.DataFrame(
-            {order: rows[order].to_numpy(), key: rows[key].to_numpy(), name: floats(sums, ~now_seen)}
-        )
-        return out, (float(sums[-1]), bool(now_seen[-1]))
-
-    return stateful_fold(
-        with_null_flags(stream.select(order, key, value), value), [key], [order], fold,
-        f"{order} long, {key} string, {name} double", "total double, seen boolean",
-    )
-
-
-def running_max_stream(
-    stream: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-    time: str = "ts",
-) -> DataFrame:
-    """``(order, key, time, value)`` per input row: the row's own ``time`` with the largest
-    non-null ``value`` of the key so far (NaN above every number)."""
-
-    def fold(k, rows, previous):
-        best, seen = previous if previous else (float("-inf"), False)
-        missing = rows[f"{value}__null"].to_numpy(bool)
-        candidates = np.where(missing, -np.inf, rows[value].to_numpy("float64"))
-        running = np.maximum.accumulate(np.concatenate([[best], candidates]))[1:]
-        now_seen = seen | np.logical_or.accumulate(~missing)
-        out = pd.DataFrame(
-            {
-                order: rows[order].to_numpy(),
-                key: rows[key].to_numpy(),
-                time: longs(rows[time]),
-                value: floats(running, ~now_seen),
-            }
-        )
-        return out, (float(running[-1]), bool(now_seen[-1]))
-
-    return stateful_fold(
-        with_null_flags(stream.select(order, key, time, value), value), [key], [order], fold,
-        f"{order} long, {key} string, {time} long, {value} double",
-        "best double, seen boolean",
-    )
-
-
-def running_hottest_stream(
-    stream: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-    time: str = "ts",
-) -> DataFrame:
-    """``(order, key, max_order, max_time, max_value)`` per input row: the whole hottest row of
-    the key so far; ties keep the earliest row, rows without a value never win."""
-
-    def fold(k, rows, previous):
-        if previous:
-            best_v, best_order, best_time, seen = previous
-        else:
-            best_v, best_order, best_time, seen = float("-inf"), None, None, False
-        n = len(rows)
-        missing = rows[f"{value}__null"].to_numpy(bool)
-        values = rows[value].to_numpy("float64")
-        candidates = np.where(missing, -np.inf, values)
-        running = np.maximum.accumulate(np.concatenate([[best_v], candidates]))
-        before = running[:-1]
-        now_seen = seen | np.logical_or.accumulate(~missing)
-        seen_before = np.concatenate([[seen], now_seen[:-1]])
-        wins = ~missing & (~seen_before | nan_greater(candidates, before))
-        last_win = np.maximum.accumulate(np.where(wins, np.arange(n), -1))
-        from_batch = last_win >= 0
-        pick = np.where(from_batch, last_win, 0)
-        orders = rows[order].to_numpy()
-        times = rows[time].to_numpy("float64")
-        prev_time = np.nan if best_time is None else float(best_time)
-        max_time = np.where(from_batch, times[pick], prev_time)
-        max_order = np.where(from_batch, orders[pick], -1 if best_order is None else best_order)
-        max_v = np.where(from_batch, values[pick], best_v)
-        out = pd.DataFrame(
-            {
-                order: orders,
-                key: rows[key].to_numpy(),
-                f"max_{order}": pd.arrays.IntegerArray(
-                    np.where(now_seen, max_order, 0).astype("int64"), ~now_seen
-                ),
-                f"max_{time}": longs(np.where(now_seen, max_time, np.nan)),
-                f"max_{value}": floats(max_v, ~now_seen),
-            }
-        )
-        last_time = None if np.isnan(max_time[-1]) else int(max_time[-1])
-        last_order = int(max_order[-1]) if now_seen[-1] else None
-        return out, (float(max_v[-1]), last_order, last_time, bool(now_seen[-1]))
-
-    return stateful_fold(
-        with_null_flags(stream.select(order, key, time, value), value), [key], [order], fold,
-        f"{order} long, {key} string, max_{order} long, max_{time} long, max_{value} double",
-        "best double, best_order long, best_time long, seen boolean",
-    )
-
-
-def level_stream(
-    increments: DataFrame, baselines: DataFrame, key: str = "id", order: str = "seq",
-    delta: str = "delta", base: str = "base", time: str = "ts_ms",
-) -> DataFrame:
-    """``(order, key, time, level)`` per increment: the key's base plus its non-null deltas so
-    far; null without a base. ``baselines`` is a fixed table joined to the stream."""
-    joined = increments.select(order, key, time, delta).join(
-        baselines.select(key, base), key, "left"
-    )
-
-    def fold(k, rows, previous):
-        total = previous[0] if previous else 0.0
-        missing = rows[f"{delta}__null"].to_numpy(bool)
-        sums = total + np.cumsum(np.where(missing, 0.0, rows[delta].to_numpy("float64")))
-        base_missing = rows[f"{base}__null"].to_numpy(bool)
-        level = rows[base].to_numpy("float64") + sums
-        out = pd.DataFrame(
-            {
-                order: rows[order].to_numpy(),
-                key: rows[key].to_numpy(),
-                time: longs(rows[time]),
-                "level": floats(level, base_missing),
-            }
-        )
-        return out, (float(sums[-1]),)
-
-    return stateful_fold(
-        with_null_flags(joined, delta, base), [key], [order], fold,
-        f"{order} long, {key} string, {time} long, level double", "total double",
-    )
-
-
 def count_window_mean_stream(
     stream: DataFrame, size: int = 10, slide: int = 2, key: str = "id", order: str = "seq",
     value: str = "temperature",

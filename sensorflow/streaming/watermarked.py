@@ -15,7 +15,7 @@ what a failed attempt of the same batch wrote, and a batch reads only state writ
 batches. With the stream's own checkpoint this makes restarts exactly-once.
 
 When the available input is processed, windows and sessions that are still open can be closed
-(``close_at_end``), as a bounded input's end closes everything.
+by passing :func:`close_open` as ``finish``, as the end of a bounded input closes everything.
 """
 
 from __future__ import annotations

@@ -7,7 +7,6 @@ from sensorflow.plans import streams, windowing
 from sensorflow.plans import words as word_plans
 from sensorflow.session import use_rocksdb_state
 from sensorflow.sources.tables import SCHEMAS, read_table
-from sensorflow.streaming import keyed
 from tests.oracle import assert_same
 from tests.staging import release, split_in_order
 
@@ -27,32 +26,33 @@ def test_keyed_stream_queries_match_sql(spark, sf001, query, sql, key):
     assert assert_same(query(spark, sf001), sf001, sql, key) > 0
 
 
-def _run_in_two_parts(spark, scratch, table_df, schema, order, build, files=6):
+def _run_in_two_parts(spark, scratch, table_df, schema, order, run, files=6):
     """Stream ``table_df`` in ``files`` micro-batches, stopping after half and resuming."""
     use_rocksdb_state(spark)
     watched = os.path.join(scratch, "in")
     parts = split_in_order(spark, table_df, watched, files, order)
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    work = os.path.join(scratch, "work")
     half = len(parts) // 2
+    got = None
     for start, chunk in ((0, parts[:half]), (half, parts[half:])):
         release(chunk, watched, start)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(watched)
-        streams.run_to_parquet(build(stream), out, ck)
-    return spark.read.parquet(out)
+        got = run(stream, work)
+    return got
 
 
 @pytest.mark.parametrize(
-    "build, sql, key",
+    "run, sql, key",
     [
-        (keyed.running_sum_stream, rolling_plans.ROLLING_TEMPERATURE_SUM_SQL, ["seq"]),
-        (keyed.running_max_stream, rolling_plans.ROLLING_MAX_LATEST_TS_SQL, ["seq"]),
-        (keyed.running_hottest_stream, rolling_plans.ROLLING_HOTTEST_READING_SQL, ["seq"]),
-        (lambda s: keyed.count_window_mean_stream(s, 10, 2), windowing.COUNT_WINDOW_MEAN_SQL, ["id", "n"]),
+        (streams.rolling_sums, rolling_plans.ROLLING_TEMPERATURE_SUM_SQL, ["seq"]),
+        (streams.rolling_maxima, rolling_plans.ROLLING_MAX_LATEST_TS_SQL, ["seq"]),
+        (streams.rolling_hottest, rolling_plans.ROLLING_HOTTEST_READING_SQL, ["seq"]),
+        (streams.count_window_means, windowing.COUNT_WINDOW_MEAN_SQL, ["id", "n"]),
     ],
 )
-def test_keyed_streams_resume_across_batches(spark, sf001, scratch, build, sql, key):
+def test_keyed_streams_resume_across_batches(spark, sf001, scratch, run, sql, key):
     readings = read_table(spark, sf001, "sensor_readings")
-    got = _run_in_two_parts(spark, scratch, readings, SCHEMAS["sensor_readings"], "seq", build)
+    got = _run_in_two_parts(spark, scratch, readings, SCHEMAS["sensor_readings"], "seq", run)
     assert assert_same(got, sf001, sql, key) > 0
 
 
@@ -60,14 +60,9 @@ def test_level_and_word_streams_resume(spark, sf001, scratch):
     increments = read_table(spark, sf001, "sensor_increments")
     baselines = read_table(spark, sf001, "sensor_baselines")
     got = _run_in_two_parts(spark, os.path.join(scratch, "lv"), increments, SCHEMAS["sensor_increments"], "seq",
-                            lambda s: keyed.level_stream(s, baselines))
-    assert assert_same(got.select("seq", "id", "ts_ms", "level"), sf001, rolling_plans.SENSOR_LEVEL_SQL, ["seq"]) > 0
+                            lambda s, w: streams.stream_levels(s, baselines, w))
+    assert assert_same(got, sf001, rolling_plans.SENSOR_LEVEL_SQL, ["seq"]) > 0
     lines = read_table(spark, sf001, "word_lines")
-    watched = os.path.join(scratch, "wc-in")
-    parts = split_in_order(spark, lines, watched, 4, "line_id")
-    work = os.path.join(scratch, "wc-work")
-    for start, chunk in ((0, parts[:2]), (2, parts[2:])):
-        release(chunk, watched, start)
-        stream = spark.readStream.schema(SCHEMAS["word_lines"]).option("maxFilesPerTrigger", 1).parquet(watched)
-        got = streams.running_word_counts(stream, work)
+    got = _run_in_two_parts(spark, os.path.join(scratch, "wc"), lines, SCHEMAS["word_lines"], "line_id",
+                            streams.running_word_counts, files=4)
     assert assert_same(got, sf001, word_plans.RUNNING_WORD_COUNT_SQL, ["line_id", "pos"]) > 0

@@ -131,9 +131,10 @@ def test_text_folder_jobs(spark, scratch):
         ("b.txt", 1, "sensor_1,1547718199,35.8\r", 2), ("b.txt", 2, "", 3), ("b.txt", 3, "sensor_6,x,1", 4)]
     out = os.path.join(scratch, "out")
     lines.ingest_sensor_text(spark, src, out)
-    assert spark.read.parquet(out + "/readings").count() == 1
-    assert {r.reason for r in spark.read.parquet(out + "/quarantine").collect()} == {"too_few_fields", "bad_timestamp"}
+    assert lines.ingested_readings(spark, out).count() == 1
+    assert {r.reason for r in lines.quarantined_lines(spark, out).collect()} == {"too_few_fields", "bad_timestamp"}
     lines.ingest_sensor_text(spark, src, out)
-    assert spark.read.parquet(out + "/readings").count() == 1
+    assert lines.ingested_readings(spark, out).count() == 1
+    assert lines.quarantined_lines(spark, out).where("line_no = 2").first().line == ""
     word_plans.word_count_job(spark, src, os.path.join(scratch, "wc"))
     assert spark.read.parquet(os.path.join(scratch, "wc")).where("word = 'hello'").first().n == 2

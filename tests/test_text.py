@@ -135,6 +135,6 @@ def test_text_folder_jobs(spark, scratch):
     assert {r.reason for r in lines.quarantined_lines(spark, out).collect()} == {"too_few_fields", "bad_timestamp"}
     lines.ingest_sensor_text(spark, src, out)
     assert lines.ingested_readings(spark, out).count() == 1
-    assert lines.quarantined_lines(spark, out).where("line_no = 2").first().line == ""
+    assert lines.quarantined_lines(spark, out).where("line_no = 2 AND file_name LIKE '%b.txt'").first().line == ""
     word_plans.word_count_job(spark, src, os.path.join(scratch, "wc"))
     assert spark.read.parquet(os.path.join(scratch, "wc")).where("word = 'hello'").first().n == 2

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.text import double_text, reading_text
 from sensorflow.operators import routing
-from sensorflow.session import fresh_dir, prepare, use_rocksdb_state
-from sensorflow.sinks.files import for_each_batch, write_parquet
+from sensorflow.session import fresh_dir, prepare
+from sensorflow.sinks.files import for_each_batch
 from sensorflow.sinks.keyed import KeyedLog
 from sensorflow.sinks.topics import as_messages, publish
 from sensorflow.sources import topics
 from sensorflow.sources.tables import read_table, read_table_stream
+from sensorflow.streaming.store import BatchStore
 
 _TEMP_TEXT = """CASE WHEN temperature IS NULL THEN 'null'
             WHEN CAST(temperature AS VARCHAR) = 'nan' THEN 'NaN'
@@ -53,75 +54,96 @@ WHERE temperature IS NOT NULL AND CAST(temperature AS VARCHAR) <> 'nan' AND temp
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    use_rocksdb_state(spark)
     return read_table_stream(spark, folder, "sensor_messages")
 
 
-def topic_values(records: DataFrame) -> DataFrame:
-    """Each record once, with its value decoded as text."""
-    return topics.decoded_values(topics.drop_rereads(records))
+def run_topic(records: DataFrame, work_dir: str, handler) -> BatchStore:
+    """Stream records; ``handler(fresh_records, batch_id, store)`` sees each record once."""
+    spark = records.sparkSession
+    store = BatchStore(spark, f"{work_dir}/tables")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fresh = topics.drop_rereads_in_batch(batch, batch_id, store).persist()
+            try:
+                handler(fresh, batch_id, store)
+            finally:
+                fresh.unpersist()
+        finally:
+            batch.unpersist()
+
+    for_each_batch(records, f"{work_dir}/_checkpoint", each)
+    return store
+
+
+def topic_values(records: DataFrame, work_dir: str) -> DataFrame:
+    """Stream records; each record once with its value decoded as text."""
+
+    def handle(fresh: DataFrame, batch_id: int, store: BatchStore) -> None:
+        store.write(topics.decoded_values(fresh), "values", batch_id)
+
+    store = run_topic(records, work_dir, handle)
+    return store.read_all("values").drop("batch_id")
 
 
 def topic_sensor_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each record of the sensor topic once, with partition, offset, text value and time."""
-    out = fresh_dir(spark, "topic_sensor_values")
-    write_parquet(topic_values(_records(spark, folder)), f"{out}/data",
-                  checkpoint=f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/data")
+    return topic_values(_records(spark, folder), fresh_dir(spark, "topic_sensor_values"))
+
 
+def ingest_topic(records: DataFrame, work_dir: str) -> BatchStore:
+    """Stream records into parsed readings (``outcome = 'ok'``) and a quarantine of null or
+    unparsable values (``outcome = 'quarantine'``), dropping re-read copies first."""
 
-def ingest_topic(records: DataFrame, output_path: str, checkpoint: str) -> None:
-    """Stream records into ``outcome=ok`` typed readings and an ``outcome=quarantine`` table of
-    null or unparsable values, dropping re-read copies first."""
-    parsed = topics.parsed_records(topics.drop_rereads(records))
-    write_parquet(parsed, output_path, partition_by=["outcome"], checkpoint=checkpoint)
+    def handle(fresh: DataFrame, batch_id: int, store: BatchStore) -> None:
+        store.write(topics.parsed_records(fresh), "records", batch_id)
 
+    return run_topic(records, work_dir, handle)
 
-def topic_readings(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(output_path).where(F.col("outcome") == "ok").select(
+
+def topic_readings(store: BatchStore) -> DataFrame:
+    return store.read_all("records").where(F.col("outcome") == "ok").select(
         "partition", "offset", "id", "ts", "temperature", "broker_time"
     )
 
 
-def topic_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(output_path).where(F.col("outcome") == "quarantine").select(
+def topic_quarantine(store: BatchStore) -> DataFrame:
+    return store.read_all("records").where(F.col("outcome") == "quarantine").select(
         "partition", "offset", "value"
     )
 
 
 def topic_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sensor topic into typed readings; bad values are quarantined."""
-    out = fresh_dir(spark, "topic_readings_ingest")
-    ingest_topic(_records(spark, folder), f"{out}/data", f"{out}/_checkpoint")
-    return topic_readings(spark, f"{out}/data")
+    return topic_readings(ingest_topic(_records(spark, folder), fresh_dir(spark, "topic_readings_ingest")))
 
 
-def upsert_topic_latest(records: DataFrame, table: KeyedLog, quarantine_path: str,
-                        checkpoint: str) -> None:
+def upsert_topic_latest(records: DataFrame, table: KeyedLog, work_dir: str) -> BatchStore:
     """Stream records, keep each sensor's latest parsed temperature in ``table``.
 
     The latest record of a sensor has the largest broker time, then partition, then offset.
+    Null or unparsable values go to the ``quarantine`` table.
     """
-    parsed = topics.parsed_records(topics.drop_rereads(records))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def handle(fresh: DataFrame, batch_id: int, store: BatchStore) -> None:
+        parsed = topics.parsed_records(fresh).persist()
         try:
-            ok = batch.where(F.col("outcome") == "ok").withColumnRenamed("temperature", "temp")
+            ok = parsed.where(F.col("outcome") == "ok").withColumnRenamed("temperature", "temp")
             table.write_batch(ok, batch_id)
-            bad = batch.where(F.col("outcome") == "quarantine").select("partition", "offset", "value")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            bad = parsed.where(F.col("outcome") == "quarantine").select("partition", "offset", "value")
+            store.write(bad, "quarantine", batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    for_each_batch(parsed, checkpoint, each)
+    return run_topic(records, work_dir, handle)
 
 
 def topic_to_db_latest_temp(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor topic to keyed temperature table, starting from the existing table."""
     out = fresh_dir(spark, "topic_to_db_latest_temp")
     table = KeyedLog(spark, f"{out}/sensor_temp", "id", ["temp"], ["broker_time", "partition", "offset"])
-    upsert_topic_latest(_records(spark, folder), table, f"{out}/quarantine", f"{out}/_checkpoint")
+    upsert_topic_latest(_records(spark, folder), table, out)
     return table.over(read_table(spark, folder, "sensor_temp"))
 
 

@@ -4,20 +4,18 @@ Records carry ``(key, value, topic, partition, offset, timestamp, timestampType)
 that re-reads after a failure delivers some records twice; ``(topic, partition, offset)``
 identifies a record. Offsets of a partition arrive in increasing order, so a copy is any record
 at or below the highest offset already delivered for its partition. Keeping that offset per
-partition is all the state re-read removal needs, however long the stream runs.
+partition is all the state re-read removal needs, however long the stream runs; it is carried
+between micro-batches as a table with one row per topic partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorflow.operators.parsing import parsed_fields
 from sensorflow.sources.tables import TOPIC_RECORDS
+from sensorflow.streaming.store import BatchStore
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORDS.fields]
 
@@ -43,32 +41,35 @@ def subscribe(
     return reader.load()
 
 
-def _drop_seen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values("offset", kind="stable").drop_duplicates("offset")
-    if state.exists:
-        rows = rows[rows["offset"] > state.get[0]]
-    if len(rows):
-        state.update((int(rows["offset"].max()),))
-    yield rows
+def drop_rereads(records: DataFrame) -> DataFrame:
+    """Each record of a table of records once per (topic, partition, offset)."""
+    return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def drop_rereads(records: DataFrame) -> DataFrame:
-    """Each record once per (topic, partition, offset).
+def drop_rereads_in_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> DataFrame:
+    """Records of one micro-batch that no earlier micro-batch delivered, each once.
 
-    A stream keeps the highest delivered offset per topic partition in its state store; a batch
-    input simply drops duplicates of the identifying columns.
+    Offsets of a partition arrive in increasing order, so a record at or below the highest
+    offset already delivered for its partition is a re-read copy. Those offsets are carried
+    between micro-batches in the ``offsets`` table, one row per topic partition; copies inside
+    the batch are dropped by key.
     """
-    if not records.isStreaming:
-        return records.dropDuplicates(["topic", "partition", "offset"])
-    schema = records.select(*TOPIC_COLUMNS).schema
-    return (
-        records.select(*TOPIC_COLUMNS)
-        .groupBy("topic", "partition")
-        .applyInPandasWithState(
-            _drop_seen, schema, "last_offset long", "append", GroupStateTimeout.NoTimeout
+    unique = drop_rereads(batch)
+    carried = store.latest_before("offsets", batch_id)
+    fresh = unique
+    highest = unique.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
+    if carried is not None:
+        # One row per topic partition: its size is fixed by the topics' partition counts.
+        fresh = (
+            unique.join(F.broadcast(carried), ["topic", "partition"], "left")
+            .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
+            .drop("last_offset")
         )
-    )
+        highest = carried.unionByName(highest).groupBy("topic", "partition").agg(
+            F.max("last_offset").alias("last_offset")
+        )
+    store.write(highest, "offsets", batch_id)
+    return fresh
 
 
 def decoded_values(records: DataFrame) -> DataFrame:

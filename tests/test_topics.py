@@ -75,14 +75,15 @@ def test_rereads_dropped_across_batches(spark, scratch):
         path = os.path.join(scratch, f"staged-{i}.parquet")
         spark.createDataFrame(rows, SCHEMAS["sensor_messages"]).coalesce(1).write.parquet(path)
         staged.append([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")][0])
-    watched, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    watched, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     for i, path in enumerate(staged):
         release([path], watched, i)
         stream = spark.readStream.schema(SCHEMAS["sensor_messages"]).option("maxFilesPerTrigger", 1).parquet(watched)
-        topic_plans.ingest_topic(stream, out, ck)
-    ok = sorted((r.partition, r.offset, r.id) for r in topic_plans.topic_readings(spark, out).collect())
+        store = topic_plans.ingest_topic(stream, work)
+    assert store.batch_ids("offsets") == [0, 1]
+    ok = sorted((r.partition, r.offset, r.id) for r in topic_plans.topic_readings(store).collect())
     assert ok == [(0, 10, "sensor_1"), (0, 11, "sensor_1"), (0, 12, "sensor_2")]
-    bad = sorted((r.partition, r.offset) for r in topic_plans.topic_quarantine(spark, out).collect())
+    bad = sorted((r.partition, r.offset) for r in topic_plans.topic_quarantine(store).collect())
     assert bad == [(1, 5), (1, 6)]
 
 

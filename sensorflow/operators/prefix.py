@@ -11,9 +11,10 @@ module computes the same result as a two-level parallel prefix scan:
    bucket the total of all earlier buckets of its key (the carry).
 4. The carry is joined back on (key, bucket) and combined with the in-bucket value.
 
-The big input is shuffled once, by (key, bucket); the bucket totals reuse that shuffle, and only
-the small carry table moves again. Aggregates must be associative: sum, count, max and min
-(max and min also work on structs, which gives running arg-max and arg-min).
+The big input is shuffled once, by (key, bucket). The bucket totals are a grouped aggregate that
+Spark combines partially before its shuffle, and only the small carry table moves again.
+Aggregates must be associative: sum, count, max and min (max and min also work on structs,
+which gives running arg-max and arg-min).
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 _BUCKET = "__bucket"
+_KEY = "__key"
 
 
 @dataclass(frozen=True)
@@ -103,12 +105,15 @@ def running(
     """Add one column per spec holding its running aggregate per ``keys`` in ``order``.
 
     ``bucket`` must not decrease along ``order`` within a key (for instance a range of the first
-    order column). Keys are matched null-safely, so rows with null keys are kept. The result has
-    every input row once, with the input columns and the new ones.
+    order column). The keys travel as one struct column, which is never null and compares null
+    fields as equal, so rows with null keys are kept and the carry joins back on plain columns:
+    the windowed rows keep their (key, bucket) partitioning and only the carry table moves. The
+    result has every input row once, with the input columns and the new ones.
     """
     base_cols = df.columns
-    data = df.withColumn(_BUCKET, bucket)
-    part = [*keys, _BUCKET]
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    data = df.withColumn(_KEY, key).withColumn(_BUCKET, bucket)
+    part = [_KEY, _BUCKET]
     order_cols = [F.col(c) for c in order]
 
     in_bucket = Window.partitionBy(*part).orderBy(*order_cols)
@@ -123,21 +128,19 @@ def running(
         total_cols.append(_aggregate(spec.kind, spec.expr).alias(f"__tot{i}"))
     local = data.select("*", *local_cols)
 
-    # Bucket totals are taken from the windowed rows, so they reuse the (key, bucket) shuffle.
-    totals = local.groupBy(*part).agg(*total_cols)
-    earlier = (
-        Window.partitionBy(*keys) if keys else Window.partitionBy()
-    ).orderBy(F.col(_BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    # Bucket totals: one row per (key, bucket), aggregated partially before their shuffle.
+    totals = data.groupBy(*part).agg(*total_cols)
+    earlier = Window.partitionBy(_KEY).orderBy(F.col(_BUCKET)).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     carry = totals.select(
-        *[F.col(c).alias(f"__k_{c}") for c in part],
+        *part,
         *[
             _merge(spec.kind, F.col(f"__tot{i}")).over(earlier).alias(f"__carry{i}")
             for i, spec in enumerate(specs)
         ],
     )
-    condition = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in part]
-    joined = local.join(carry, condition, "inner")
-
+    joined = local.join(carry, part, "inner")
     out = [
         _combine(spec.kind, F.col(f"__carry{i}"), F.col(f"__loc{i}")).alias(spec.name)
         for i, spec in enumerate(specs)

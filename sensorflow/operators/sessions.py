@@ -1,15 +1,16 @@
 """Event-time session windows per key: rows at most ``gap`` apart form one session.
 
-Sessions are found as gaps and islands over intervals ``[first, last]`` sorted by start, with
-both scans done by the skew-safe prefix operator so a key with a large share of rows is spread
-over many tasks:
+Sessions are found as gaps and islands over intervals ``[first, last]`` sorted by start. An
+interval opens a session when no earlier interval of its key exists or it starts more than
+``gap`` after the largest earlier end; a running count of openings numbers the sessions, and a
+grouped aggregate gives each session's start, end and size.
 
-1. For each interval, the largest ``last`` among earlier intervals of its key (exclusive
-   running max); the interval opens a session when there is none or it starts more than ``gap``
-   after it.
-2. A running count of openings numbers the sessions.
-3. A grouped aggregate per (key, session number) gives start, end and size; it aggregates
-   partially before its shuffle.
+Work is spread so a key with a large share of rows does not load one task:
+
+1. Intervals are cut into ranges of their start, and merged inside each (key, range) with one
+   window: this is the only pass over all input rows, with one shuffle.
+2. The local sessions, far fewer than the rows, are merged across ranges with the skew-safe
+   prefix scan of :mod:`sensorflow.operators.prefix`.
 
 A row is the interval ``[ts, ts]``; an open session carried by a stream is a longer one, so new
 rows merge into it and may bridge two sessions. Rows exactly ``gap`` apart belong to one
@@ -18,7 +19,7 @@ session. A unique tie-break column makes the order total, so both scans see the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
@@ -30,21 +31,42 @@ def merge_intervals(
 ) -> DataFrame:
     """Merge intervals of each key closer than ``gap`` into sessions ``(key, first, last, n)``.
 
-    ``tie`` must make (first, last, tie) unique within a key.
+    ``tie`` must make (first, last, tie) unique within a key. Intervals are first merged inside
+    each (key, range of ``first``) with one window and a grouped aggregate; only the resulting
+    local sessions, far fewer than the input rows, go through the cross-range merge.
     """
     width = bucket_width or bucket_width_for(intervals, first)
     bucket = bucket_by_width(first, width)
-    order = [first, last, tie]
-    prev = running(
-        intervals, [key], order, bucket, [Running("__prev", "max", F.col(last), False)]
-    )
-    marked = prev.withColumn(
-        "__opens",
-        F.when(
-            F.col("__prev").isNull() | (F.col(first) - F.col("__prev") > F.lit(int(gap))), 1
-        ).otherwise(0),
+    local = _merge_within_buckets(intervals, gap, key, first, last, count, tie, bucket)
+    return _merge_across(local, gap, key, first, last, count, bucket)
+
+
+def _opens(prev: Column, start: Column, gap: int) -> Column:
+    return F.when(prev.isNull() | (start - prev > F.lit(int(gap))), 1).otherwise(0)
+
+
+def _merge_within_buckets(
+    intervals: DataFrame, gap: int, key: str, first: str, last: str, count: str, tie: str,
+    bucket: Column,
+) -> DataFrame:
+    ordered = Window.partitionBy(key, "__b").orderBy(first, last, tie)
+    prev = F.max(last).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    marked = intervals.withColumn("__b", bucket).withColumn("__opens", _opens(prev, F.col(first), gap))
+    numbered = marked.withColumn(
+        "__local", F.sum("__opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     )
-    numbered = running(marked, [key], order, bucket, [Running("__session", "sum", F.col("__opens"))])
+    return numbered.groupBy(key, "__b", "__local").agg(
+        F.min(first).alias(first), F.max(last).alias(last), F.sum(count).alias(count)
+    ).drop("__b", "__local")
+
+
+def _merge_across(
+    local: DataFrame, gap: int, key: str, first: str, last: str, count: str, bucket: Column,
+) -> DataFrame:
+    # Local sessions of one key do not overlap, so (first) is unique per key and orders them.
+    prev = running(local, [key], [first], bucket, [Running("__prev", "max", F.col(last), False)])
+    marked = prev.withColumn("__opens", _opens(F.col("__prev"), F.col(first), gap))
+    numbered = running(marked, [key], [first], bucket, [Running("__session", "sum", F.col("__opens"))])
     return numbered.groupBy(key, "__session").agg(
         F.min(first).alias(first), F.max(last).alias(last), F.sum(count).alias(count)
     ).drop("__session")

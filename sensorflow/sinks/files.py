@@ -8,9 +8,15 @@ restarts from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def with_label(df: DataFrame, label: str, column: str = "label") -> DataFrame:
+    """Tag every row with the name of the output it belongs to."""
+    return df.withColumn(column, F.lit(label))
+
+
 def write_parquet(
     df: DataFrame,
     path: str,

@@ -75,3 +75,28 @@ def test_window_apply_matches_window_counts(spark):
         "id string, window_end_ms long, n long").collect())
     expected = sorted(tuple(r) for r in windows.tumbling_end_counts(df, 15).collect())
     assert got == expected
+
+
+def test_partition_writer_opens_and_closes_per_task(spark, scratch):
+    import json
+    import os
+
+    from sensorflow.sinks.files import with_label
+    from sensorflow.sinks.tasks import write_partitions
+
+    def open_fn(task):
+        return {"task": task, "rows": 0, "path": os.path.join(scratch, f"task-{task}.json")}
+
+    def write_fn(handle, rows):
+        handle["rows"] += len(rows)
+
+    def close_fn(handle):
+        with open(handle["path"], "w") as f:
+            json.dump(handle, f)
+
+    df = with_label(spark.range(0, 1000).repartition(4), "all")
+    assert {r.label for r in df.select("label").distinct().collect()} == {"all"}
+    write_partitions(df, open_fn, write_fn, close_fn, chunk=7)
+    handles = [json.load(open(os.path.join(scratch, f))) for f in os.listdir(scratch) if f.startswith("task-")]
+    assert sorted(h["task"] for h in handles) == [0, 1, 2, 3]
+    assert sum(h["rows"] for h in handles) == 1000

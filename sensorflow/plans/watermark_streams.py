@@ -48,16 +48,17 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lateness_job(
-    readings: DataFrame, work_dir: str, counts: bool = False
+    readings: DataFrame, work_dir: str, counts: bool = False, tags: bool = False
 ) -> wm.BatchStore:
-    """Tag lateness, keep lateness-aware window sums and a side output of dropped rows."""
-    handler = wm.lateness_handler(WINDOW_MS, DELAY_MS, LATENESS_MS, counts=counts)
+    """Keep lateness-aware window sums and a side output of dropped rows; with ``tags``, also
+    write every row's lateness status, with ``counts`` per-window counts of all rows."""
+    handler = wm.lateness_handler(WINDOW_MS, DELAY_MS, LATENESS_MS, tags=tags, counts=counts)
     return wm.run_batches(readings, work_dir, handler)
 
 
 def late_data_tags_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming on_time / late / dropped tags of each arriving reading."""
-    store = run_lateness_job(_stream(spark, folder), fresh_dir(spark, "late_data_tags_stream"))
+    store = run_lateness_job(_stream(spark, folder), fresh_dir(spark, "late_data_tags_stream"), tags=True)
     return store.read_all("tags").select("seq", "id", "window_end_ms", "status")
 
 

@@ -42,7 +42,7 @@ def _staged_runs(spark, scratch, sf001, handler, finish=None, files=5):
 
 
 def test_lateness_job_over_many_batches(spark, sf001, scratch):
-    store = _staged_runs(spark, scratch, sf001, wm.lateness_handler(counts=True))
+    store = _staged_runs(spark, scratch, sf001, wm.lateness_handler(tags=True, counts=True))
     assert len(store.batch_ids("watermark")) == 5
     assert assert_same(store.read_all("tags").select("seq", "id", "window_end_ms", "status"),
                        sf001, late_plans.LATE_DATA_TAGS_SQL, ["seq"]) > 0

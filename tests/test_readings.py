@@ -53,7 +53,7 @@ KEYED = [(1, "k", 100, 30.0), (2, "k", 105, 35.0), (3, "k", 103, 35.0), (4, "k",
 
 
 @pytest.mark.parametrize("width", [None, 1, 2])
-def test_rolling_fixture_with_ties(spark, width):
+def test_rolling_with_ties(spark, width):
     df = _rows(spark, KEYED)
     routes = [r.routes[0] for r in routing.with_routes(df).orderBy("seq").collect()]
     assert routes == ["low", "high", "high", "low", "high"]
@@ -80,7 +80,7 @@ def test_threshold_is_exclusive(spark):
     assert [r.status for r in routing.warnings(df).orderBy("seq").collect()] == ["normal", "high temp warning"]
 
 
-def test_reference_readings_merge_and_union(spark):
+def test_four_readings_merge_and_union(spark):
     df = _rows(spark, [(1, "sensor_1", 1547718199, 35.8), (2, "sensor_6", 1547718201, 15.4),
                        (3, "sensor_7", 1547718202, 6.7), (4, "sensor_10", 1547718205, 38.1)])
     merged = {(r.id, r.temperature, r.status) for r in routing.warnings(df).collect()}
@@ -93,7 +93,7 @@ def test_reference_readings_merge_and_union(spark):
     assert both == 4
 
 
-def test_late_data_fixture(spark):
+def test_late_data_example(spark):
     values = [(1, 1), (20, 2), (2, 4), (80, 8), (3, 16), (4, 32), (16, 64)]
     df = _rows(spark, [(i + 1, "k", t, float(v)) for i, (t, v) in enumerate(values)])
     for width in (None, 1, 3):
@@ -104,7 +104,7 @@ def test_late_data_fixture(spark):
     assert sums == {15000: 5.0, 30000: 66.0, 90000: 8.0}
 
 
-def test_levels_fixture(spark):
+def test_levels_with_missing_baselines(spark):
     inc = spark.createDataFrame([(1, "a", 10, 1.0), (2, "a", 20, None), (3, "a", 30, 2.5), (4, "b", 40, 1.0), (5, "c", 50, 1.0)],
                                 "seq long, id string, ts_ms long, delta double")
     base = spark.createDataFrame([("a", 10.0), ("b", None)], "id string, base double")

@@ -53,7 +53,7 @@ def test_utf16_length(spark):
     assert got == [8, 4, 0, 2, 3]
 
 
-def test_reference_lines_parse_and_print(spark):
+def test_four_sensor_lines_parse_and_print(spark):
     text = ["sensor_1,1547718199,35.8", "sensor_6,1547718201,15.4", "sensor_7,1547718202,6.7", "sensor_10,1547718205,38.1"]
     df = _one_column(spark, text)
     got = parsing.typed_readings(df).orderBy("line_id").select(
@@ -93,7 +93,7 @@ def test_parse_rules(spark, line, expected):
         assert got == expected
 
 
-def test_word_count_reference_lines(spark):
+def test_word_count_five_lines(spark):
     df = _one_column(spark, ["hello spark", "hello word", "hello hive", "hive spark", "hive java scala"])
     counts = {r.word: r.n for r in words.word_counts(words.tokens(df)).collect()}
     assert counts == {"hello": 3, "hive": 3, "spark": 2, "word": 1, "java": 1, "scala": 1}

@@ -156,3 +156,18 @@ def test_partitioning_keeps_rows(spark, sf001):
     assert tasks.where("task < 0 or task >= 4").count() == 0
     joined = tasks.join(base.select("seq", F.length("id").alias("cp")), "seq")
     assert joined.where("len < cp").count() == 0
+
+
+def test_routing_job_over_a_folder(spark, sf001, scratch):
+    folder = os.path.join(scratch, "readings")
+    readings.read_table(spark, sf001, "sensor_readings").write.parquet(folder)
+    out = os.path.join(scratch, "routed")
+    readings.routing_job(spark, folder, out)
+    n = readings.read_table(spark, sf001, "sensor_readings").where("temperature IS NOT NULL").count()
+    high = readings.route_output(spark, out, "high").count()
+    low = readings.route_output(spark, out, "low").count()
+    assert high + low == n
+    assert readings.route_output(spark, out, "union").count() == 2 * n
+    assert readings.route_output(spark, out, "warning").where("status = 'high temp warning'").count() == high
+    assert readings.route_output(spark, out, "quarantine").count() == (
+        readings.read_table(spark, sf001, "sensor_readings").where("temperature IS NULL").count())

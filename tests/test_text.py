@@ -138,3 +138,7 @@ def test_text_folder_jobs(spark, scratch):
     assert lines.quarantined_lines(spark, out).where("line_no = 2 AND file_name LIKE '%b.txt'").first().line == ""
     word_plans.word_count_job(spark, src, os.path.join(scratch, "wc"))
     assert spark.read.parquet(os.path.join(scratch, "wc")).where("word = 'hello'").first().n == 2
+    lines.line_branches_job(spark, src, os.path.join(scratch, "branches"))
+    branches = spark.read.parquet(os.path.join(scratch, "branches"))
+    assert branches.where("branch = 'len'").count() == 5
+    assert [r.text for r in branches.where("branch = 'prefix'").collect()] == ["sensor_1,1547718199,35.8\r"]

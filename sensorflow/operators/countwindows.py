@@ -29,30 +29,45 @@ def number_rows(
     )
 
 
-def _framed(
-    df: DataFrame, size: int, slide: int, key: str, order: str,
-    bucket_width: int | None, chunk_rows: int,
+def place_in_chunks(
+    numbered: DataFrame, size: int, key: str = "id", chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> tuple[DataFrame, Window]:
-    if size < 1 or slide < 1:
-        raise ValueError("size and slide must be positive")
+    """Rows numbered ``n`` per key, with a boolean ``halo`` marking context-only rows, placed in
+    chunks of ``chunk_rows`` numbers; the last ``size - 1`` rows of each chunk are copied into
+    the next chunk as halo. Returns the placed rows and the frame of ``size`` rows."""
     chunk_rows = max(int(chunk_rows), size)
-    numbered = number_rows(df, key, order, bucket_width)
     chunk = F.floor((F.col("n") - 1) / F.lit(chunk_rows))
     in_tail = F.pmod(F.col("n") - 1, F.lit(chunk_rows)) >= F.lit(chunk_rows - (size - 1))
+    own = F.struct(chunk.alias("chunk"), F.col("halo").alias("halo"))
     copies = F.when(
         in_tail & F.lit(size > 1),
-        F.array(
-            F.struct(chunk.alias("chunk"), F.lit(False).alias("halo")),
-            F.struct((chunk + 1).alias("chunk"), F.lit(True).alias("halo")),
-        ),
-    ).otherwise(F.array(F.struct(chunk.alias("chunk"), F.lit(False).alias("halo"))))
-    placed = numbered.select("*", F.inline(copies))
+        F.array(own, F.struct((chunk + 1).alias("chunk"), F.lit(True).alias("halo"))),
+    ).otherwise(F.array(own))
+    placed = numbered.select(*[c for c in numbered.columns if c != "halo"], F.inline(copies))
     frame = (
         Window.partitionBy(key, "chunk").orderBy("n").rowsBetween(-(size - 1), Window.currentRow)
     )
     return placed, frame
 
 
+def _framed(
+    df: DataFrame, size: int, slide: int, key: str, order: str,
+    bucket_width: int | None, chunk_rows: int,
+) -> tuple[DataFrame, Window]:
+    if size < 1 or slide < 1:
+        raise ValueError("size and slide must be positive")
+    numbered = number_rows(df, key, order, bucket_width).withColumn("halo", F.lit(False))
+    return place_in_chunks(numbered, size, key, chunk_rows)
+
+
+def means_of_frames(
+    placed: DataFrame, frame: Window, slide: int, key: str = "id", value: str = "temperature",
+) -> DataFrame:
+    """``(key, n, mean)`` for every firing row that is not a halo copy."""
+    framed = placed.select(key, "n", "halo", F.avg(value).over(frame).alias("mean"))
+    return framed.where(~F.col("halo") & (F.col("n") % slide == 0)).select(key, "n", "mean")
+
+
 def count_window_frames(
     df: DataFrame, size: int = 10, slide: int = 2, key: str = "id", order: str = "seq",
     bucket_width: int | None = None, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -84,5 +99,4 @@ def count_window_means(
     A NaN in the frame makes the mean NaN.
     """
     placed, frame = _framed(df, size, slide, key, order, bucket_width, chunk_rows)
-    framed = placed.select(key, "n", "halo", F.avg(value).over(frame).alias("mean"))
-    return framed.where(~F.col("halo") & (F.col("n") % slide == 0)).select(key, "n", "mean")
+    return means_of_frames(placed, frame, slide, key, value)

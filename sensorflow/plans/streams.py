@@ -18,7 +18,7 @@ from sensorflow.sinks.files import for_each_batch, write_parquet
 from sensorflow.sources.ordered import read_ordered_stream
 from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, read_table_stream, table_path
 from sensorflow.sources.text import number_lines, watch_text_files
-from sensorflow.streaming import carried, keyed
+from sensorflow.streaming import carried
 
 INCREMENTS_SOURCE_STREAM_SQL = "SELECT seq, id, ts_ms, delta FROM sensor_increments"
 
@@ -90,9 +90,8 @@ def stream_levels(increments: DataFrame, baselines: DataFrame, work_dir: str) ->
 
 def count_window_means(readings: DataFrame, work_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Stream readings; every count-window firing with the frame's mean temperature."""
-    stream = keyed.count_window_mean_stream(readings, size, slide)
-    run_to_parquet(stream, f"{work_dir}/data", f"{work_dir}/_checkpoint")
-    return stream.sparkSession.read.parquet(f"{work_dir}/data")
+    store = carried.count_window_means_stream(readings, work_dir, size, slide)
+    return store.read_all("output").drop("batch_id")
 
 
 def rolling_temperature_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +111,6 @@ def rolling_hottest_reading_stream(spark: SparkSession, folder: str) -> DataFram
 
 def count_window_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding count-window means (size 10, slide 2) per sensor."""
-    use_rocksdb_state(spark)
     return count_window_means(_readings_stream(spark, folder), fresh_dir(spark, "count_window_mean_stream"))
 
 

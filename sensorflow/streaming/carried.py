@@ -7,8 +7,9 @@ they are joined to the batch's rows and combined with the in-batch running value
 batch's own totals are merged into the next ``carry`` table. Outputs and carry tables are
 written per batch id (see :mod:`sensorflow.streaming.store`), so restarts are exactly-once.
 
-This suits keys with many distinct values, such as words, where a Python function per key and
-micro-batch would cost more than the work itself.
+This suits keys with many distinct values, such as words or sensors, where a Python function
+per key and micro-batch would cost more than the work itself. Sliding count windows carry, in
+addition, the last rows of every key as context for the next batch.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.operators import countwindows
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
 from sensorflow.streaming.store import BatchStore
 
@@ -91,3 +93,56 @@ def run_running_stream(
     )
     query.awaitTermination()
     return store
+
+
+def count_window_means_stream(
+    stream: DataFrame, work_dir: str, size: int = 10, slide: int = 2, key: str = "id",
+    order: str = "seq", value: str = "temperature",
+    chunk_rows: int = countwindows.DEFAULT_CHUNK_ROWS,
+) -> BatchStore:
+    """Sliding count-window means per key over a stream, written to ``output`` per batch.
+
+    Row numbers continue across micro-batches through the carried running count. The last
+    ``size - 1`` rows of every key are carried in a ``tail`` table and join the next batch as
+    context rows, so frames that start in an earlier batch are complete. Each batch then runs
+    the same chunked frames as the table form. Rows without a value are left out.
+    """
+    spark = stream.sparkSession
+    store = BatchStore(spark, f"{work_dir}/tables")
+    keep = max(size - 1, 0)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = batch.where(F.col(value).isNotNull()).select(key, order, value)
+            numbered = running_with_carry(
+                rows, batch_id, store, [key], [order], [Running("n", "count", F.lit(1))]
+            )
+            current = numbered.select(key, order, value, "n", F.lit(False).alias("halo"))
+            tail = store.latest_before("tail", batch_id)
+            if tail is not None:
+                current = current.unionByName(
+                    tail.select(key, order, value, "n", F.lit(True).alias("halo"))
+                )
+            both = current.persist()
+            try:
+                placed, frame = countwindows.place_in_chunks(both, size, key, chunk_rows)
+                store.write(
+                    countwindows.means_of_frames(placed, frame, slide, key, value), "output", batch_id
+                )
+                last = both.groupBy(key).agg(F.max("n").alias("__last"))
+                kept = both.join(last, key).where(F.col("n") > F.col("__last") - F.lit(keep))
+                store.write(kept.select(key, order, value, "n"), "tail", batch_id)
+            finally:
+                both.unpersist()
+        finally:
+            batch.unpersist()
+
+    query = (
+        stream.writeStream.foreachBatch(each)
+        .option("checkpointLocation", f"{work_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return store

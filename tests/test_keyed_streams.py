@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorflow.plans import rolling as rolling_plans
 from sensorflow.plans import streams, windowing
@@ -66,3 +67,20 @@ def test_level_and_word_streams_resume(spark, sf001, scratch):
     got = _run_in_two_parts(spark, os.path.join(scratch, "wc"), lines, SCHEMAS["word_lines"], "line_id",
                             streams.running_word_counts, files=4)
     assert assert_same(got, sf001, word_plans.RUNNING_WORD_COUNT_SQL, ["line_id", "pos"]) > 0
+
+
+def test_count_window_stream_any_batch_boundaries(spark, scratch):
+    # Thirteen made-up readings of one sensor, released in micro-batches of one to three rows.
+    rows = spark.createDataFrame([(s, "k", s, float(s)) for s in range(1, 14)],
+                                 "seq long, id string, ts long, temperature double")
+    watched = os.path.join(scratch, "in")
+    parts = split_in_order(spark, rows.select("seq", "id", "ts", "temperature",
+                                              F.lit(None).cast("timestamp").alias("arrival_time")),
+                           watched, 7, "seq")
+    work = os.path.join(scratch, "work")
+    got = None
+    for start, chunk in ((0, parts[:1]), (1, parts[1:4]), (4, parts[4:])):
+        release(chunk, watched, start)
+        stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(watched)
+        got = streams.count_window_means(stream, work)
+    assert sorted((r.n, r.mean) for r in got.collect()) == [(2, 1.5), (4, 2.5), (6, 3.5), (8, 4.5), (10, 5.5), (12, 7.5)]

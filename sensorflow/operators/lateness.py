@@ -53,7 +53,7 @@ def tag_lateness(
     rows = readings.where(F.col(ts).isNotNull()).withColumn(
         "event_ms", F.col(ts) * F.lit(int(ts_unit_ms))
     )
-    width = bucket_width or bucket_width_for(rows, order)
+    width = bucket_width or bucket_width_for(rows, order, spread=True)
     seen = running(
         rows, [], [order], bucket_by_width(order, width),
         [Running("__seen", "max", F.col("event_ms"), inclusive=False)],

@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 #: rows of one (key, bucket) and hence the rows one window task sorts.
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
+#: Bounds of the rows per bucket chosen by :func:`bucket_width_for`.
+MAX_BUCKET_ROWS = 1 << 20
+MIN_BUCKET_ROWS = 1 << 12
+
 _BUCKET = "__bucket"
 _KEY = "__key"
 
@@ -80,9 +84,14 @@ def bucket_by_width(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(int(width)))
 
 
-def bucket_width_for(df: DataFrame, order_col: str, rows_per_bucket: int = 1 << 20) -> int:
+def bucket_width_for(
+    df: DataFrame, order_col: str, rows_per_bucket: int = MAX_BUCKET_ROWS, spread: bool = False
+) -> int:
     """A bucket width giving about ``rows_per_bucket`` rows per bucket on average.
 
+    Keyed scans keep buckets large, so the carry table (one row per key and bucket) stays small.
+    A scan without keys has one bucket per task; with ``spread`` its buckets shrink until there
+    are at least four per core of the cluster (never below 2^12 rows), so it runs on every core.
     Reads the minimum, maximum and count of the order column (one small aggregate job).
     """
     row = df.agg(
@@ -90,8 +99,12 @@ def bucket_width_for(df: DataFrame, order_col: str, rows_per_bucket: int = 1 <<
     ).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return DEFAULT_BUCKET_WIDTH
+    rows = int(row["n"])
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        rows_per_bucket = min(rows_per_bucket, max(MIN_BUCKET_ROWS, rows // (4 * cores)))
     span = int(row["hi"]) - int(row["lo"]) + 1
-    buckets = max(1, -(-int(row["n"]) // rows_per_bucket))
+    buckets = max(1, -(-rows // rows_per_bucket))
     return max(1, -(-span // buckets))
 
 

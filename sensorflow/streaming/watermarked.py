@@ -68,7 +68,7 @@ def with_seen(
     """Add ``event`` as ``__event`` and ``__seen``: the largest event time of all earlier rows,
     including those of earlier micro-batches (null for the very first row)."""
     rows = batch.withColumn("__event", event).where(F.col("__event").isNotNull())
-    width = bucket_width or bucket_width_for(rows, order)
+    width = bucket_width or bucket_width_for(rows, order, spread=True)
     seen = running(
         rows, [], [order], bucket_by_width(order, width),
         [Running("__seen", "max", F.col("__event"), inclusive=False)],

@@ -135,3 +135,18 @@ def test_hash_writer_sets_latest_fields(spark, scratch):
             assert call["name"] == "sensor_temp"
             state.update(call["mapping"])
     assert state == {"a": "2.0", "b": "NaN", "c": "3.5"}
+
+
+def test_subscribe_needs_brokers(spark):
+    with pytest.raises(ValueError):
+        topics.subscribe(spark, "", "sensor")
+
+
+def test_table_stored_as_folder_streams(spark, sf001, scratch):
+    from sensorflow.plans import streams
+    from sensorflow.sources.tables import read_table_stream
+
+    read_table(spark, sf001, "sensor_readings").repartition(3).write.parquet(os.path.join(scratch, "sensor_readings.parquet"))
+    stream = read_table_stream(spark, scratch, "sensor_readings")
+    streams.run_to_parquet(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert spark.read.parquet(os.path.join(scratch, "out")).count() == read_table(spark, sf001, "sensor_readings").count()

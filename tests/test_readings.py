@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from sensorflow.operators import lateness, partitioning, rolling, routing
+from sensorflow.operators import lateness, rolling, routing
 from sensorflow.plans import lateness as late_plans
 from sensorflow.plans import partitioning as part_plans
 from sensorflow.plans import readings, sketches

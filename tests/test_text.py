@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import reading_text, split_dropping_trailing, utf16_length

@@ -112,14 +112,21 @@ def tumbling_window_count_stream(
     )
 
 
-def processing_time_window_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming 15-second window counts by arrival time, each window emitted once."""
-    size_us = 15 * 1000 * 1000
-    handler = wm.closing_windows_handler(lambda: F.unix_micros("arrival_time"), size_us, 0)
-    store = wm.run_batches(
-        _stream(spark, folder), fresh_dir(spark, "processing_time_window_count_stream"),
-        handler, finish=wm.close_open,
+def processing_time_window_counts(
+    readings: DataFrame, work_dir: str, clock: str | None = "arrival_time", size_s: int = 15
+) -> DataFrame:
+    """Stream readings; per sensor and window of processing time, the number of readings, each
+    window emitted once after it has passed.
+
+    ``clock`` names a column holding each row's processing time; with ``None`` every row is
+    stamped with the time its micro-batch is processed.
+    """
+    size_us = size_s * 1000 * 1000
+    stamp = (lambda: F.unix_micros(F.current_timestamp())) if clock is None else (
+        lambda: F.unix_micros(F.col(clock))
     )
+    handler = wm.closing_windows_handler(stamp, size_us, 0)
+    store = wm.run_batches(readings, work_dir, handler, finish=wm.close_open)
     return store.read_all("emitted").select(
         "id",
         F.timestamp_micros("window_start").alias("window_start"),
@@ -128,6 +135,13 @@ def processing_time_window_count_stream(spark: SparkSession, folder: str) -> Dat
     )
 
 
+def processing_time_window_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming 15-second window counts by arrival time, each window emitted once."""
+    return processing_time_window_counts(
+        _stream(spark, folder), fresh_dir(spark, "processing_time_window_count_stream")
+    )
+
+
 def session_window_count_stream(
     spark: SparkSession, folder: str, gap_s: int = 10, delay_s: int = 3600
 ) -> DataFrame:

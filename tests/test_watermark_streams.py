@@ -64,3 +64,11 @@ def test_sessions_over_many_batches(spark, sf001, scratch):
     store = _staged_runs(spark, scratch, sf001, wm.sessions_handler(10, 3600), finish=wm.close_open)
     got = sessions.session_frame(store.read_all("emitted"), 10)
     assert assert_same(got, sf001, ws.SESSION_WINDOW_COUNT_STREAM_SQL, ["id", "session_start"]) > 0
+
+
+def test_processing_time_stamped_at_ingest(spark, sf001, scratch):
+    stream = ws.read_table_stream(spark, sf001, "sensor_readings")
+    got = ws.processing_time_window_counts(stream, os.path.join(scratch, "work"), clock=None)
+    total = read_table(spark, sf001, "sensor_readings").count()
+    assert got.agg(F.sum("n")).first()[0] == total
+    assert got.where("window_end <= window_start").count() == 0

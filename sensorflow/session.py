@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, intermediate tables and job outputs of the table-driven queries are
     placed beneath it, so every executor sees them and they survive the loss of an executor.
+    A session on a local master without the setting gets a fresh folder of its own machine,
+    which is all its executors can see anyway; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

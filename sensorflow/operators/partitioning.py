@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+import logging
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -11,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LOG = logging.getLogger(__name__)
+
 
 def shuffle_rows(df: DataFrame, partitions: int, seed: int = 42, order: str = "seq") -> DataFrame:
     """Spread rows pseudo-randomly over ``partitions`` without changing them.
@@ -55,23 +59,37 @@ def map_with_lifecycle(
     return df.mapInPandas(run, schema)
 
 
-def utf16_units(values: pd.Series) -> pd.Series:
+def utf16_units(values: pd.Series, encode=None) -> pd.Series:
     """UTF-16 code units of each string in a pandas Series."""
-    return values.map(lambda s: None if s is None else len(s.encode("utf-16-le")) // 2)
+    encode = encode or codecs.getencoder("utf-16-le")
+    return values.map(lambda s: None if s is None else len(encode(s)[0]) // 2)
+
+
+def _open_measure(task: int) -> dict:
+    """Per-task setup: the encoder every batch of the task reuses, and a row counter."""
+    return {"task": task, "rows": 0, "encode": codecs.getencoder("utf-16-le")}
+
+
+def _close_measure(resource: dict) -> None:
+    """Per-task teardown: report what the task measured and release the encoder."""
+    _LOG.debug("task %d measured %d ids", resource["task"], resource["rows"])
+    resource.pop("encode", None)
 
 
 def id_lengths_by_task(
     readings: DataFrame, parallelism: int = 4, key: str = "id", order: str = "seq"
 ) -> DataFrame:
     """``(seq, id, len, task)``: the id's UTF-16 length, computed by ``parallelism`` tasks that
-    each tag their rows with their own index."""
+    each tag their rows with their own index. Each task sets up its encoder once before its
+    first row and reports its row count after its last."""
 
-    def measure(batch: pd.DataFrame, task: int, _resource) -> pd.DataFrame:
+    def measure(batch: pd.DataFrame, task: int, resource: dict) -> pd.DataFrame:
+        resource["rows"] += len(batch)
         return pd.DataFrame(
             {
                 order: batch[order].to_numpy(),
                 key: batch[key].to_numpy(),
-                "len": utf16_units(batch[key]).to_numpy(dtype="int32"),
+                "len": utf16_units(batch[key], resource["encode"]).to_numpy(dtype="int32"),
                 "task": np.full(len(batch), task, dtype="int32"),
             }
         )
@@ -80,5 +98,6 @@ def id_lengths_by_task(
         int(parallelism), F.xxhash64(F.col(order))
     )
     return map_with_lifecycle(
-        spread, measure, f"{order} long, {key} string, len int, task int"
+        spread, measure, f"{order} long, {key} string, len int, task int",
+        setup=_open_measure, teardown=_close_measure,
     )

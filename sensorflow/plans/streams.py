@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import words
 from sensorflow.operators.prefix import Running
 from sensorflow.session import fresh_dir, prepare, use_rocksdb_state
-from sensorflow.sinks.files import for_each_batch, write_parquet
+from sensorflow.sinks.files import for_each_batch, run_query, write_parquet
 from sensorflow.sources.ordered import read_ordered_stream
 from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, read_table_stream, table_path
 from sensorflow.sources.text import number_lines, watch_text_files
@@ -143,7 +143,9 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return running_word_counts(lines, fresh_dir(spark, "running_word_count"))
 
 
-def word_totals(lines: DataFrame, output_path: str, checkpoint: str) -> None:
+def word_totals(
+    lines: DataFrame, output_path: str, checkpoint: str, processing_time: str | None = None
+) -> None:
     """Keep each word's total current as lines stream in.
 
     Totals live in the streaming aggregate's state; every micro-batch writes the totals it
@@ -154,11 +156,11 @@ def word_totals(lines: DataFrame, output_path: str, checkpoint: str) -> None:
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
-    query = (
+    writer = (
         counts.writeStream.outputMode("update").foreachBatch(each)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .option("checkpointLocation", checkpoint)
     )
-    query.awaitTermination()
+    run_query(writer, processing_time)
 
 
 def current_totals(spark: SparkSession, output_path: str) -> DataFrame:

@@ -55,19 +55,27 @@ def write_parquet(
     return query
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, handler, available_now: bool = True):
+def run_query(writer, processing_time: str | None = None) -> StreamingQuery:
+    """Start a configured stream writer.
+
+    By default the query processes what is available and returns when done. With
+    ``processing_time`` (for example ``"1 minute"``) it keeps running on that trigger and the
+    running query is returned.
+    """
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, handler, processing_time: str | None = None
+) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` on every micro-batch of ``stream``.
 
     Handlers must write idempotently per ``batch_id``: after a failure Spark replays the batch
     with the same id and the same rows.
     """
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        query = query.trigger(availableNow=True)
-    started = query.start()
-    if available_now:
-        started.awaitTermination()
-    return started
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return run_query(writer, processing_time)

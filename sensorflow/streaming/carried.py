@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import countwindows
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
+from sensorflow.sinks.files import for_each_batch
 from sensorflow.streaming.store import BatchStore
 
 
@@ -71,9 +72,13 @@ def running_with_carry(
 
 def run_running_stream(
     stream: DataFrame, work_dir: str, keys: list[str], order: list[str], specs: list[Running],
-    project, bucket_order: str | None = None,
+    project, bucket_order: str | None = None, processing_time: str | None = None,
 ) -> BatchStore:
-    """Run the stream; every batch writes ``project(rows_with_running_values)`` to ``output``."""
+    """Run the stream; every batch writes ``project(rows_with_running_values)`` to ``output``.
+
+    The stream stops when the available input is processed, or keeps running on a
+    ``processing_time`` trigger when one is given.
+    """
     spark = stream.sparkSession
     store = BatchStore(spark, f"{work_dir}/tables")
 
@@ -85,20 +90,14 @@ def run_running_stream(
         finally:
             batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    store.query = for_each_batch(stream, f"{work_dir}/_checkpoint", each, processing_time)
     return store
 
 
 def count_window_means_stream(
     stream: DataFrame, work_dir: str, size: int = 10, slide: int = 2, key: str = "id",
     order: str = "seq", value: str = "temperature",
-    chunk_rows: int = countwindows.DEFAULT_CHUNK_ROWS,
+    chunk_rows: int = countwindows.DEFAULT_CHUNK_ROWS, processing_time: str | None = None,
 ) -> BatchStore:
     """Sliding count-window means per key over a stream, written to ``output`` per batch.
 
@@ -138,11 +137,5 @@ def count_window_means_stream(
         finally:
             batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    store.query = for_each_batch(stream, f"{work_dir}/_checkpoint", each, processing_time)
     return store

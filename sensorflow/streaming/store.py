@@ -19,6 +19,9 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: The streaming query writing this store, once started; stop it to end a job that
+        #: runs on a processing-time trigger.
+        self.query = None
 
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch_id={batch_id}"

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import lateness, sessions
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
+from sensorflow.sinks.files import for_each_batch
 from sensorflow.streaming.store import BatchStore
 
 Handler = Callable[[DataFrame, int, BatchStore], None]
@@ -35,9 +36,11 @@ Handler = Callable[[DataFrame, int, BatchStore], None]
 def run_batches(
     stream: DataFrame, work_dir: str, handler: Handler,
     finish: Callable[[BatchStore, int], None] | None = None,
+    processing_time: str | None = None,
 ) -> BatchStore:
     """Run ``handler(batch, batch_id, store)`` on every micro-batch until the available input is
-    processed, then ``finish(store, next_batch_id)``."""
+    processed, then ``finish(store, next_batch_id)``. With ``processing_time`` the stream keeps
+    running on that trigger and ``finish`` is not called."""
     spark = stream.sparkSession
     store = BatchStore(spark, f"{work_dir}/tables")
 
@@ -48,14 +51,8 @@ def run_batches(
         finally:
             batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if finish:
+    store.query = for_each_batch(stream, f"{work_dir}/_checkpoint", each, processing_time)
+    if finish and not processing_time:
         done = store.batch_ids("watermark")
         finish(store, (done[-1] + 1) if done else 0)
     return store

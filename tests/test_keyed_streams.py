@@ -84,3 +84,21 @@ def test_count_window_stream_any_batch_boundaries(spark, scratch):
         stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(watched)
         got = streams.count_window_means(stream, work)
     assert sorted((r.n, r.mean) for r in got.collect()) == [(2, 1.5), (4, 2.5), (6, 3.5), (8, 4.5), (10, 5.5), (12, 7.5)]
+
+
+def test_carried_stream_runs_continuously_until_stopped(spark, sf001, scratch):
+    from sensorflow.operators.prefix import Running
+    from sensorflow.streaming import carried
+
+    stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("pathGlobFilter", "sensor_readings.parquet").parquet(sf001)
+    store = carried.run_running_stream(
+        stream, os.path.join(scratch, "work"), ["id"], ["seq"], [Running("total", "sum", F.col("temperature"))],
+        lambda rows: rows.select("seq", "id", "total"), processing_time="1 second",
+    )
+    try:
+        assert store.query.isActive
+        store.query.processAllAvailable()
+    finally:
+        store.query.stop()
+    got = store.read_all("output").drop("batch_id")
+    assert assert_same(got, sf001, rolling_plans.ROLLING_TEMPERATURE_SUM_SQL, ["seq"]) > 0

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.llm.stored import stored
+
 ROUNDS = 8
 
 
@@ -61,7 +63,8 @@ def with_row_numbers(docs: DataFrame, name: str = "row_number") -> DataFrame:
     """Number the rows of a Parquet table from 0, by file and position in the file.
 
     The numbers depend on the files alone, not on how Spark divides them into tasks, and no row
-    moves: only one row count per file is summed up. ``docs`` must come straight from a scan.
+    moves: only one row count per file is summed up. That table is written, so that Spark knows
+    its size and sends it to every executor if it is small. ``docs`` must come straight from a scan.
     """
     file, position = "__file", "__position"
     placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(position))
@@ -71,7 +74,7 @@ def with_row_numbers(docs: DataFrame, name: str = "row_number") -> DataFrame:
         .agg(F.count("*").alias("rows"))
         .select(file, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
     )
-    return placed.join(files, file).withColumn(name, F.col("before") + F.col(position)).drop(file, position, "before")
+    return placed.join(stored(files, "file-rows"), file).withColumn(name, F.col("before") + F.col(position)).drop(file, position, "before")
 
 
 def shard(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:

@@ -14,6 +14,8 @@ one for each group.
 from __future__ import annotations
 
 import math
+import string
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,7 @@ from tokenizers import Tokenizer
 #: Documents whose pieces one task packs together.
 GROUP_DOCUMENTS = 16_384
 #: Words whose ids a task remembers before it starts over.
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 400_000
 #: Token ids that leave a task in one batch, in bytes.
 _BATCH_BYTES = 16 << 20
 
@@ -84,34 +86,62 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-class WordIds:
-    """Token ids of texts, encoding each distinct word once.
+def _byte_symbols() -> dict[int, int]:
+    """The characters that byte-level vocabularies write for bytes: visible ones for themselves,
+    the others counted up from 256."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
-    For vocabularies that treat white space as a border and drop it: the ids of a text are then
-    those of its parts between white space.
+
+class WordIds(dict):
+    """Token ids of words, as little-endian unsigned 32-bit integers, each encoded once.
+
+    For lower-case byte-level vocabularies that treat white space as a border and drop it, and
+    that end a token where letters meet punctuation: the ids of a text are those of its parts.
+    Western European words go straight to the vocabulary's merges; all others through the whole
+    tokenizer.
     """
 
     #: Python splits words at these control characters, a tokenizer does not.
     NOT_SPACE = "\x1c\x1d\x1e\x1f"
+    SYMBOLS = _byte_symbols()
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
 
     def of(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = [text] if any(c in text for c in self.NOT_SPACE) else text.split()
-        fresh = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(fresh) > _KNOWN_WORDS:
-            self.known, fresh = {}, list(set(words))
-        if fresh:
-            encoded = self.tokenizer.encode_batch(fresh, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, encoded, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        """The ids of a whole text."""
+        if any(c in text for c in self.NOT_SPACE):
+            return self._whole(text)
+        if len(self) > _KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha() and max(letters) <= "\xff":
+            symbols = letters.lower()
+            if not symbols.isascii():
+                symbols = symbols.encode().decode("latin-1").translate(self.SYMBOLS)
+            ids = _id_bytes([token.id for token in self.merges.tokenize(symbols)])
+            if letters != word:
+                ids += self[word[len(letters) :]]
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return _id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _pieces_of(batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    word_ids, end = WordIds(tokenizer_json), np.array([end_id], "<u4").tobytes()
+    word_ids, end = WordIds(tokenizer_json), _id_bytes([end_id])
     for batch in batches:
         row, piece, ids, held = [], [], [], 0
         texts = batch.column(0)

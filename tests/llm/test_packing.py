@@ -45,7 +45,8 @@ def test_word_ids_equal_whole_text_ids():
     with open(path, encoding="utf-8") as file:
         words = packing.WordIds(file.read())
     whole = Tokenizer.from_file(path)
-    for text in ("", " ", "It's  HERE\u00a0now\u3000e\u0301 x", "a\x1cb \x1f c", "x<|endoftext|>y ΣΑΣ İ", "12 34.5 'll 's", "\u200bzero\u2028line"):
+    for text in ("", " ", "It's  HERE\u00a0now\u3000e\u0301 x", "a\x1cb \x1f c", "x<|endoftext|>y ΣΑΣ İ", "12 34.5 'll 's", "\u200bzero\u2028line",
+                 "Été, ÀÿßµªÐ!! STRAẞE x's don't. a''s ...", "".join(map(chr, range(32, 0x250))), " ".join(map(chr, range(32, 0x250)))):
         ids = np.frombuffer(words.of(text), "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 

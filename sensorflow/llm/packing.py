@@ -17,6 +17,7 @@ import math
 import string
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from tokenizers import Tokenizer
 
 #: Documents whose pieces one task packs together.
 GROUP_DOCUMENTS = 16_384
-#: Words whose ids a task remembers before it starts over.
-_KNOWN_WORDS = 400_000
+#: Words whose ids a Python worker remembers before it starts over; about 200 bytes each.
+_KNOWN_WORDS = 1_000_000
 #: Token ids that leave a task in one batch, in bytes.
 _BATCH_BYTES = 16 << 20
 
@@ -120,13 +121,13 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)
-        if letters.isalpha() and max(letters) <= "\xff":
-            symbols = letters.lower()
+        if letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif word.isalpha() and max(word) <= "\xff":
+            symbols = word.lower()
             if not symbols.isascii():
                 symbols = symbols.encode().decode("latin-1").translate(self.SYMBOLS)
             ids = _id_bytes([token.id for token in self.merges.tokenize(symbols)])
-            if letters != word:
-                ids += self[word[len(letters) :]]
         else:
             ids = self._whole(word)
         self[word] = ids
@@ -136,12 +137,18 @@ class WordIds(dict):
         return _id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """One table for all tasks that a Python worker runs."""
+    return WordIds(tokenizer_json)
+
+
 def _id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _pieces_of(batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    word_ids, end = WordIds(tokenizer_json), _id_bytes([end_id])
+    word_ids, end = _word_ids(tokenizer_json), _id_bytes([end_id])
     for batch in batches:
         row, piece, ids, held = [], [], [], 0
         texts = batch.column(0)

@@ -21,6 +21,8 @@ from sensorflow.sources.tables import read_table
 
 #: Below this mean probability no language stands out from the others.
 MIN_LANGUAGE_SCORE = 0.4
+#: Documents that one task packs with all their token ids: about 10 MB.
+GROUP_DOCUMENTS = 2048
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Token ids of all documents, placed in sequences of 4096."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
-    return packing.pack(pieces, docs.count(), SEQUENCE_TOKENS)
+    return packing.pack(pieces, docs.count(), SEQUENCE_TOKENS, GROUP_DOCUMENTS)
 
 
 STAGES = [

@@ -59,12 +59,6 @@ def source_targets(
     )
 
 
-def _rank(columns: Sequence[str], seed: int) -> Column:
-    content = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _LEVELS * _BITS + _POSITION_BITS)
-    position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "position"), 64 - _POSITION_BITS)
-    return F.shiftleft(content, _POSITION_BITS).bitwiseOR(position)
-
-
 def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source the rank below which documents hold about ``budget`` words."""
     state = budgets.select("source", F.lit(0).cast("long").alias("prefix"), F.col("budget").alias("left"))
@@ -89,6 +83,38 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return state.select("source", F.expr("if(2 * left >= words, prefix + 1, prefix)").alias("threshold"))
 
 
+def _ranked(docs: DataFrame, id_cols: Sequence[str], text_col: str, source_col: str, seed: int) -> DataFrame:
+    """Add ``__source`` and ``__rank`` to every row. Rows of a scan get the same ranks again."""
+    content = F.xxhash64(F.lit(seed), *id_cols, text_col)
+    position = F.xxhash64(F.lit(seed), "__position")
+    rank = F.shiftleft(
+        F.shiftrightunsigned(content, 64 - _LEVELS * _BITS + _POSITION_BITS), _POSITION_BITS
+    ).bitwiseOR(F.shiftrightunsigned(position, 64 - _POSITION_BITS))
+    return (
+        docs.withColumn("__position", F.monotonically_increasing_id())
+        .withColumn("__source", F.col(source_col))
+        .withColumn("__rank", rank)
+        .drop("__position")
+    )
+
+
+def _plan(rows: DataFrame, weights: Sequence[float], total_share: float, max_repeats: float) -> DataFrame:
+    """Per source its size and target, how often all its documents are taken, and the rank below
+    which they are taken once more."""
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = stored(source_targets(sizes, weights, total_share, max_repeats), "mix-targets")
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    budgets = targets.withColumn("whole", whole).withColumn(
+        "budget", F.col("target") - F.col("whole") * F.col("source_size")
+    )
+    plan = (
+        budgets.alias("b")
+        .join(_thresholds(rows, budgets).alias("t"), F.expr("b.source <=> t.source"), "left")
+        .select("b.source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold"))
+    )
+    return stored(plan, "mix-plan")
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[float],
@@ -101,59 +127,29 @@ def mix(
 ) -> DataFrame:
     """How often each document enters the mix.
 
-    Returns one row per input row: the id columns, ``source``, ``size`` (words), ``source_size``,
-    ``target`` (words wanted of the source) and ``copies``. A target above its source's size takes
-    every document once or more and repeats a part of them. Null is a source of its own. Null
-    texts and texts without words have size 0 and weigh nothing; a source of only such texts has
-    target 0. Equal rows are told apart, so a budget can end among them. An empty table gives an
-    empty result. Other columns are not read.
+    Returns the rows of ``docs`` with ``size`` (words), ``source_size``, ``target`` (words wanted
+    of the source) and ``copies``. Only small tables are joined with them. ``docs`` must be read
+    from files, whose rows keep their positions when they are read again.
+
+    A target above its source's size takes every document once or more and repeats a part of
+    them. Null is a source of its own. Null texts and texts without words have size 0 and weigh
+    nothing; a source of only such texts has target 0. Equal rows are told apart, so a budget can
+    end among them. An empty table gives an empty result. Input columns named like a result are
+    replaced.
     """
-    named = docs.select(
-        *[F.col(c).alias(f"id{i}") for i, c in enumerate(id_cols)],
-        F.col(source_col).alias("source"),
-        word_count(text_col).alias("size"),
-        F.xxhash64(text_col).alias("content"),
-    ).withColumn("position", F.monotonically_increasing_id())
-    ids = [f"id{i}" for i in range(len(id_cols))]
-    rows = stored(named.select(*ids, "source", "size", _rank([*ids, "content"], seed).alias("rank")), "mix-sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sizes, weights, total_share, max_repeats), "mix-targets")
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budgets = targets.withColumn("whole", whole).withColumn(
-        "budget", F.col("target") - F.col("whole") * F.col("source_size")
-    )
-    thresholds = _thresholds(rows, budgets)
-    plan = stored(
-        budgets.alias("b")
-        .join(thresholds.alias("t"), F.expr("b.source <=> t.source"), "left")
-        .select("b.source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")),
-        "mix-plan",
-    )
+    results = ("size", "source_size", "target", "copies")
+    ranked = _ranked(docs.drop(*results), id_cols, text_col, source_col, seed).withColumn("size", word_count(text_col))
+    rows = stored(ranked.select(F.col("__source").alias("source"), "size", F.col("__rank").alias("rank")), "mix-sizes")
+    plan = _plan(rows, weights, total_share, max_repeats).withColumnRenamed("source", "__name")
+    once_more = (F.col("__rank") < F.col("threshold")).cast("long")
     return (
-        rows.alias("r")
-        .join(plan.alias("p"), F.expr("r.source <=> p.source"))
-        .select(
-            *[F.col(f"id{i}").alias(c) for i, c in enumerate(id_cols)],
-            F.col("r.source").alias(source_col),
-            "size",
-            "source_size",
-            "target",
-            (F.col("whole") + (F.col("rank") < F.col("threshold")).cast("long")).alias("copies"),
-        )
+        ranked.join(plan, F.col("__source").eqNullSafe(F.col("__name")))
+        .withColumn("copies", F.col("whole") + once_more)
+        .drop("__source", "__rank", "__name", "whole", "threshold")
     )
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], total_share: float, max_repeats: float) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them.
-
-    ``docs`` must be read from files, whose rows keep their positions when they are read again.
-    """
-    position = "__position"
-    placed = docs.withColumn(position, F.monotonically_increasing_id())
-    copies = mix(placed, weights, total_share, max_repeats, id_cols=(position,)).select(position, "copies")
-    return (
-        placed.join(copies, position)
-        .where("copies > 0")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .drop(position, "copies", "__copy")
-    )
+    """The rows of ``docs`` as often as the mix takes them, with the limits of ``mix``."""
+    mixed = mix(docs, weights, total_share, max_repeats).where("copies > 0")
+    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)

@@ -198,14 +198,15 @@ def token_pieces(
     )
 
 
-def pack(pieces: DataFrame, documents: int, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, documents: int, capacity: int, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     ``documents`` is the number of documents that the pieces come from; it sets the number of
-    groups. Every row is placed once, repeated rows too. Sequences are filled from offset 0
+    groups. A task holds the pieces of one group with all their columns, so pieces that carry their
+    ids need a smaller ``group_documents``. Every row is placed once, repeated rows too. Sequences are filled from offset 0
     without gaps. An empty table gives an empty result.
     """
-    groups = max(1, math.ceil(documents / GROUP_DOCUMENTS))
+    groups = max(1, math.ceil(documents / group_documents))
     dealt = pieces.withColumn("__group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 

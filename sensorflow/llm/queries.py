@@ -121,7 +121,7 @@ def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of sources with target weights."""
-    docs = read_table(prepare(spark), folder, "documents")
+    docs = read_table(prepare(spark), folder, "documents").select("doc_id", "text", "source")
     mixed = mixing.mix(docs, SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"

@@ -18,11 +18,13 @@ def plain_targets(sizes, weights, share, repeats):
     return targets
 
 
-def test_mix_meets_its_targets(spark):
+def test_mix_meets_its_targets(spark, scratch):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randrange(60), rng.choice(["a", "a", "a", "é", "b", "Z", None])) for i in range(3000)]
     rows += [(None, "same text here", "b")] * 500 + [(1, None, "empty"), (2, " \x1c\u00a0 ", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("extra"))
+    docs.write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
     mixed = mixing.mix(docs, (5, 2, 1), 1.5, 2).collect()
     assert len(mixed) == len(rows)
     sizes, taken = {}, {}

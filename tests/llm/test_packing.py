@@ -51,13 +51,12 @@ def test_word_ids_equal_whole_text_ids():
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
-def test_documents_come_back_from_their_sequences(spark, monkeypatch):
-    monkeypatch.setattr(packing, "GROUP_DOCUMENTS", 4)
+def test_documents_come_back_from_their_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", "one two three", "one two three", "long " * 100, "a b c d e f g h"]
     docs = spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, offset string")
     pieces = packing.token_pieces(docs, path, 8, 1)
-    rows = packing.pack(pieces, docs.count(), 8).collect()
+    rows = packing.pack(pieces, docs.count(), 8, group_documents=4).collect()
     assert_packed([r.length for r in rows], [r.sequence_id for r in rows], [r.offset for r in rows], 8)
     assert all(len(r.ids) == 4 * r.length and r.start == 8 * r.piece for r in rows)
     whole = Tokenizer.from_file(path)

@@ -38,7 +38,7 @@ def split_dropping_trailing(text: Column | str, separator: str) -> Column:
         raise ValueError("separator must be one character")
     col = F.col(text) if isinstance(text, str) else text
     sep = re.escape(separator)
-    stripped = F.regexp_replace(col, F.lit(f"{sep}+\\z"), F.lit(""))
+    stripped = F.rtrim(col, F.lit(separator))
     return (
         F.when(col.isNull(), F.lit(None))
         .when(col == "", F.array(F.lit("")))

@@ -56,19 +56,21 @@ def approx_distinct_words(
 
 def frequent_words(
     token_rows: DataFrame, share: float = 0.01, word: str = "word",
-    max_items_tracked: int = 10000,
 ) -> DataFrame:
     """Words making up at least ``share`` of all tokens, with approximate counts ``est_n``.
 
     One pass builds a frequent-items sketch per task and merges them, so no per-word shuffle
-    happens. The sketch's error is far below ``share / 20`` of the token count; the report
+    happens. The sketch tracks ``100 / share`` words, which keeps its error below ``share / 20`` of
+    the token count (Spark allows a million words, so ``share`` is at least 0.0001); the report
     threshold sits that margin below ``share``, so every word at or above ``share`` is reported
     and none under half of it is.
     """
-    top = int(2 / share)
+    if share < 0.0001:
+        raise ValueError("share must be at least 0.0001")
+    top, tracked = int(2 / share), int(100 / share)
     summary = token_rows.agg(
         F.count(F.lit(1)).alias("__total"),
-        F.expr(f"approx_top_k(`{word}`, {top}, {int(max_items_tracked)})").alias("__top"),
+        F.expr(f"approx_top_k(`{word}`, {top}, {tracked})").alias("__top"),
     )
     items = summary.select("__total", F.inline("__top"))
     item_col, count_col = items.columns[1], items.columns[2]

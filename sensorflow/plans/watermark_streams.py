@@ -104,10 +104,9 @@ def tumbling_window_count_stream(
     minute behind the latest event) passes its end."""
     handler = wm.closing_windows_handler(lambda: F.col("ts"), size_s, delay_s)
     store = wm.run_batches(
-        _stream(spark, folder), fresh_dir(spark, "tumbling_window_count_stream"), handler,
-        finish=wm.close_open,
+        _stream(spark, folder), fresh_dir(spark, "tumbling_window_count_stream"), handler
     )
-    return store.read_all("emitted").select(
+    return wm.emitted_and_open(store).select(
         "id", (F.col("window_end") * 1000).alias("window_end_ms"), F.col("n").cast("long")
     )
 
@@ -116,7 +115,7 @@ def processing_time_window_counts(
     readings: DataFrame, work_dir: str, clock: str | None = "arrival_time", size_s: int = 15
 ) -> DataFrame:
     """Stream readings; per sensor and window of processing time, the number of readings, each
-    window emitted once after it has passed.
+    window emitted once after it has passed. No reading is lost if the clock steps back.
 
     ``clock`` names a column holding each row's processing time; with ``None`` every row is
     stamped with the time its micro-batch is processed.
@@ -125,9 +124,10 @@ def processing_time_window_counts(
     stamp = (lambda: F.unix_micros(F.current_timestamp())) if clock is None else (
         lambda: F.unix_micros(F.col(clock))
     )
-    handler = wm.closing_windows_handler(stamp, size_us, 0)
-    store = wm.run_batches(readings, work_dir, handler, finish=wm.close_open)
-    return store.read_all("emitted").select(
+    handler = wm.closing_windows_handler(stamp, size_us, 0, discard_late=False)
+    store = wm.run_batches(readings, work_dir, handler)
+    parts = wm.emitted_and_open(store).groupBy("id", "window_start", "window_end")
+    return parts.agg(F.sum("n").alias("n")).select(
         "id",
         F.timestamp_micros("window_start").alias("window_start"),
         F.timestamp_micros("window_end").alias("window_end"),
@@ -149,7 +149,6 @@ def session_window_count_stream(
     latest event) has passed them."""
     handler = wm.sessions_handler(gap_s, delay_s)
     store = wm.run_batches(
-        _stream(spark, folder), fresh_dir(spark, "session_window_count_stream"), handler,
-        finish=wm.close_open,
+        _stream(spark, folder), fresh_dir(spark, "session_window_count_stream"), handler
     )
-    return sessions.session_frame(store.read_all("emitted"), gap_s)
+    return sessions.session_frame(wm.emitted_and_open(store), gap_s)

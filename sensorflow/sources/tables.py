@@ -7,8 +7,6 @@ incrementally with checkpointed progress.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
@@ -81,16 +79,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of Hadoop's file system (any scheme Spark reads);
-    sessions without a JVM gateway can only check local paths."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-    except Exception:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.isdir(local)
+    """Whether ``path`` is a folder, asked of its file system (any scheme that Spark reads)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def read_table_stream(

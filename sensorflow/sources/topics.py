@@ -2,18 +2,18 @@
 
 Records carry ``(key, value, topic, partition, offset, timestamp, timestampType)``. A consumer
 that re-reads after a failure delivers some records twice; ``(topic, partition, offset)``
-identifies a record. Offsets of a partition arrive in increasing order, so a copy is any record
-at or below the highest offset already delivered for its partition. Keeping that offset per
-partition is all the state re-read removal needs, however long the stream runs; it is carried
-between micro-batches as a table with one row per topic partition.
+identifies a record. Records may arrive in any order of their offsets, so the ranges of offsets
+delivered so far are carried between micro-batches, for each topic partition; a record inside one
+of them is a copy. Ranges that touch are joined, so there are few of them however long the stream
+runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.parsing import parsed_fields
+from sensorflow.operators.parsing import with_parse
 from sensorflow.sources.tables import TOPIC_RECORDS
 from sensorflow.streaming.store import BatchStore
 
@@ -46,29 +46,38 @@ def drop_rereads(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
+def _joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Offset ranges (``first``, ``last``) per topic partition, those that touch as one."""
+    order = Window.partitionBy("topic", "partition").orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first") <= before + 1, 0).otherwise(1)
+    return (
+        ranges.withColumn("starts", starts)
+        .withColumn("range", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("topic", "partition", "range")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .drop("range")
+    )
+
+
 def drop_rereads_in_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> DataFrame:
     """Records of one micro-batch that no earlier micro-batch delivered, each once.
 
-    Offsets of a partition arrive in increasing order, so a record at or below the highest
-    offset already delivered for its partition is a re-read copy. Those offsets are carried
-    between micro-batches in the ``offsets`` table, one row per topic partition; copies inside
-    the batch are dropped by key.
+    The ranges of offsets delivered so far are carried between micro-batches in the ``offsets``
+    table; copies inside the batch are dropped by key.
     """
-    unique = drop_rereads(batch)
+    fresh = drop_rereads(batch)
+    ranges = _joined_ranges(
+        fresh.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last"))
+    )
     carried = store.latest_before("offsets", batch_id)
-    fresh = unique
-    highest = unique.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
     if carried is not None:
-        # One row per topic partition: its size is fixed by the topics' partition counts.
-        fresh = (
-            unique.join(F.broadcast(carried), ["topic", "partition"], "left")
-            .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
-            .drop("last_offset")
-        )
-        highest = carried.unionByName(highest).groupBy("topic", "partition").agg(
-            F.max("last_offset").alias("last_offset")
+        inside = F.expr(
+            "r.topic = s.topic and r.partition = s.partition and r.offset between s.first and s.last"
         )
-    store.write(highest, "offsets", batch_id)
+        fresh = fresh.alias("r").join(carried.alias("s"), inside, "left_anti")
+        ranges = _joined_ranges(carried.unionByName(ranges))
+    store.write(ranges, "offsets", batch_id)
     return fresh
 
 
@@ -90,14 +99,14 @@ def parsed_records(records: DataFrame) -> DataFrame:
     ``outcome``: ``ok`` for values that parse, ``quarantine`` for null or unparsable ones.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    id_col, ts, temperature, reason = parsed_fields(text)
-    ok = F.col("value").isNotNull() & reason.isNull()
-    return records.select(
+    parsed = with_parse(records.select("partition", "offset", "timestamp", "value", text.alias("__line")), "__line")
+    ok = F.col("value").isNotNull() & F.col("reason").isNull()
+    return parsed.select(
         "partition",
         "offset",
-        F.when(ok, id_col).alias("id"),
-        F.when(ok, ts).alias("ts"),
-        F.when(ok, temperature).alias("temperature"),
+        "id",
+        "ts",
+        "temperature",
         F.col("timestamp").alias("broker_time"),
         "value",
         F.when(ok, F.lit("ok")).otherwise(F.lit("quarantine")).alias("outcome"),

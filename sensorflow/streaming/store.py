@@ -8,8 +8,6 @@ stay exactly-once across restarts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,13 +28,11 @@ class BatchStore:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def batch_ids(self, name: str) -> list[int]:
-        """Batch ids whose table ``name`` was completely written, in ascending order."""
-        try:
-            return self._listed_with_hadoop(name)
-        except Exception:
-            return self._listed_locally(name)
+        """Batch ids whose table ``name`` was completely written, in ascending order.
 
-    def _listed_with_hadoop(self, name: str) -> list[int]:
+        An error of the file system fails the batch: taken for an empty folder, it would make the
+        job forget its state and start over.
+        """
         jvm = self.spark.sparkContext._jvm
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -50,18 +46,6 @@ class BatchStore:
                     ids.append(int(entry.split("=", 1)[1]))
         return sorted(ids)
 
-    def _listed_locally(self, name: str) -> list[int]:
-        root = self.root[len("file:"):] if self.root.startswith("file:") else self.root
-        folder = os.path.join(root, name)
-        if not os.path.isdir(folder):
-            return []
-        return sorted(
-            int(entry.split("=", 1)[1])
-            for entry in os.listdir(folder)
-            if entry.startswith("batch_id=")
-            and os.path.exists(os.path.join(folder, entry, "_SUCCESS"))
-        )
-
     def latest_before(self, name: str, batch_id: int) -> DataFrame | None:
         """The table ``name`` as the latest batch before ``batch_id`` left it, if any."""
         earlier = [b for b in self.batch_ids(name) if b < batch_id]
@@ -69,6 +53,11 @@ class BatchStore:
             return None
         return self.spark.read.parquet(self.path(name, earlier[-1]))
 
+    def latest(self, name: str) -> DataFrame | None:
+        """The table ``name`` as the last batch left it, if any."""
+        ids = self.batch_ids(name)
+        return self.spark.read.parquet(self.path(name, ids[-1])) if ids else None
+
     def read_all(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 

@@ -14,8 +14,9 @@ on batch boundaries. Every table a batch writes goes to ``<name>/batch_id=<id>``
 what a failed attempt of the same batch wrote, and a batch reads only state written by earlier
 batches. With the stream's own checkpoint this makes restarts exactly-once.
 
-When the available input is processed, windows and sessions that are still open can be closed
-by passing :func:`close_open` as ``finish``, as the end of a bounded input closes everything.
+A window or session is written to ``emitted`` once, when it can no longer change. Those still
+open when the available input is processed stay in the ``open`` table, where a resumed job goes on
+with them; :func:`emitted_and_open` reads both.
 """
 
 from __future__ import annotations
@@ -35,12 +36,10 @@ Handler = Callable[[DataFrame, int, BatchStore], None]
 
 def run_batches(
     stream: DataFrame, work_dir: str, handler: Handler,
-    finish: Callable[[BatchStore, int], None] | None = None,
     processing_time: str | None = None,
 ) -> BatchStore:
     """Run ``handler(batch, batch_id, store)`` on every micro-batch until the available input is
-    processed, then ``finish(store, next_batch_id)``. With ``processing_time`` the stream keeps
-    running on that trigger and ``finish`` is not called."""
+    processed. With ``processing_time`` the stream keeps running on that trigger."""
     spark = stream.sparkSession
     store = BatchStore(spark, f"{work_dir}/tables")
 
@@ -52,9 +51,6 @@ def run_batches(
             batch.unpersist()
 
     store.query = for_each_batch(stream, f"{work_dir}/_checkpoint", each, processing_time)
-    if finish and not processing_time:
-        done = store.batch_ids("watermark")
-        finish(store, (done[-1] + 1) if done else 0)
     return store
 
 
@@ -177,12 +173,16 @@ def final_sums(store: BatchStore, key: str = "id") -> DataFrame:
 
 def closing_windows_handler(
     event: Callable[[], Column], size: int, delay: int, key: str = "id", order: str = "seq",
+    discard_late: bool = True,
 ) -> Handler:
     """Count rows per key and tumbling window of ``size`` (in the units of ``event``).
 
     A row is discarded when the watermark (largest earlier event minus ``delay``) is at or past
     its window's end. A window is emitted once, in the batch after which the watermark has
     passed its end; windows still open stay in the ``open`` table.
+
+    Without ``discard_late``, as suits processing time, no row is discarded. If the clock steps
+    back over the end of an emitted window, its late rows are emitted as a further part.
     """
 
     def handle(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
@@ -193,11 +193,12 @@ def closing_windows_handler(
             windows = seen.withColumn("window_start", start).withColumn(
                 "window_end", start + F.lit(int(size))
             )
-            kept = windows.where(
-                F.col("__seen").isNull()
-                | (F.col("__seen") - F.lit(int(delay)) < F.col("window_end"))
-            )
-            partial = kept.groupBy(key, "window_start", "window_end").agg(
+            if discard_late:
+                windows = windows.where(
+                    F.col("__seen").isNull()
+                    | (F.col("__seen") - F.lit(int(delay)) < F.col("window_end"))
+                )
+            partial = windows.groupBy(key, "window_start", "window_end").agg(
                 F.count(F.lit(1)).alias("__n")
             )
             previous = store.latest_before("open", batch_id)
@@ -226,11 +227,11 @@ def closing_windows_handler(
     return handle
 
 
-def close_open(store: BatchStore, next_batch_id: int) -> None:
-    """Emit everything still open, as the end of a bounded input does."""
-    latest = store.latest_before("open", next_batch_id)
-    if latest is not None:
-        store.write(latest, "emitted", next_batch_id)
+def emitted_and_open(store: BatchStore) -> DataFrame:
+    """What was emitted, and as it stands now what is still open."""
+    emitted = store.read_all("emitted").drop("batch_id")
+    still_open = store.latest("open")
+    return emitted if still_open is None else emitted.unionByName(still_open)
 
 
 # Sessions ------------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from sensorflow.plans import topics as topic_plans
 from sensorflow.sinks.keyed import HashWriter, JdbcUpsert, KeyedLog
 from sensorflow.sources import topics
 from sensorflow.sources.tables import SCHEMAS, read_table
+from sensorflow.streaming.store import BatchStore
 from tests.oracle import assert_same
 from tests.staging import release
 
@@ -87,6 +88,22 @@ def test_rereads_dropped_across_batches(spark, scratch):
     assert bad == [(1, 5), (1, 6)]
 
 
+def test_records_out_of_offset_order_arrive_once(spark, sf001, scratch):
+    records = read_table(spark, sf001, "sensor_messages")
+    watched = os.path.join(scratch, "in")
+    records.repartition(3, "timestamp", "offset").write.parquet(watched)
+    records.limit(500).write.mode("append").parquet(watched)
+    stream = spark.readStream.schema(SCHEMAS["sensor_messages"]).option("maxFilesPerTrigger", 1).parquet(watched)
+    got = topic_plans.topic_values(stream, os.path.join(scratch, "work")).select("partition", "offset")
+    expected = records.select("partition", "offset").distinct()
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_a_failed_state_listing_is_an_error(spark):
+    with pytest.raises(Exception, match="no-such-scheme"):
+        BatchStore(spark, "no-such-scheme://bucket/job").batch_ids("carry")
+
+
 def test_keyed_log_replay_is_idempotent(spark, scratch):
     log = KeyedLog(spark, os.path.join(scratch, "t"), "id", ["temp"], ["seq"])
     batch = spark.createDataFrame([(1, "a", 1.0), (2, "a", 2.0), (3, "b", 5.0)], "seq long, id string, temp double")

@@ -27,17 +27,27 @@ def test_watermark_stream_queries_match_sql(spark, sf001, query, sql, key):
     assert assert_same(query(spark, sf001), sf001, sql, key) > 0
 
 
-def _staged_runs(spark, scratch, sf001, handler, finish=None, files=5):
+def _emitted_rows(store, before):
+    """Rows emitted so far; everything emitted before a resume must still be among them."""
+    if not store.batch_ids("emitted"):
+        return []
+    now = [tuple(r) for r in store.read_all("emitted").collect()]
+    assert before is None or set(before) <= set(now)
+    return now
+
+
+def _staged_runs(spark, scratch, sf001, handler, files=5):
     readings = read_table(spark, sf001, "sensor_readings")
     watched = os.path.join(scratch, "in")
     parts = split_in_order(spark, readings, watched, files, "seq")
     work = os.path.join(scratch, "work")
     half = len(parts) // 2
-    store = None
+    store, emitted = None, []
     for start, chunk in ((0, parts[:half]), (half, parts[half:])):
         release(chunk, watched, start)
         stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(watched)
-        store = wm.run_batches(stream, work, handler, finish=finish)
+        store = wm.run_batches(stream, work, handler)
+        emitted = _emitted_rows(store, emitted)
     return store
 
 
@@ -53,16 +63,15 @@ def test_lateness_job_over_many_batches(spark, sf001, scratch):
 
 
 def test_closing_windows_over_many_batches(spark, sf001, scratch):
-    store = _staged_runs(spark, scratch, sf001, wm.closing_windows_handler(lambda: F.col("ts"), 15, 60),
-                         finish=wm.close_open)
-    got = store.read_all("emitted").select("id", (F.col("window_end") * 1000).alias("window_end_ms"), "n")
+    store = _staged_runs(spark, scratch, sf001, wm.closing_windows_handler(lambda: F.col("ts"), 15, 60))
+    got = wm.emitted_and_open(store).select("id", (F.col("window_end") * 1000).alias("window_end_ms"), "n")
     assert assert_same(got, sf001, ws.TUMBLING_WINDOW_COUNT_STREAM_SQL, ["id", "window_end_ms"]) > 0
 
 
 def test_sessions_over_many_batches(spark, sf001, scratch):
     from sensorflow.operators import sessions
-    store = _staged_runs(spark, scratch, sf001, wm.sessions_handler(10, 3600), finish=wm.close_open)
-    got = sessions.session_frame(store.read_all("emitted"), 10)
+    store = _staged_runs(spark, scratch, sf001, wm.sessions_handler(10, 3600))
+    got = sessions.session_frame(wm.emitted_and_open(store), 10)
     assert assert_same(got, sf001, ws.SESSION_WINDOW_COUNT_STREAM_SQL, ["id", "session_start"]) > 0
 
 
@@ -72,3 +81,15 @@ def test_processing_time_stamped_at_ingest(spark, sf001, scratch):
     total = read_table(spark, sf001, "sensor_readings").count()
     assert got.agg(F.sum("n")).first()[0] == total
     assert got.where("window_end <= window_start").count() == 0
+
+
+def test_no_reading_is_lost_when_the_clock_steps_back(spark, scratch):
+    # Made-up readings; the third arrives 20 seconds before the second.
+    rows = [(i, "a", f"2026-03-02 10:00:{s:02d}") for i, s in enumerate((1, 31, 11, 32))]
+    table = spark.createDataFrame(rows, "seq long, id string, at string").selectExpr(
+        "seq", "id", "0L as ts", "0.0D as temperature", "timestamp(at) as arrival_time")
+    parts = split_in_order(spark, table, os.path.join(scratch, "in"), 4, "seq")
+    release(parts, os.path.join(scratch, "in"))
+    stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch, "in"))
+    got = ws.processing_time_window_counts(stream, os.path.join(scratch, "work")).collect()
+    assert sorted((r.window_start.second, r.n) for r in got) == [(0, 2), (30, 2)]

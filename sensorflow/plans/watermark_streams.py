@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import sessions
 from sensorflow.plans.lateness import DELAY_MS, LATENESS_MS, WINDOW_MS
 from sensorflow.session import fresh_dir, prepare
-from sensorflow.sources.tables import read_table_stream
+from sensorflow.sources.tables import SENSOR_READINGS, read_table_stream
 from sensorflow.streaming import watermarked as wm
 
 _SEEN = """
@@ -68,11 +68,38 @@ def late_window_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
     return wm.final_sums(store).select("id", "window_end_ms", "n", "temperature")
 
 
+def time_window_outputs(readings: DataFrame, output: str) -> str:
+    """Run the windowed job over a stream and write each of its outputs as a plain table.
+
+    One pass over the stream feeds the counts per window, by start and end and by end alone, the
+    sums that late rows still change, and the rows too late for their window. State and
+    checkpoints are kept under ``output``, so a later call with the same folder goes on where
+    this one stopped. Returns the folder with the tables as they stand after the last batch.
+    """
+    store = run_lateness_job(readings, f"{output}/job", counts=True)
+    last = store.batch_ids("watermark")[-1]
+    tables = {
+        "window_counts": window_counts(store),
+        "window_end_counts": window_end_counts(store),
+        "window_sums": wm.final_sums(store).select("id", "window_end_ms", "n", "temperature"),
+        "late_readings": late_rows(store),
+    }
+    folder = f"{output}/tables/after-batch-{last}"
+    for name, table in tables.items():
+        table.write.mode("ignore").parquet(f"{folder}/{name}")
+    return folder
+
+
+def run_time_window_job(spark: SparkSession, input_path: str, output: str) -> str:
+    """The windowed job from a folder of Parquet readings to a folder of output tables."""
+    prepare(spark)
+    return time_window_outputs(spark.readStream.schema(SENSOR_READINGS).parquet(input_path), output)
+
+
 def time_window_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The windowed job: one pass over the stream feeds window counts, lateness-aware sums and
-    the late side output; returns per-window counts keyed by window end."""
-    store = run_lateness_job(_stream(spark, folder), fresh_dir(spark, "time_window_job"), counts=True)
-    return window_end_counts(store)
+    """The windowed job with all its outputs; returns the counts per sensor and window end."""
+    written = time_window_outputs(_stream(spark, folder), fresh_dir(spark, "time_window_job"))
+    return spark.read.parquet(f"{written}/window_end_counts")
 
 
 def window_end_counts(store: wm.BatchStore) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each micro-batch runs the skew-safe prefix scan of :mod:`sensorflow.operators.prefix` on its
 own rows, JVM-side, so a key with a large share of a batch is still spread over many tasks.
-The totals of every key seen before the batch live in a ``carry`` table (one row per key);
-they are joined to the batch's rows and combined with the in-batch running values, and the
-batch's own totals are merged into the next ``carry`` table. Outputs and carry tables are
+The totals of every key seen before the batch live in ``carry`` tables (one row per key and batch that changed it);
+they are joined to the batch's rows and combined with the in-batch running values. A batch writes
+the new totals of its own keys only; every few batches all totals are written together, so later
+batches read few tables. Outputs and carry tables are
 written per batch id (see :mod:`sensorflow.streaming.store`), so restarts are exactly-once.
 
 This suits keys with many distinct values, such as words or sensors, where a Python function
@@ -14,6 +15,8 @@ addition, the last rows of every key as context for the next batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +40,33 @@ def _total(kind: str, expr: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](expr)
 
 
+#: Batches after which the totals of all keys are written together.
+SNAPSHOT_BATCHES = 10
+
+
+def _carried_totals(store: BatchStore, batch_id: int, keys: list[str]) -> DataFrame | None:
+    """The latest totals of every key before ``batch_id``: the last snapshot and later changes."""
+    snapshots = [b for b in store.batch_ids("carry_all") if b < batch_id]
+    since = snapshots[-1] if snapshots else -1
+    changes = [b for b in store.batch_ids("carry") if since < b < batch_id]
+    tables = [(since, "carry_all")] * bool(snapshots) + [(b, "carry") for b in changes]
+    if not tables:
+        return None
+    parts = [store.spark.read.parquet(store.path(name, b)).withColumn("__at", F.lit(b)) for b, name in tables]
+    if len(parts) == 1:
+        return parts[0].drop("__at")
+    values = [c for c in parts[0].columns if c not in (*keys, "__at")]
+    latest = F.max_by(F.struct(*values), "__at").alias("__latest")
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(latest).select(*keys, "__latest.*")
+
+
 def running_with_carry(
     batch: DataFrame, batch_id: int, store: BatchStore, keys: list[str], order: list[str],
     specs: list[Running], bucket_order: str | None = None, bucket_width: int | None = None,
 ) -> DataFrame:
     """The batch's rows with each spec's running value per key over the whole stream so far.
 
-    Writes the next ``carry`` table for ``batch_id``; specs must be inclusive.
+    Writes the new totals of the batch's keys; specs must be inclusive.
     """
     first = bucket_order or order[0]
     width = bucket_width or bucket_width_for(batch, first)
@@ -51,9 +74,9 @@ def running_with_carry(
     totals = batch.groupBy(*keys).agg(
         *[_total(s.kind, s.expr).alias(f"__t_{s.name}") for s in specs]
     )
-    previous = store.latest_before("carry", batch_id)
+    previous = _carried_totals(store, batch_id, keys)
     if previous is None:
-        carry_next = totals.select(*keys, *[F.col(f"__t_{s.name}").alias(s.name) for s in specs])
+        changed = totals.select(*keys, *[F.col(f"__t_{s.name}").alias(s.name) for s in specs])
         result = local
     else:
         carried = previous.select(*keys, *[F.col(s.name).alias(f"__c_{s.name}") for s in specs])
@@ -61,12 +84,14 @@ def running_with_carry(
             *[c for c in local.columns if c not in {s.name for s in specs}],
             *[_merge(s.kind, F.col(f"__c_{s.name}"), F.col(s.name)).alias(s.name) for s in specs],
         )
-        carry_next = carried.join(totals, keys, "full").select(
+        changed = totals.join(carried, keys, "left").select(
             *keys,
             *[_merge(s.kind, F.col(f"__c_{s.name}"), F.col(f"__t_{s.name}")).alias(s.name)
               for s in specs],
         )
-    store.write(carry_next, "carry", batch_id)
+    store.write(changed, "carry", batch_id)
+    if batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
+        store.write(_carried_totals(store, batch_id + 1, keys), "carry_all", batch_id)
     return result
 
 

@@ -8,6 +8,7 @@ from sensorflow.plans import streams, windowing
 from sensorflow.plans import words as word_plans
 from sensorflow.session import use_rocksdb_state
 from sensorflow.sources.tables import SCHEMAS, read_table
+from sensorflow.streaming.store import BatchStore
 from tests.oracle import assert_same
 from tests.staging import release, split_in_order
 
@@ -102,3 +103,23 @@ def test_carried_stream_runs_continuously_until_stopped(spark, sf001, scratch):
         store.query.stop()
     got = store.read_all("output").drop("batch_id")
     assert assert_same(got, sf001, rolling_plans.ROLLING_TEMPERATURE_SUM_SQL, ["seq"]) > 0
+
+
+def test_state_written_per_batch_follows_its_keys(spark, scratch):
+    # Made-up readings: one sensor reports in every batch, each other one in a single batch.
+    rows = [(2 * b + i, k, 0, float(b)) for b in range(12) for i, k in enumerate(("all", f"only-{b}"))]
+    table = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
+    table = table.withColumn("arrival_time", F.lit(None).cast("timestamp")).select(SCHEMAS["sensor_readings"].names)
+    watched, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    for b in range(12):
+        table.where(F.col("seq").between(2 * b, 2 * b + 1)).coalesce(1).write.parquet(f"{watched}-{b}")
+    parts = [os.path.join(f"{watched}-{b}", f) for b in range(12) for f in os.listdir(f"{watched}-{b}") if f.endswith(".parquet")]
+    for start, chunk in ((0, parts[:11]), (11, parts[11:])):
+        release(chunk, watched, start)
+        stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(watched)
+        got = streams.rolling_sums(stream, work)
+    store = BatchStore(spark, f"{work}/tables")
+    assert [spark.read.parquet(store.path("carry", b)).count() for b in store.batch_ids("carry")] == [2] * 12
+    assert store.batch_ids("carry_all") == [9]
+    last = got.where("id = 'all'").orderBy(F.desc("seq")).first()
+    assert last[got.columns[-1]] == sum(range(12))

@@ -93,3 +93,18 @@ def test_no_reading_is_lost_when_the_clock_steps_back(spark, scratch):
     stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch, "in"))
     got = ws.processing_time_window_counts(stream, os.path.join(scratch, "work")).collect()
     assert sorted((r.window_start.second, r.n) for r in got) == [(0, 2), (30, 2)]
+
+
+def test_window_job_writes_each_output_and_resumes(spark, sf001, scratch):
+    watched, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    parts = split_in_order(spark, read_table(spark, sf001, "sensor_readings"), watched, 2, "seq")
+    for i, part in enumerate(parts):
+        release([part], watched, i)
+        written = ws.run_time_window_job(spark, watched, out)
+    for name, sql, key in (
+        ("window_counts", windowing.TUMBLING_WINDOW_COUNT_SQL, ["id", "window_start"]),
+        ("window_end_counts", windowing.TUMBLING_WINDOW_END_COUNT_SQL, ["id", "window_end_ms"]),
+        ("window_sums", late_plans.LATE_WINDOW_SUMS_SQL, ["id", "window_end_ms"]),
+        ("late_readings", late_plans.LATE_SIDE_OUTPUT_SQL, ["seq"]),
+    ):
+        assert assert_same(spark.read.parquet(f"{written}/{name}"), sf001, sql, key) > 0, name

@@ -35,6 +35,23 @@ DROPPED_READINGS_PER_HOUR_SQL = LATE_SIDE_OUTPUT_SQL.replace(
     "FROM tags WHERE status = 'dropped' GROUP BY 1, 2",
 )
 
+TOPIC_OFFSET_AUDIT_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS copies,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM sensor_messages GROUP BY topic, "partition"
+"""
+
+SENSOR_TEMP_AUDIT_SQL = """
+WITH latest AS (
+  SELECT id, arg_max(temperature, seq) AS latest
+  FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY id)
+SELECT coalesce(s.id, l.id) AS id, s.temp AS stored, l.latest,
+       CASE WHEN s.id IS NULL THEN 'missing' WHEN l.id IS NULL THEN 'no_readings'
+            WHEN s.temp = l.latest THEN 'equal' ELSE 'differs' END AS status
+FROM sensor_temp s FULL JOIN latest l ON s.id = l.id
+"""
+
 
 def sensor_silences(spark: SparkSession, folder: str, seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Periods longer than ``seconds`` in which a sensor sent no reading, by event time.
@@ -74,3 +91,35 @@ def dropped_readings_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.groupBy("id", F.timestamp_seconds(hour).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("dropped")
     )
+
+
+def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, how many records were read, read again, or never arrived.
+
+    Offsets are counted one by one first, so a busy partition is spread over all tasks.
+    """
+    prepare(spark)
+    offsets = read_table(spark, folder, "sensor_messages").groupBy("topic", "partition", "offset").count()
+    return (
+        offsets.groupBy("topic", "partition")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count("*").alias("records"),
+            (F.sum("count") - F.count("*")).alias("copies"),
+        )
+        .withColumn("missing", F.expr("last_offset - first_offset + 1 - records"))
+    )
+
+
+def sensor_temp_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored temperature of each sensor beside its latest reading, to find outdated rows."""
+    prepare(spark)
+    readings = read_table(spark, folder, "sensor_readings").where("temperature is not null")
+    latest = readings.groupBy("id").agg(F.max_by("temperature", "seq").alias("latest"))
+    stored = read_table(spark, folder, "sensor_temp").select("id", F.col("temp").alias("stored"), F.lit(True).alias("kept"))
+    status = F.expr(
+        "case when kept is null then 'missing' when latest is null then 'no_readings'"
+        " when stored = latest then 'equal' else 'differs' end"
+    )
+    return stored.join(latest, "id", "full").select("id", "stored", "latest", status.alias("status"))

@@ -175,3 +175,16 @@ def route_streams_job(spark: SparkSession, folder: str) -> DataFrame:
     stream = read_table_stream(spark, folder, "sensor_readings")
     run_routing(stream, f"{out}/outputs", checkpoint=f"{out}/_checkpoint")
     return route_output(spark, out, "warning")
+
+
+ROUTING_QUARANTINE_SQL = """
+SELECT seq, id, ts, arrival_time, 'null_temperature' AS reason
+FROM sensor_readings WHERE temperature IS NULL
+"""
+
+
+def routing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings without a temperature, which the routing job can give no route."""
+    return _readings(spark, folder).where("temperature is null").select(
+        "seq", "id", "ts", "arrival_time", F.lit("null_temperature").alias("reason")
+    )

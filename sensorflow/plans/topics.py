@@ -119,6 +119,11 @@ def topic_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return topic_readings(ingest_topic(_records(spark, folder), fresh_dir(spark, "topic_readings_ingest")))
 
 
+def topic_quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records that the ingest sets aside, with their value as received."""
+    return topic_quarantine(ingest_topic(_records(spark, folder), fresh_dir(spark, "topic_quarantine")))
+
+
 def upsert_topic_latest(records: DataFrame, table: KeyedLog, work_dir: str) -> BatchStore:
     """Stream records, keep each sensor's latest parsed temperature in ``table``.
 

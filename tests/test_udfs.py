@@ -6,14 +6,14 @@ from sensorflow.operators import rolling, windows
 from sensorflow.sources.collections import readings_from_list, values_from_list
 
 # Literal readings and numbers as a job would list them inline; made up for the test.
-READINGS = [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 37.5),
-            ("sensor_7", 1547718202, 5.8), ("sensor_10", 1547718205, 50.9)]
+READINGS = [("sensor_3", 1772442000, 31.5), ("sensor_20", 1772442004, 12.0),
+            ("sensor_3", 1772442009, 44.1), ("sensor_415", 1772442015, -2.7)]
 
 
 def test_collections_keep_list_order(spark):
     got = readings_from_list(spark, READINGS).orderBy("seq").collect()
-    assert [(r.seq, r.id, r.temperature) for r in got][0] == (0, "sensor_1", 35.8)
-    assert [r.value for r in values_from_list(spark, [1, 2, 5, 45, 89, 185]).orderBy("seq").collect()] == [1, 2, 5, 45, 89, 185]
+    assert [(r.seq, r.id, r.temperature) for r in got][0] == (0, "sensor_3", 31.5)
+    assert [r.value for r in values_from_list(spark, [9, 4, 4, -1]).orderBy("seq").collect()] == [9, 4, 4, -1]
 
 
 def test_scalar_and_predicate_match_builtins(spark):

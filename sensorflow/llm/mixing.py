@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.llm.sharding import with_row_numbers
 from sensorflow.llm.stored import stored
 
 #: Ranks have ``_LEVELS * _BITS`` bits; each level divides a bucket into ``2 ** _BITS``.
@@ -91,7 +92,7 @@ def _ranked(docs: DataFrame, id_cols: Sequence[str], text_col: str, source_col:
         F.shiftrightunsigned(content, 64 - _LEVELS * _BITS + _POSITION_BITS), _POSITION_BITS
     ).bitwiseOR(F.shiftrightunsigned(position, 64 - _POSITION_BITS))
     return (
-        docs.withColumn("__position", F.monotonically_increasing_id())
+        with_row_numbers(docs, "__position")
         .withColumn("__source", F.col(source_col))
         .withColumn("__rank", rank)
         .drop("__position")
@@ -129,7 +130,7 @@ def mix(
 
     Returns the rows of ``docs`` with ``size`` (words), ``source_size``, ``target`` (words wanted
     of the source) and ``copies``. Only small tables are joined with them. ``docs`` must be read
-    from files, whose rows keep their positions when they are read again.
+    from Parquet files, which number their rows alike whenever they are read.
 
     A target above its source's size takes every document once or more and repeats a part of
     them. Null is a source of its own. Null texts and texts without words have size 0 and weigh

@@ -66,15 +66,15 @@ def with_row_numbers(docs: DataFrame, name: str = "row_number") -> DataFrame:
     moves: only one row count per file is summed up. That table is written, so that Spark knows
     its size and sends it to every executor if it is small. ``docs`` must come straight from a scan.
     """
-    file, position = "__file", "__position"
+    file, position, before = "__row_file", "__row_in_file", "__rows_before"
     placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(position))
     earlier = Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
     files = (
         placed.groupBy(file)
         .agg(F.count("*").alias("rows"))
-        .select(file, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+        .select(file, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(before))
     )
-    return placed.join(stored(files, "file-rows"), file).withColumn(name, F.col("before") + F.col(position)).drop(file, position, "before")
+    return placed.join(stored(files, "file-rows"), file).withColumn(name, F.col(before) + F.col(position)).drop(file, position, before)
 
 
 def shard(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:

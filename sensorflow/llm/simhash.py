@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sensorflow.llm.components import components
+from sensorflow.llm.sharding import with_row_numbers
 from sensorflow.llm.stored import stored
 
 SHINGLE_WORDS = 3
@@ -204,12 +205,13 @@ def one_of_each_group(
 ) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group its first row stays.
 
-    ``docs`` must be read from files, whose rows keep their positions when they are read again.
-    Groups are formed over row positions, so repeated and null document ids do no harm. Only
-    the positions of the rows to drop are joined with the texts.
+    ``docs`` must be read from Parquet files. Groups are formed over row numbers, so repeated and
+    null document ids do no harm. The numbers depend on the files alone and stay the same if
+    executors come or go between the two reads. Only the numbers of the rows to drop are joined
+    with the texts.
     """
     position = "__position"
-    placed = docs.withColumn(position, F.monotonically_increasing_id())
+    placed = with_row_numbers(docs, position)
     groups = near_duplicates(placed, position, text_col, shingle_words, max_bits)
     extra = stored(groups.where(F.col(position) != F.col("component_id")).select(position), "copies")
     return placed.join(extra, position, "left_anti").drop(position)

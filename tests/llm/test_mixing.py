@@ -41,8 +41,10 @@ def test_mix_meets_its_targets(spark, scratch):
     assert mixing.mix(docs.limit(0), (5, 2, 1), 1.5, 2).count() == 0
 
 
-def test_larger_budgets_take_supersets(spark):
+def test_larger_budgets_take_supersets(spark, scratch):
     docs = spark.range(500).selectExpr("id as doc_id", "repeat('w ', int(id % 9)) as text", "'s' as source")
+    docs.write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
     small, large = ({r.doc_id for r in mixing.mix(docs, (1,), share, 1).where("copies > 0").collect()} for share in (0.3, 0.5))
     assert small < large
 
@@ -54,3 +56,15 @@ def test_documents_repeat_as_planned(spark, scratch):
     mixed = mixing.mixed_documents(docs, (5, 1), 1.5, 2)
     assert mixed.columns == docs.columns
     assert abs(mixed.count() - 450) <= 2
+
+
+def test_equal_rows_keep_their_share_however_the_table_is_divided(spark, scratch):
+    docs = spark.range(4000).selectExpr("1 as doc_id", "'w w w' as text", "'s' as source")
+    docs.repartition(3).write.parquet(f"{scratch}/docs")
+    mixed = mixing.mix(spark.read.parquet(f"{scratch}/docs"), (1,), 0.5, 1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # other tasks than while planning
+        assert abs(mixed.where("copies > 0").count() - 2000) <= 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

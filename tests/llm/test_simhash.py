@@ -75,6 +75,18 @@ def test_one_of_each_group_stays(spark, scratch):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
 
 
+def test_dropped_rows_do_not_depend_on_tasks(spark, scratch):
+    rows = [(i, f"text{i // 2} has{i // 2} its{i // 2} own{i // 2} words{i // 2}") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(f"{scratch}/docs")
+    kept = simhash.one_of_each_group(spark.read.parquet(f"{scratch}/docs"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # other tasks than while grouping
+        assert sorted(r.doc_id // 2 for r in kept.collect()) == list(range(200))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(1, i) for i in range(2, 50)] + [(60, None), (70, 70)]

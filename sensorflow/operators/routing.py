@@ -33,6 +33,16 @@ def with_routes(
     return readings.where(t.isNotNull()).withColumn("routes", F.array(label))
 
 
+def label_rows(rows: DataFrame, selector: Column) -> DataFrame:
+    """Each row once per label that ``selector`` gives it, with that ``label``.
+
+    ``selector`` is an ``array<string>`` expression; null labels and repeated ones are ignored,
+    and a row without labels is left out.
+    """
+    labels = F.array_distinct(F.array_compact(selector))
+    return rows.select("*", F.explode(labels).alias("label"))
+
+
 def select_routes(routed: DataFrame, wanted: list[str] | tuple[str, ...] = (HIGH,)) -> DataFrame:
     """Rows whose routes share at least one label with ``wanted``."""
     return routed.where(F.arrays_overlap("routes", F.array(*[F.lit(w) for w in wanted])))

@@ -7,7 +7,7 @@ returns and Unicode forms are kept as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import split_dropping_trailing
@@ -78,3 +78,27 @@ def frequent_words(
     return items.where(
         F.col(count_col) >= F.col("__total") * F.lit(share - margin)
     ).select(F.col(item_col).alias("word"), F.col(count_col).cast("bigint").alias("est_n"))
+
+
+def file_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` words per file that are frequent in it and rare in the other files.
+
+    ``(file_name, rank, word, n, files, score)``: a word's count in the file times the logarithm
+    of all files over those holding the word. Words of every file score 0 and are left out; equal
+    scores go by word.
+    """
+    all_files = lines.select("file_name").distinct().count()
+    counts = tokens(lines, "file_name").where("word <> ''").groupBy("file_name", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("n") * F.log(F.lit(all_files) / F.col("files")), 6)
+    best_first = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return (
+        counts.join(holding.where(F.col("files") < all_files), "word")
+        .withColumn("score", score)
+        .where("score > 0")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= top)
+        .select("file_name", "rank", "word", "n", "files", "score")
+    )

@@ -6,7 +6,7 @@ outputs take an output location and write all of them from one pass over the inp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import reading_text
@@ -51,6 +51,14 @@ UNION ALL
 SELECT seq, id, ts, temperature, 'all' AS label FROM sensor_readings WHERE temperature IS NOT NULL
 """
 
+CUSTOM_ROUTE_OUTPUTS_SQL = f"""
+SELECT {_ROUTE} AS label, seq, id, ts, temperature
+FROM sensor_readings WHERE temperature IS NOT NULL
+UNION ALL
+SELECT 'delayed' AS label, seq, id, ts, temperature FROM sensor_readings
+WHERE temperature IS NOT NULL AND epoch_us(arrival_time) > (ts + 60) * 1000000
+"""
+
 REJECT_NULL_READINGS_SQL = """
 SELECT seq, id, ts, temperature, arrival_time FROM sensor_readings
 WHERE ts IS NOT NULL AND temperature IS NOT NULL
@@ -158,6 +166,29 @@ def routing_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     run_routing(stream, f"{output_path}/outputs", checkpoint=f"{output_path}/_checkpoint")
 
 
+def run_custom_routing(readings: DataFrame, selector: Column, output_path: str) -> None:
+    """Write each reading with a temperature to ``output_path/label=<label>`` for all its labels.
+
+    ``selector`` is the caller's rule, an ``array<string>`` expression over the readings' columns.
+    """
+    labelled = routing.label_rows(readings.where("temperature is not null"), selector)
+    write_parquet(labelled, output_path, partition_by=["label"])
+
+
+def high_low_delayed(delay_seconds: int = 60) -> Column:
+    """Labels ``high`` or ``low``, and ``delayed`` for arrivals long after the event time."""
+    route = F.when(routing.is_high(F.col("temperature")), routing.HIGH).otherwise(routing.LOW)
+    arrived = F.unix_micros("arrival_time") / 1_000_000
+    return F.array(route, F.when(arrived - delay_seconds > F.col("ts"), "delayed"))
+
+
+def custom_route_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the readings table by temperature and delay; return all outputs with their label."""
+    out = fresh_dir(spark, "custom_route_outputs")
+    run_custom_routing(_readings(spark, folder), high_low_delayed(), out)
+    return spark.read.parquet(out).select("label", "seq", "id", "ts", "temperature")
+
+
 def route_output(spark: SparkSession, output_path: str, name: str) -> DataFrame:
     """One output of the routing job, with the columns that output carries."""
     rows = spark.read.parquet(f"{output_path}/outputs").where(F.col("output") == name)

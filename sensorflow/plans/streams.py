@@ -13,12 +13,25 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import words
 from sensorflow.operators.prefix import Running
+from sensorflow.operators.routing import NORMAL, WARNING, is_high
 from sensorflow.session import fresh_dir, prepare, use_rocksdb_state
 from sensorflow.sinks.files import for_each_batch, run_query, write_parquet
 from sensorflow.sources.ordered import read_ordered_stream
 from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, read_table_stream, table_path
 from sensorflow.sources.text import number_lines, watch_text_files
 from sensorflow.streaming import carried
+from sensorflow.streaming.store import BatchStore
+
+# NaN is recognised by its text, since DuckDB folds isnan() to false from Parquet statistics.
+TEMPERATURE_ALERTS_SQL = """
+WITH r AS (
+  SELECT seq, id, ts, temperature,
+         CASE WHEN CAST(temperature AS VARCHAR) <> 'nan' AND temperature > 30
+              THEN 'high temp warning' ELSE 'normal' END AS status
+  FROM sensor_readings WHERE temperature IS NOT NULL),
+p AS (SELECT *, lag(status, 1, 'normal') OVER (PARTITION BY id ORDER BY seq) AS before FROM r)
+SELECT seq, id, ts, temperature, status FROM p WHERE status <> before
+"""
 
 INCREMENTS_SOURCE_STREAM_SQL = "SELECT seq, id, ts_ms, delta FROM sensor_increments"
 
@@ -77,6 +90,27 @@ def rolling_hottest(readings: DataFrame, work_dir: str) -> DataFrame:
     )
 
 
+def temperature_alerts(
+    readings: DataFrame, work_dir: str, processing_time: str | None = None
+) -> BatchStore:
+    """Stream readings; one row whenever a sensor becomes too hot or is normal again.
+
+    Alerts go to the ``output`` table of ``work_dir``. With ``processing_time`` the job keeps
+    running on that trigger until its ``query`` is stopped; started again on the same folder, it
+    goes on after the last reading. Readings without a temperature change nothing.
+    """
+    high = is_high(F.col("temperature"))
+    status = F.when(high, F.lit(WARNING)).otherwise(F.lit(NORMAL))
+    before = Running("before", "max", F.struct("seq", "status"), inclusive=False)
+    changed = F.col("status") != F.coalesce(F.col("before.status"), F.lit(NORMAL))
+    return carried.run_running_stream(
+        readings.where("temperature is not null").withColumn("status", status),
+        work_dir, ["id"], ["seq"], [before],
+        lambda rows: rows.where(changed).select("seq", "id", "ts", "temperature", "status"),
+        processing_time=processing_time,
+    )
+
+
 def stream_levels(increments: DataFrame, baselines: DataFrame, work_dir: str) -> DataFrame:
     """Stream increments; per increment, its sensor's base plus all non-null deltas so far."""
     return _carried(
@@ -109,6 +143,12 @@ def rolling_hottest_reading_stream(spark: SparkSession, folder: str) -> DataFram
     return rolling_hottest(_readings_stream(spark, folder), fresh_dir(spark, "rolling_hottest_reading_stream"))
 
 
+def temperature_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch the readings table for sensors that become too hot or normal again."""
+    store = temperature_alerts(_readings_stream(spark, folder), fresh_dir(spark, "temperature_alerts_job"))
+    return store.read_all("output").drop("batch_id")
+
+
 def count_window_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding count-window means (size 10, slide 2) per sensor."""
     return count_window_means(_readings_stream(spark, folder), fresh_dir(spark, "count_window_mean_stream"))

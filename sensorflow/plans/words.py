@@ -32,6 +32,19 @@ SELECT line_id, pos, word,
 FROM tokens
 """
 
+FILE_KEYWORDS_SQL = _TOKENS + """,
+counts AS (
+  SELECT file_name, word, count(*) AS n FROM tokens JOIN word_lines USING (line_id)
+  WHERE word <> '' GROUP BY file_name, word),
+scored AS (
+  SELECT *, round(n * ln((SELECT count(DISTINCT file_name) FROM word_lines) / files), 6) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM counts)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank
+  FROM scored WHERE score > 0)
+SELECT file_name, rank, word, n, files, score FROM ranked WHERE rank <= 10
+"""
+
 
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
@@ -78,3 +91,9 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that make up at least 1% of all tokens, with approximate counts."""
     return words.frequent_words(_tokens(spark, folder), share=0.01)
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best characterise each text file."""
+    prepare(spark)
+    return words.file_keywords(read_table(spark, folder, "word_lines"))

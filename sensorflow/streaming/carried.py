@@ -66,7 +66,7 @@ def running_with_carry(
 ) -> DataFrame:
     """The batch's rows with each spec's running value per key over the whole stream so far.
 
-    Writes the new totals of the batch's keys; specs must be inclusive.
+    Writes the new totals of the batch's keys.
     """
     first = bucket_order or order[0]
     width = bucket_width or bucket_width_for(batch, first)

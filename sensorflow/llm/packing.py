@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 #: Documents whose pieces one task packs together.
 GROUP_DOCUMENTS = 16_384
 #: Words whose ids a Python worker remembers before it starts over; about 200 bytes each.
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 100_000
 #: Token ids that leave a task in one batch, in bytes.
 _BATCH_BYTES = 4 << 20
 

@@ -9,7 +9,7 @@ row at a time:
 * :func:`fold_per_key`: an ordered fold per key that emits every step. A key's rows meet in
   one call, so a key holding a large share of the rows loads one task; associative folds
   (sums, maxima, counts) should use :mod:`sensorflow.operators.prefix` instead.
-* :func:`mergeable_aggregate`: a user aggregate with partial results per task, merged per key,
+* :func:`mergeable_aggregate`: a user aggregate with partial results per batch, merged per key,
   so only the partials are shuffled.
 * :func:`window_apply`: a function of a key, a window and all the window's rows.
 """
@@ -62,17 +62,17 @@ def mergeable_aggregate(
 ) -> DataFrame:
     """A user aggregate in two phases.
 
-    ``partial(rows)`` turns one task's rows into accumulator rows, at most one per key (it must
-    return ``keys`` columns). ``final(accumulators)`` receives every accumulator row of one key
+    ``partial(rows)`` turns one Arrow batch into accumulator rows, at most one per key (it must
+    return ``keys`` columns), so a task holds one batch at a time. ``final(accumulators)`` receives every accumulator row of one key
     and returns its result rows. Only accumulators cross the shuffle.
     """
 
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [b for b in batches if len(b)]
-        if rows:
-            yield partial(pd.concat(rows, ignore_index=True))
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield partial(rows)
 
-    partials = df.mapInPandas(per_task, partial_schema)
+    partials = df.mapInPandas(per_batch, partial_schema)
     return partials.groupBy(*keys).applyInPandas(final, schema)
 
 

@@ -92,18 +92,20 @@ def bucket_width_for(
     Keyed scans keep buckets large, so the carry table (one row per key and bucket) stays small.
     A scan without keys has one bucket per task; with ``spread`` its buckets shrink until there
     are at least four per core of the cluster (never below 2^12 rows), so it runs on every core.
-    Reads the minimum, maximum and count of the order column (one small aggregate job).
+    Widths follow the middle 98% of the values, so a few values far off leave the buckets of all
+    others as they are. Reads the order column once, in a small aggregate job.
     """
     row = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
+        F.percentile_approx(order_col, [0.01, 0.99], 1000).alias("ends"), F.count(order_col).alias("n")
     ).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    if row is None or row["n"] == 0:
         return DEFAULT_BUCKET_WIDTH
     rows = int(row["n"])
     if spread:
         cores = df.sparkSession.sparkContext.defaultParallelism
         rows_per_bucket = min(rows_per_bucket, max(MIN_BUCKET_ROWS, rows // (4 * cores)))
-    span = int(row["hi"]) - int(row["lo"]) + 1
+    low, high = row["ends"]
+    span = int(high) - int(low) + 1
     buckets = max(1, -(-rows // rows_per_bucket))
     return max(1, -(-span // buckets))
 

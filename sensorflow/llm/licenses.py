@@ -142,10 +142,8 @@ def notices_in(text: str | None, notices: Sequence[Notice] = NOTICES, min_covera
         size, at = len(notice.words), places[notice.naming[0]]
         before, after = notice.words.index(notice.naming[0]), size - notice.words.index(notice.naming[0])
         slack = 2 + size // 4
-        for k, i in enumerate(at):
-            # The window ends before the next place of the same naming word.
-            start = max(i - before - slack, at[k - 1] + 1 if k else 0)
-            end = min(i + after + slack, at[k + 1] if k + 1 < len(at) else len(words))
+        for i in at:
+            start, end = max(i - before - slack, 0), i + after + slack
             pairs = align(notice.words, words[start:end])
             named = {notice.words[p] for p, _ in pairs}
             if len(pairs) >= min_coverage * size and named.issuperset(notice.naming):

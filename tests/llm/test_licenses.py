@@ -42,6 +42,12 @@ def test_changed_and_absent_notices():
         assert not list(notices_in(text)), text
 
 
+def test_notice_that_repeats_its_name_is_whole():
+    text = "Licensed under the Apache License (Apache-2.0), Version 2.0"
+    found = list(notices_in(f"See below. {text}. Thanks."))
+    assert [(f["license"], f["coverage"], f["start"], f["end"]) for f in found] == [("Apache-2.0", 1.0, 11, 11 + len(text))]
+
+
 def test_scan_of_odd_rows(spark):
     mit = "Released under the MIT License"
     rows = [(1, None), (2, ""), (3, mit), (3, mit), (None, "w " * 50_000 + mit), (5, "nothing")]

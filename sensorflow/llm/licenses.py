@@ -1,31 +1,49 @@
 """Find license notices inside texts by patience alignment with known notices.
 
-Where a notice's naming words occur in a text, the words around them are aligned with the notice:
+Known notices are whole license texts, the headers that licenses ask for, and sentences that name
+a license. Where a text may hold one, the words around the place are aligned with the notice:
 words that occur once on both sides are paired, the longest increasing run of such pairs anchors
 the alignment, and the gaps between anchors are aligned in the same way. The share of the
 notice's words that find a partner is its coverage, so a notice with changed, missing or added
-words is still found.
+words is still found. Words without a partner count against a notice on both sides, so that of
+similar licenses the right one is named.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from sensorflow.llm.license_notices import known_notices
+
 MIN_COVERAGE = 0.8
+#: Notices with more words are looked for by runs of three words, others by a naming word.
+_LONG = 60
 _WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+_VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)?")
+_SAME = {"licence": "license", "licenced": "licensed", "v": "version"}
+
+
+@lru_cache(1 << 16)
+def _plain(word: str) -> str:
+    """The word in lower case, in one spelling: ``v2.0`` is ``2``, ``licence`` is ``license``."""
+    word = word.lower()
+    version = _VERSION.fullmatch(word)
+    return version[1] if version else _SAME.get(word, word)
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words without punctuation; dots inside version numbers stay."""
-    return _WORD.findall(text.lower())
+    """Words without punctuation, in one spelling; dots inside version numbers stay."""
+    return [_plain(w) for w in _WORD.findall(text)]
 
 
 @dataclass(frozen=True)
@@ -36,37 +54,43 @@ class Notice:
     license: str
     text: str
     naming: tuple[str, ...]
-    words: list[str] = field(init=False, compare=False)
+    words: list[str] = field(init=False, compare=False, repr=False)
+    runs: dict[tuple[str, ...], int] = field(init=False, compare=False, repr=False)
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "words", words_of(self.text))
-        if missing := set(self.naming) - set(self.words):
+        words = words_of(self.text)
+        object.__setattr__(self, "words", words)
+        object.__setattr__(self, "naming", tuple(_plain(w) for w in self.naming))
+        if missing := set(self.naming) - set(words):
             raise ValueError(f"{self.license}: naming words not in the notice: {sorted(missing)}")
-
-
-#: Usual short notices and the opening clauses of permissive license texts, by SPDX identifier.
-NOTICES = (
-    Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache", "2.0")),
-    Notice("MIT", "Released under the MIT License", ("mit", "license")),
-    Notice("GPL-3.0", "This work is licensed under the GNU General Public License, version 3", ("gnu", "general", "3")),
-    Notice("GPL-2.0", "This work is licensed under the GNU General Public License, version 2", ("gnu", "general", "2")),
-    Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", ("cc", "nc", "4.0")),
-    Notice("CC-BY-4.0", "Licensed under CC BY 4.0", ("cc", "by", "4.0")),
-    Notice("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0", ("mozilla", "2.0")),
-    Notice("BSD-3-Clause", "Released under the BSD 3-Clause License", ("bsd", "3")),
-    Notice(
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-        " associated documentation files, to deal in the Software without restriction",
-        ("hereby", "granted", "charge"),
-    ),
-    Notice(
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted"
-        " provided that the following conditions are met",
-        ("redistribution", "binary", "permitted"),
-    ),
-)
+        runs = list(zip(words, words[1:], words[2:], strict=False)) if len(words) > _LONG else []
+        times = Counter(runs)
+        object.__setattr__(self, "runs", {r: i for i, r in enumerate(runs) if times[r] == 1})
+
+    @property
+    def slack(self) -> int:
+        """How many words more than the notice's own are aligned on each side."""
+        return 2 + len(self.words) // 4
+
+    def windows(self, words: Sequence[str], places: dict[str, list[int]]) -> Iterator[tuple[int, int]]:
+        """Ranges of a text's words that may hold the notice."""
+        size, slack = len(self.words), self.slack
+        if not self.runs:
+            before = self.words.index(self.naming[0])
+            for i in places[self.naming[0]]:
+                yield max(i - before - slack, 0), i - before + size + slack
+            return
+        # Where the notice would begin, by each run of words that it shares with the text.
+        begins = Counter(
+            (j - self.runs[r]) // slack for j, r in enumerate(zip(words, words[1:], words[2:], strict=False)) if r in self.runs
+        )
+        for part, shared in begins.items():
+            if shared >= size // 20:
+                yield max((part - 1) * slack, 0), (part + 2) * slack + size
+
+
+#: Whole license texts, headers and naming sentences, by SPDX identifier.
+NOTICES = tuple(Notice(*n) for n in known_notices())
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -122,32 +146,52 @@ def _once(words: Sequence[str], start: int, end: int) -> dict[str, int]:
     return {w: i for w, i in at.items() if i >= 0}
 
 
+def _densest(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretch of an alignment without stray pairs far before or after it.
+
+    A pair weighs as much as two words of the text without a partner.
+    """
+    best, begin, end, weight, since = 0, 0, 0, 0, 0
+    for k, (_, j) in enumerate(pairs):
+        weight -= j - pairs[k - 1][1] - 1 if k else 0
+        if weight <= 0:
+            weight, since = 0, k
+        weight += 2
+        if weight > best:
+            best, begin, end = weight, since, k + 1
+    return pairs[begin:end]
+
+
 def notices_in(text: str | None, notices: Sequence[Notice] = NOTICES, min_coverage: float = MIN_COVERAGE) -> Iterator[dict]:
     """Every notice in a text: ``license``, ``coverage``, ``start`` and ``end`` in characters.
 
-    Of notices that overlap, the one with more aligned words is kept.
+    Of notices that overlap, the one is kept that has most aligned words after taking off the
+    words without a partner, its own and the text's.
     """
-    lowered = (text or "").lower()
-    possible = [n for n in notices if all(w in lowered for w in n.naming)]
+    lowered = (text or "").lower().replace("licence", "license")
+    inside = {w: w in lowered for w in {w for n in notices for w in n.naming}}
+    possible = [n for n in notices if all(inside[w] for w in n.naming)]
     if not possible:
         return
     spans = [(m.start(), m.end()) for m in _WORD.finditer(text)]
-    words = [text[i:j].lower() for i, j in spans]
+    words = [_plain(text[i:j]) for i, j in spans]
+    known = set(words)
+    possible = [n for n in possible if known.issuperset(n.naming)]
     places: dict[str, list[int]] = {n.naming[0]: [] for n in possible}
     for i, word in enumerate(words):
         if word in places:
             places[word].append(i)
-    found = []
+    found = set()
     for notice in possible:
-        size, at = len(notice.words), places[notice.naming[0]]
-        before, after = notice.words.index(notice.naming[0]), size - notice.words.index(notice.naming[0])
-        slack = 2 + size // 4
-        for i in at:
-            start, end = max(i - before - slack, 0), i + after + slack
-            pairs = align(notice.words, words[start:end])
-            named = {notice.words[p] for p, _ in pairs}
-            if len(pairs) >= min_coverage * size and named.issuperset(notice.naming):
-                found.append((len(pairs), start + pairs[0][1], start + pairs[-1][1], len(pairs) / size, notice.license))
+        size = len(notice.words)
+        for start, end in notice.windows(words, places):
+            pairs = _densest(align(notice.words, words[start:end]))
+            if len(pairs) < min_coverage * size or not {notice.words[p] for p, _ in pairs}.issuperset(notice.naming):
+                continue
+            first, last = start + pairs[0][1], start + pairs[-1][1]
+            foreign = last - first + 1 - len(pairs)
+            if foreign <= 2 + (1 - min_coverage) * size:
+                found.add((2 * len(pairs) - size - foreign, first, last, len(pairs) / size, notice.license))
     taken: list[tuple[int, int]] = []
     for _, first, last, coverage, name in sorted(found, key=lambda f: (-f[0], f[1:])):
         if all(last < i or first > j for i, j in taken):
@@ -167,9 +211,11 @@ def scan_licenses(
     """
     spans = "array<struct<license string, coverage double, start int, end int>>"
 
+    shared = docs.sparkSession.sparkContext.broadcast(notices)
+
     @pandas_udf(spans)
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(notices_in(t, notices, min_coverage)) for t in texts])
+        return pd.Series([list(notices_in(t, shared.value, min_coverage)) for t in texts])
 
     results = ["license", "coverage", "start", "end", "notice"]
     kept = [c for c in docs.columns if c != text_col and c not in results]

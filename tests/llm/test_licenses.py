@@ -1,8 +1,10 @@
 import random
+from importlib.resources import files
 
 from pyspark.sql import functions as F
 
 from sensorflow.llm import licenses
+from sensorflow.llm.license_notices import WHOLE_TEXTS
 from sensorflow.llm.licenses import NOTICES, align, notices_in
 
 
@@ -48,6 +50,32 @@ def test_notice_that_repeats_its_name_is_whole():
     assert [(f["license"], f["coverage"], f["start"], f["end"]) for f in found] == [("Apache-2.0", 1.0, 11, 11 + len(text))]
 
 
+def test_whole_license_texts_are_one_notice():
+    for name in WHOLE_TEXTS:
+        text = (files("sensorflow.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+        words = text.split()
+        changed = " ".join(w for i, w in enumerate(words) if i % 25)
+        for wording in (text, changed):
+            found = list(notices_in(f"Copyright 2020 Someone. All rights reserved.\n\n{wording}\nint main() {{}}"))
+            assert [f["license"] for f in found] == [name], name
+            assert found[0]["end"] - found[0]["start"] > 0.95 * len(wording)
+
+
+def test_similar_licenses_keep_their_names():
+    for text, name in [
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    ]:
+        assert [f["license"] for f in notices_in(f"Some words. {text}. More words.")] == [name], text
+    # A license with the terms of another and a long one of its own is not that other license.
+    terms = next(n.text for n in NOTICES if n.license == "BSD-2-Clause" and "Redistributions" in n.text)
+    own = " ".join(f"condition{i}" for i in range(60))
+    assert not list(notices_in(terms.replace("THIS SOFTWARE IS", f"3. {own}. THIS SOFTWARE IS")))
+
+
 def test_scan_of_odd_rows(spark):
     mit = "Released under the MIT License"
     rows = [(1, None), (2, ""), (3, mit), (3, mit), (None, "w " * 50_000 + mit), (5, "nothing")]

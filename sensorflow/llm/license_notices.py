@@ -1,4 +1,4 @@
-"""Wordings of license notices: whole texts and sentences that name a license."""
+"""Wordings of license notices: whole texts, standard headers and sentences that name a license."""
 
 from __future__ import annotations
 
@@ -8,13 +8,25 @@ from importlib.resources import files
 #: Words of each whole text in ``license_texts`` that similar licenses lack or that are rare.
 WHOLE_TEXTS = {
     "0BSD": ("fee", "disclaims", "tortious"),
+    "AGPL-3.0": ("affero", "remotely", "propagate"),
+    "Apache-2.0": ("contributor", "contributory", "sublicense"),
     "BSD-2-Clause": ("redistributions", "binary", "disclaimer"),
     "BSD-3-Clause": ("redistributions", "binary", "endorse"),
     "BSD-4-Clause": ("redistributions", "advertising", "acknowledgement"),
+    "BSL-1.0": ("transmit", "executable", "processor"),
+    "CC0-1.0": ("affirmer", "waiver"),
+    "GPL-2.0": ("gnu", "sublicense", "interchange"),
+    "GPL-3.0": ("gnu", "propagate", "convey"),
     "ISC": ("fee", "disclaims", "appear"),
+    "LGPL-2.0": ("gnu", "library", "linking"),
+    "LGPL-2.1": ("gnu", "lesser", "linking"),
+    "LGPL-3.0": ("gnu", "lesser", "minimal"),
     "MIT": ("hereby", "sublicense", "substantial"),
     "MIT-0": ("hereby", "sublicense", "furnished"),
+    "MPL-2.0": ("covered", "secondary", "contributor"),
+    "Unlicense": ("unencumbered", "perpetuity"),
     "X11": ("hereby", "substantial", "advertising"),
+    "Zlib": ("misrepresented", "altered"),
 }
 
 #: Names by which short notices call a license; the first word that isn't a number is looked for.
@@ -52,10 +64,43 @@ _CREATIVE_COMMONS = {
 }
 _REACH = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
+_APACHE = (
+    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
+    " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless"
+    " required by applicable law or agreed to in writing, software distributed under the License is distributed on an"
+    " \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the"
+    " specific language governing permissions and limitations under the License"
+)
+_MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+_MOZILLA_COPY = (
+    ". If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0"
+)
+_GNU_TERMS = "This program is free software: you can redistribute it and/or modify it under the terms of the {name}"
+_GNU_ONLY = (
+    " version {version} as published by the Free Software Foundation",
+    " as published by the Free Software Foundation, version {version} of the License",
+)
+_GNU_LATER = (
+    " as published by the Free Software Foundation, either version {version} of the License, or (at your option) any"
+    " later version"
+)
+_GNU_WARRANTY = (
+    ". This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
+    " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You"
+    " should have received a copy of the {name} along with this program. If not, see https://www.gnu.org/licenses"
+)
 _MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
     " associated documentation files, to deal in the Software without restriction"
 )
+_PUBLIC_DOMAIN = (
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"
+)
+#: Every legal code of version 4.0 names its license in this sentence.
+_CC_ACCEPTANCE = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of"
+    " this Creative Commons {name} 4.0 International Public License"
+)
 
 
 def _named(license_id: str, name: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
@@ -74,15 +119,23 @@ def known_notices() -> Iterator[tuple[str, str, tuple[str, ...]]]:
         yield license_id, (folder / f"{license_id}.txt").read_text("utf-8").strip(" \n\f.!>/"), naming
     for license_id, name in NAMES:
         yield from _named(license_id, name)
+    yield "Apache-2.0", _APACHE, ("apache", "2.0", "compliance")
+    yield "MPL-2.0", _MOZILLA, ("mozilla", "2.0")
+    yield "MPL-2.0", _MOZILLA + _MOZILLA_COPY, ("mozilla", "2.0")
     yield "MIT", _MIT_GRANT, ("hereby", "granted", "charge")
+    yield "CC0-1.0", _PUBLIC_DOMAIN, ("waived", "neighboring")
     for short, kind, versions in _GNU:
         name = f"GNU {kind}General Public License"
+        telling = ("gnu", *kind.lower().split(), "general")
         for version in versions:
             license_id = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
             yield from _named(license_id, f"{name}, Version {version}")
             if kind != "Library ":
                 for called in (f"{short} Version {version}", f"GNU {short} Version {version}", f"{short}v{version}", f"GNU {short}v{version}"):
                     yield from _named(license_id, called)
+            for rest in (*_GNU_ONLY, _GNU_LATER):
+                for header in (_GNU_TERMS + rest, _GNU_TERMS + rest + _GNU_WARRANTY):
+                    yield license_id, header.format(name=name, version=version), (*telling, version)
     for short, name in _CREATIVE_COMMONS.items():
         for version, reach in _REACH.items():
             long = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
@@ -90,3 +143,4 @@ def known_notices() -> Iterator[tuple[str, str, tuple[str, ...]]]:
             for called in (f"CC {short} {version}", f"{long} {version} {reach}", f"Creative Commons {long} {version} {reach} License"):
                 yield from _named(license_id, called)
             yield license_id, f"Licensed under CC {short} {version}", ("cc", *short.lower().split("-"), version)
+        yield f"CC-{short}-4.0", _CC_ACCEPTANCE.format(name=name), ("creative", *name.lower().split("-"), "4.0")

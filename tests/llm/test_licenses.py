@@ -1,6 +1,7 @@
 import random
 from importlib.resources import files
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.llm import licenses
@@ -50,6 +51,28 @@ def test_notice_that_repeats_its_name_is_whole():
     assert [(f["license"], f["coverage"], f["start"], f["end"]) for f in found] == [("Apache-2.0", 1.0, 11, 11 + len(text))]
 
 
+GPL_HEADER = """
+ * This file is part of Example. This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {0}General Public License as published by the Free Software
+ * Foundation; either version {1} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize(
+    ("text", "license_id"),
+    [
+        (GPL_HEADER.format("", "3"), "GPL-3.0"),
+        (GPL_HEADER.format("", "2"), "GPL-2.0"),
+        (GPL_HEADER.format("Lesser ", "2.1"), "LGPL-2.1"),
+        (GPL_HEADER.format("Affero ", "3"), "AGPL-3.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("You may use it under the terms of the GNU General Public License v2.0.", "GPL-2.0"),
+    ],
+)
+def test_standard_headers(text, license_id):
+    assert [f["license"] for f in notices_in(f"Some words. {text} More words.")] == [license_id]
+
+
 def test_whole_license_texts_are_one_notice():
     for name in WHOLE_TEXTS:
         text = (files("sensorflow.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")

@@ -180,12 +180,14 @@ def train(
 ) -> ByteTagger | None:
     """Train on a bounded sample of labelled documents, the same one each time.
 
-    About ``documents_per_language`` documents of each language, chosen by a hash of the text,
-    give up to ``windows_per_document`` windows spread over the whole text. Rows with a null
-    language or a null or empty text are left out. None if no row remains.
+    About ``documents_per_language`` different texts of each language, chosen by a hash of the
+    text, give up to ``windows_per_document`` windows spread over the whole text. Copies of a text
+    count once. Rows with a null language or a null or empty text are left out. None if no row
+    remains.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text != ''")
-    counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    counts = {r[0]: r[1] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     languages = sorted(counts)
@@ -194,8 +196,8 @@ def train(
     cuts = F.transform(
         spots, lambda i: F.substring("text", (i * F.length("text") / windows_per_document).cast("int") + 1, F.lit(WINDOW_BYTES))
     )
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    rows = chosen.select("lang", F.array_distinct(cuts).alias("cuts")).collect()
+    chosen = labelled.where(F.pmod("hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    rows = chosen.select("lang", "hash", F.array_distinct(cuts).alias("cuts")).distinct().collect()
     pairs = sorted((r["lang"], c) for r in rows for c in r["cuts"] if c)
     if not pairs:
         return None

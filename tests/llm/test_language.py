@@ -55,3 +55,14 @@ def test_odd_texts(spark, labelled):
     assert language.identify(docs.limit(0), model).count() == 0
     assert language.train(labelled.limit(0)) is None
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
+
+
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language, "fit", lambda windows, *_: learned.append(len(windows)))
+    rows = [("the same text", "xa")] * 3000 + [(f"text {i}", "xa") for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    language.train(docs, documents_per_language=1000, windows_per_document=1)
+    language.train(docs, documents_per_language=100, windows_per_document=1)
+    assert learned[0] == 401
+    assert 60 < learned[1] < 140

@@ -18,6 +18,8 @@ from sensorflow.sources.tables import TOPIC_RECORDS
 from sensorflow.streaming.store import BatchStore
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORDS.fields]
+#: Blocks of 2^20 offsets are joined into ranges by tasks of their own.
+_BLOCK_BITS = 20
 
 
 def subscribe(
@@ -46,17 +48,21 @@ def drop_rereads(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def _joined_ranges(ranges: DataFrame) -> DataFrame:
-    """Offset ranges (``first``, ``last``) per topic partition, those that touch as one."""
-    order = Window.partitionBy("topic", "partition").orderBy("first", "last")
+def _joined_ranges(ranges: DataFrame, *within: str) -> DataFrame:
+    """Offset ranges (``first``, ``last``) per topic partition, those that touch as one.
+
+    Only ranges with equal values in the columns ``within`` are joined.
+    """
+    keys = ["topic", "partition", *within]
+    order = Window.partitionBy(*keys).orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(F.col("first") <= before + 1, 0).otherwise(1)
     return (
         ranges.withColumn("starts", starts)
         .withColumn("range", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("topic", "partition", "range")
+        .groupBy(*keys, "range")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("range")
+        .drop("range", *within)
     )
 
 
@@ -64,20 +70,23 @@ def drop_rereads_in_batch(batch: DataFrame, batch_id: int, store: BatchStore) ->
     """Records of one micro-batch that no earlier micro-batch delivered, each once.
 
     The ranges of offsets delivered so far are carried between micro-batches in the ``offsets``
-    table; copies inside the batch are dropped by key.
+    table; copies inside the batch are dropped by key. Offsets are joined within blocks first, so
+    that no task sorts all offsets of a busy topic partition.
     """
     fresh = drop_rereads(batch)
-    ranges = _joined_ranges(
-        fresh.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last"))
+    offset = F.col("offset")
+    offsets = fresh.select(
+        "topic", "partition", offset.alias("first"), offset.alias("last"), F.shiftright(offset, _BLOCK_BITS).alias("block")
     )
+    ranges = _joined_ranges(offsets, "block")
     carried = store.latest_before("offsets", batch_id)
     if carried is not None:
         inside = F.expr(
             "r.topic = s.topic and r.partition = s.partition and r.offset between s.first and s.last"
         )
         fresh = fresh.alias("r").join(carried.alias("s"), inside, "left_anti")
-        ranges = _joined_ranges(carried.unionByName(ranges))
-    store.write(ranges, "offsets", batch_id)
+        ranges = carried.unionByName(ranges)
+    store.write(_joined_ranges(ranges), "offsets", batch_id)
     return fresh
 
 

@@ -99,6 +99,20 @@ def test_records_out_of_offset_order_arrive_once(spark, sf001, scratch):
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
 
 
+def test_offsets_are_joined_within_blocks_first(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(BatchStore, "latest_before", lambda *_: None)
+    monkeypatch.setattr(BatchStore, "write", lambda _, ranges, *__: written.append(ranges))
+    edge = 1 << 20
+    offsets = spark.range(edge - 50, edge + 50).union(spark.range(3 * edge, 3 * edge + 5))
+    batch = offsets.selectExpr("'sensor' as topic", "0 as partition", "id as offset")
+    topics.drop_rereads_in_batch(batch, 0, BatchStore.__new__(BatchStore))
+    assert sorted((r["first"], r["last"]) for r in written[0].collect()) == [(edge - 50, edge + 49), (3 * edge, 3 * edge + 4)]
+    # The window nearest to the records, last in the plan, must not hold a whole topic partition.
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "block" in [line for line in plan.splitlines() if "Window [" in line][-1]
+
+
 def test_a_failed_state_listing_is_an_error(spark):
     with pytest.raises(Exception, match="no-such-scheme"):
         BatchStore(spark, "no-such-scheme://bucket/job").batch_ids("carry")

@@ -14,7 +14,7 @@ one for each group.
 from __future__ import annotations
 
 import math
-import string
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,8 +28,10 @@ from tokenizers import Tokenizer
 
 #: Documents whose pieces one task packs together.
 GROUP_DOCUMENTS = 16_384
-#: Words whose ids a Python worker remembers before it starts over; about 200 bytes each.
-_KNOWN_WORDS = 100_000
+#: Words whose ids a Python worker remembers, about 200 bytes each.
+_KNOWN_WORDS = 400_000
+#: Marks of words met once; each is a byte, and words share them by hash.
+_MARKS = 1 << 21
 #: Token ids that leave a task in one batch, in bytes.
 _BATCH_BYTES = 4 << 20
 
@@ -94,45 +96,68 @@ def _byte_symbols() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
+#: Letters and digits up to U+00FF, lower case.
+_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+
+
 class WordIds(dict):
-    """Token ids of words, as little-endian unsigned 32-bit integers, each encoded once.
+    """Token ids of words, as little-endian unsigned 32-bit integers.
+
+    For lower-case byte-level vocabularies that drop white space, treat it as a border, and cut
+    words into contractions, runs of letters, single digits and runs of other characters: the ids
+    of a text are those of its parts. Words of characters up to U+00FF are cut here and go
+    straight to the vocabulary's merges. In other words lower-casing or normalising can turn a
+    letter into a letter and a mark, which moves the cuts, so they go whole to the tokenizer.
 
-    For lower-case byte-level vocabularies that treat white space as a border and drop it, and
-    that end a token where letters meet punctuation: the ids of a text are those of its parts.
-    Western European words go straight to the vocabulary's merges; all others through the whole
-    tokenizer.
+    Most words of a corpus occur once, so a word is remembered from its second use on. When the
+    table is full, words not used since it was half full are forgotten.
     """
 
     #: Python splits words at these control characters, a tokenizer does not.
     NOT_SPACE = "\x1c\x1d\x1e\x1f"
     SYMBOLS = _byte_symbols()
+    PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
+    #: Begins the names of special tokens, which are not cut.
+    SPECIAL = "<|"
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.merges = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
+        self.met = bytearray(_MARKS)
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
         if any(c in text for c in self.NOT_SPACE):
             return self._whole(text)
-        if len(self) > _KNOWN_WORDS:
-            self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(string.punctuation)
-        if letters != word and letters.isalpha():
-            ids = self[letters] + self[word[len(letters) :]]
-        elif word.isalpha() and max(word) <= "\xff":
-            symbols = word.lower()
-            if not symbols.isascii():
-                symbols = symbols.encode().decode("latin-1").translate(self.SYMBOLS)
-            ids = _id_bytes([token.id for token in self.merges.tokenize(symbols)])
-        else:
-            ids = self._whole(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encoded(word)
+            mark = hash(word) % _MARKS
+            if not self.met[mark]:
+                self.met[mark] = 1
+                return ids
+        if len(self) >= _KNOWN_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+            self.met = bytearray(_MARKS)
         self[word] = ids
         return ids
 
+    def _encoded(self, word: str) -> bytes:
+        symbols = word.lower()
+        if not (word.isascii() and word.isalpha()):
+            if max(word) > "\xff" or self.SPECIAL in word:
+                return self._whole(word)
+            parts = self.PARTS.findall(symbols)
+            if len(parts) > 1:
+                return b"".join(map(self.__getitem__, parts))
+            symbols = symbols.encode().decode("latin-1").translate(self.SYMBOLS)
+        return _id_bytes([token.id for token in self.merges.tokenize(symbols)])
+
     def _whole(self, text: str) -> bytes:
         return _id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -180,8 +205,9 @@ def token_pieces(
 
     Returns the ``keep`` columns, ``piece`` (from 0), ``start`` (ids of the document before the
     piece), ``length`` and ``ids`` (little-endian unsigned 32-bit integers, as binary). Every
-    document ends with ``end_id``; a null or empty text is that id alone. The tokenizer file is
-    read where the job starts and sent to the executors, which need no copy of it.
+    document ends with ``end_id``; a null or empty text is that id alone. Other columns of ``docs``
+    are left out, whatever their names. The tokenizer file is read where the job starts and sent
+    to the executors, which need no copy of it.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -203,9 +229,12 @@ def pack(pieces: DataFrame, documents: int, capacity: int, group_documents: int
 
     ``documents`` is the number of documents that the pieces come from; it sets the number of
     groups. A task holds the pieces of one group with all their columns, so pieces that carry their
-    ids need a smaller ``group_documents``. Every row is placed once, repeated rows too. Sequences are filled from offset 0
-    without gaps. An empty table gives an empty result.
+    ids need a smaller ``group_documents``. Every row is placed once, repeated rows too. Of pieces
+    of equal length and of equally full sequences any may come first. Sequences are filled from
+    offset 0 without gaps. Input columns named like a result are replaced. An empty table gives an
+    empty result.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     groups = max(1, math.ceil(documents / group_documents))
     dealt = pieces.withColumn("__group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])

@@ -46,11 +46,24 @@ def test_word_ids_equal_whole_text_ids():
         words = packing.WordIds(file.read())
     whole = Tokenizer.from_file(path)
     for text in ("", " ", "It's  HERE\u00a0now\u3000e\u0301 x", "a\x1cb \x1f c", "x<|endoftext|>y ΣΑΣ İ", "12 34.5 'll 's", "\u200bzero\u2028line",
+                 "BİLGİSİ. İSTANBUL BELEDİYESİ, 2020", "\u095c, \u0921\u093c, \ufb2a, \u05e9\u05c1,", "\x01a\x7f, \x1ba",
                  "Été, ÀÿßµªÐ!! STRAẞE x's don't. a''s ...", "".join(map(chr, range(32, 0x250))), " ".join(map(chr, range(32, 0x250)))):
         ids = np.frombuffer(words.of(text), "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_word_ids_stay_right_while_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "_KNOWN_WORDS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    whole = Tokenizer.from_file(path)
+    text = " ".join(f"word{'abcdefghij'[i % 10]}{'klmnop'[i % 6]}, again" for i in range(300))
+    ids = np.frombuffer(words.of(text), "<u4").tolist()
+    assert ids == whole.encode(text, add_special_tokens=False).ids
+    assert len(words) <= 20 and len(words.older) <= 20
+
+
 def test_documents_come_back_from_their_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", "one two three", "one two three", "long " * 100, "a b c d e f g h"]
@@ -60,8 +73,18 @@ def test_documents_come_back_from_their_sequences(spark):
     assert_packed([r.length for r in rows], [r.sequence_id for r in rows], [r.offset for r in rows], 8)
     assert all(len(r.ids) == 4 * r.length and r.start == 8 * r.piece for r in rows)
     whole = Tokenizer.from_file(path)
-    expected = sum(len(whole.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts)
-    assert sum(r.length for r in rows) == expected
-    long = b"".join(r.ids for r in sorted((r for r in rows if r.doc_id == 2 and r.length), key=lambda r: r.piece) if r.piece or r.length == 8)
-    assert np.frombuffer(long, "<u4")[:8].tolist() == whole.encode("long " * 8, add_special_tokens=False).ids or len(long)
+    found = {}
+    for r in sorted(rows, key=lambda r: r.piece):
+        found.setdefault(r.doc_id, []).append(r.ids)
+    for doc in (0, 1, 2):
+        ids = [whole.encode(t or "", add_special_tokens=False).ids + [1] for t in texts[2 * doc : 2 * doc + 2]]
+        cut = [one[i : i + 8] for one in ids for i in range(0, len(one), 8)]
+        assert sorted(np.frombuffer(x, "<u4").tolist() for x in found[doc]) == sorted(cut)
     assert packing.pack(packing.token_pieces(docs.limit(0), path, 8, 1), 0, 8).count() == 0
+
+
+def test_pieces_may_have_columns_named_like_results(spark):
+    pieces = spark.createDataFrame([(3, "x", 1), (5, "y", 2)], "length long, offset string, sequence_id int")
+    packed = packing.pack(pieces, 2, 8)
+    assert packed.columns == ["length", "sequence_id", "offset"]
+    assert sorted(r.offset for r in packed.collect()) == [0, 5]

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, language, licenses, mixing, neighbours, packing, sharding, simhash, topk, urls
+from sensorflow.llm import chat, language, licenses, mixing, neighbours, packing, secrets, sharding, simhash, topk, urls
 from sensorflow.session import prepare
 from sensorflow.sources.tables import read_table
 
@@ -138,3 +138,23 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies it belongs to."""
     docs = read_table(prepare(spark), folder, "documents").select("doc_id", "text")
     return simhash.near_duplicates(docs).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, keys or tokens.
+
+    ``spans`` lists all of them as ``kind:start:end``. Assigned passwords, access keys and long
+    hexadecimal numbers are also counted, and ``base_sha256`` is a digest of their places.
+    """
+    docs = read_table(prepare(spark), folder, "documents").select("doc_id", "text")
+    base = ("assign", "access", "hex")
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secrets.find_secrets(docs).select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(secrets, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -11,13 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, language, licenses, mixing, neighbours, packing, secrets, sharding, simhash, topk, urls
+from sensorflow.llm import chat, language, licenses, mixing, neighbours, packing, secrets, sharding, simhash, topk, urls, whitening
 from sensorflow.session import prepare
 from sensorflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 SHARDS = 24
+COMPONENTS = 4
 NEIGHBOURS = 20
 #: Weights of the sources in turn, the share of all words wanted, and the most repeats of a text.
 SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2
@@ -158,3 +159,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each.
+
+    ``n`` is the number of distinct vectors that the components come from, ``explained`` the
+    component's share of all variance, and ``identity_error`` how far the whitened vectors are
+    from uncorrelated components of variance one.
+    """
+    vectors = read_table(prepare(spark), folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, COMPONENTS)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return (
+        whitening.whiten(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.rows).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, F.col("place")).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )

@@ -7,11 +7,12 @@ web pages, conversations and embeddings, and returns one row for each input row
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, language, licenses, mixing, neighbours, packing, secrets, sharding, simhash, topk, urls, whitening
+from sensorflow.llm import chat, divergence, language, licenses, mixing, neighbours, packing, secrets, sharding, simhash, topk, urls, whitening
 from sensorflow.session import prepare
 from sensorflow.sources.tables import read_table
 
@@ -32,6 +33,8 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a network trained on two thirds of the labelled ones.
@@ -184,3 +187,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(model.identity_error).alias("identity_error"),
         )
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart by their words, and what marks each one."""
+    return divergence.divergence(read_table(prepare(spark), folder, "documents"))

@@ -97,3 +97,26 @@ def reading_text(id_col: Column, ts_col: Column, temperature: Column) -> Column:
         double_text(temperature),
         F.lit("}"),
     )
+
+
+# Valid UTF-8 sequences of two, three and four bytes, by the values that the second byte may have.
+_TWO = r"[\xC2-\xDF][\x80-\xBF]"
+_THREE = r"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+_FOUR = r"(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
+#: A byte beyond ASCII that begins no valid sequence and belongs to none that began before it.
+_INVALID_BYTE = (
+    rf"(?!{_TWO}|{_THREE}|{_FOUR})[\x80-\xFF]"
+    rf"(?<!(?={_TWO}|{_THREE}|{_FOUR})[\xC2-\xF4][\x80-\xBF])"
+    rf"(?<!(?={_THREE}|{_FOUR})[\xE0-\xF4][\x80-\xBF]{{2}})"
+    rf"(?<!(?={_FOUR})[\xF0-\xF4][\x80-\xBF]{{3}})"
+)
+
+
+def utf8_text(data: Column) -> Column:
+    """Bytes decoded as UTF-8, with each invalid byte replaced by U+FFFD; null stays null.
+
+    Only invalid data takes the longer way, as one character for each byte.
+    """
+    marked = F.regexp_replace(F.decode(data, "ISO-8859-1"), _INVALID_BYTE, "\u00ef\u00bf\u00bd")
+    text = data.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(marked, "ISO-8859-1").cast("string"))

@@ -3,7 +3,9 @@
 Each query reads its table with Spark's file source, runs the streaming job with a checkpoint
 into a fresh folder beneath ``spark.checkpoint.dir`` and returns the rows the job delivered.
 The same job functions run unchanged on folders that keep receiving files, or on any other
-streaming DataFrame of the same shape.
+streaming DataFrame of the same shape. With ``processing_time`` (for example ``"1 minute"``) a job
+keeps running on that trigger until its ``query`` is stopped; started again on the same folder, it
+goes on after the last row.
 """
 
 from __future__ import annotations
@@ -52,41 +54,37 @@ def _readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_stream(spark, folder, "sensor_readings")
 
 
-def _carried(stream: DataFrame, work_dir: str, keys: list[str], order: list[str],
-             specs: list[Running], project) -> DataFrame:
-    store = carried.run_running_stream(stream, work_dir, keys, order, specs, project)
-    return store.read_all("output").drop("batch_id")
-
-
-def rolling_sums(readings: DataFrame, work_dir: str) -> DataFrame:
+def rolling_sums(readings: DataFrame, work_dir: str, processing_time: str | None = None) -> BatchStore:
     """Stream readings; per reading, the running sum of its sensor's temperatures."""
-    return _carried(
+    return carried.run_running_stream(
         readings, work_dir, ["id"], ["seq"], [Running("total", "sum", F.col("temperature"))],
-        lambda rows: rows.select("seq", "id", "total"),
+        lambda rows: rows.select("seq", "id", "total"), processing_time=processing_time,
     )
 
 
-def rolling_maxima(readings: DataFrame, work_dir: str) -> DataFrame:
+def rolling_maxima(readings: DataFrame, work_dir: str, processing_time: str | None = None) -> BatchStore:
     """Stream readings; per reading, its own time with its sensor's highest temperature so far."""
-    return _carried(
+    return carried.run_running_stream(
         readings, work_dir, ["id"], ["seq"], [Running("__max", "max", F.col("temperature"))],
         lambda rows: rows.select("seq", "id", "ts", F.col("__max").alias("temperature")),
+        processing_time=processing_time,
     )
 
 
-def rolling_hottest(readings: DataFrame, work_dir: str) -> DataFrame:
+def rolling_hottest(readings: DataFrame, work_dir: str, processing_time: str | None = None) -> BatchStore:
     """Stream readings; per reading, its sensor's hottest reading so far (earliest on ties)."""
     best = F.when(
         F.col("temperature").isNotNull(),
         F.struct(F.col("temperature").alias("v"), (-F.col("seq")).alias("neg_seq"),
                  F.col("ts").alias("ts")),
     )
-    return _carried(
+    return carried.run_running_stream(
         readings, work_dir, ["id"], ["seq"], [Running("__best", "max", best)],
         lambda rows: rows.select(
             "seq", "id", (-F.col("__best.neg_seq")).alias("max_seq"),
             F.col("__best.ts").alias("max_ts"), F.col("__best.v").alias("max_temperature"),
         ),
+        processing_time=processing_time,
     )
 
 
@@ -95,9 +93,7 @@ def temperature_alerts(
 ) -> BatchStore:
     """Stream readings; one row whenever a sensor becomes too hot or is normal again.
 
-    Alerts go to the ``output`` table of ``work_dir``. With ``processing_time`` the job keeps
-    running on that trigger until its ``query`` is stopped; started again on the same folder, it
-    goes on after the last reading. Readings without a temperature change nothing.
+    Readings without a temperature change nothing.
     """
     high = is_high(F.col("temperature"))
     status = F.when(high, F.lit(WARNING)).otherwise(F.lit(NORMAL))
@@ -111,47 +107,44 @@ def temperature_alerts(
     )
 
 
-def stream_levels(increments: DataFrame, baselines: DataFrame, work_dir: str) -> DataFrame:
+def stream_levels(
+    increments: DataFrame, baselines: DataFrame, work_dir: str, processing_time: str | None = None
+) -> BatchStore:
     """Stream increments; per increment, its sensor's base plus all non-null deltas so far."""
-    return _carried(
+    return carried.run_running_stream(
         increments, work_dir, ["id"], ["seq"], [Running("__sum", "sum", F.col("delta"))],
         lambda rows: rows.join(baselines.select("id", "base"), "id", "left").select(
             "seq", "id", "ts_ms",
             (F.col("base") + F.coalesce(F.col("__sum"), F.lit(0.0))).alias("level"),
         ),
+        processing_time=processing_time,
     )
 
 
-def count_window_means(readings: DataFrame, work_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
-    """Stream readings; every count-window firing with the frame's mean temperature."""
-    store = carried.count_window_means_stream(readings, work_dir, size, slide)
-    return store.read_all("output").drop("batch_id")
-
-
 def rolling_temperature_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming running temperature sum per sensor, one row per arriving reading."""
-    return rolling_sums(_readings_stream(spark, folder), fresh_dir(spark, "rolling_temperature_sum_stream"))
+    return rolling_sums(_readings_stream(spark, folder), fresh_dir(spark, "rolling_temperature_sum_stream")).read_output()
 
 
 def rolling_max_latest_ts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming running maximum temperature with each reading's own time."""
-    return rolling_maxima(_readings_stream(spark, folder), fresh_dir(spark, "rolling_max_latest_ts_stream"))
+    return rolling_maxima(_readings_stream(spark, folder), fresh_dir(spark, "rolling_max_latest_ts_stream")).read_output()
 
 
 def rolling_hottest_reading_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming hottest reading so far per sensor, one row per arriving reading."""
-    return rolling_hottest(_readings_stream(spark, folder), fresh_dir(spark, "rolling_hottest_reading_stream"))
+    return rolling_hottest(_readings_stream(spark, folder), fresh_dir(spark, "rolling_hottest_reading_stream")).read_output()
 
 
 def temperature_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the readings table for sensors that become too hot or normal again."""
-    store = temperature_alerts(_readings_stream(spark, folder), fresh_dir(spark, "temperature_alerts_job"))
-    return store.read_all("output").drop("batch_id")
+    return temperature_alerts(_readings_stream(spark, folder), fresh_dir(spark, "temperature_alerts_job")).read_output()
 
 
 def count_window_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding count-window means (size 10, slide 2) per sensor."""
-    return count_window_means(_readings_stream(spark, folder), fresh_dir(spark, "count_window_mean_stream"))
+    readings = _readings_stream(spark, folder)
+    return carried.count_window_means_stream(readings, fresh_dir(spark, "count_window_mean_stream")).read_output()
 
 
 def sensor_level_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,28 +152,27 @@ def sensor_level_stream(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     increments = read_table_stream(spark, folder, "sensor_increments")
     baselines = read_table(spark, folder, "sensor_baselines")
-    return stream_levels(increments, baselines, fresh_dir(spark, "sensor_level_stream"))
+    return stream_levels(increments, baselines, fresh_dir(spark, "sensor_level_stream")).read_output()
 
 
-def running_word_counts(lines: DataFrame, work_dir: str) -> DataFrame:
+def running_word_counts(lines: DataFrame, work_dir: str, processing_time: str | None = None) -> BatchStore:
     """Stream text lines and write, per token, how often its word has occurred so far.
 
     Per-word totals carry between micro-batches in a table; inside a batch the running count is
     the skew-safe prefix scan, so the most frequent words are counted by many tasks.
     """
-    tokens = words.tokens(lines)
-    store = carried.run_running_stream(
-        tokens, work_dir, ["word"], ["line_id", "pos"], [Running("n", "count", F.lit(1))],
+    return carried.run_running_stream(
+        words.tokens(lines), work_dir, ["word"], ["line_id", "pos"], [Running("n", "count", F.lit(1))],
         lambda rows: rows.select("line_id", "pos", "word", "n"), bucket_order="line_id",
+        processing_time=processing_time,
     )
-    return store.read_all("output").select("line_id", "pos", "word", "n")
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming running word count: one row per token with its word's count so far."""
     prepare(spark)
     lines = read_table_stream(spark, folder, "word_lines")
-    return running_word_counts(lines, fresh_dir(spark, "running_word_count"))
+    return running_word_counts(lines, fresh_dir(spark, "running_word_count")).read_output()
 
 
 def word_totals(

@@ -8,8 +8,11 @@ keyed tables as Parquet logs, so they run wherever Spark runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions.text import double_text, reading_text
 from sensorflow.operators import routing
@@ -19,7 +22,7 @@ from sensorflow.sinks.keyed import KeyedLog
 from sensorflow.sinks.topics import as_messages, publish
 from sensorflow.sources import topics
 from sensorflow.sources.tables import read_table, read_table_stream
-from sensorflow.streaming.store import BatchStore
+from sensorflow.streaming.store import BatchStore, run_batches
 
 _TEMP_TEXT = """CASE WHEN temperature IS NULL THEN 'null'
             WHEN CAST(temperature AS VARCHAR) = 'nan' THEN 'NaN'
@@ -57,49 +60,43 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_stream(spark, folder, "sensor_messages")
 
 
-def run_topic(records: DataFrame, work_dir: str, handler) -> BatchStore:
-    """Stream records; ``handler(fresh_records, batch_id, store)`` sees each record once."""
-    spark = records.sparkSession
-    store = BatchStore(spark, f"{work_dir}/tables")
+def run_topic(
+    records: DataFrame, work_dir: str, handler: Callable[[DataFrame, BatchStore], None], processing_time: str | None = None
+) -> BatchStore:
+    """Stream records; ``handler(fresh_records, store)`` sees each record once."""
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        fresh = topics.drop_rereads_in_batch(batch, store).persist()
         try:
-            fresh = topics.drop_rereads_in_batch(batch, batch_id, store).persist()
-            try:
-                handler(fresh, batch_id, store)
-            finally:
-                fresh.unpersist()
+            handler(fresh, store)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
-    for_each_batch(records, f"{work_dir}/_checkpoint", each)
-    return store
+    return run_batches(records, work_dir, handle, processing_time)
 
 
-def topic_values(records: DataFrame, work_dir: str) -> DataFrame:
+def topic_values(records: DataFrame, work_dir: str, processing_time: str | None = None) -> BatchStore:
     """Stream records; each record once with its value decoded as text."""
 
-    def handle(fresh: DataFrame, batch_id: int, store: BatchStore) -> None:
-        store.write(topics.decoded_values(fresh), "values", batch_id)
+    def handle(fresh: DataFrame, store: BatchStore) -> None:
+        store.write(topics.decoded_values(fresh), "output")
 
-    store = run_topic(records, work_dir, handle)
-    return store.read_all("values").drop("batch_id")
+    return run_topic(records, work_dir, handle, processing_time)
 
 
 def topic_sensor_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each record of the sensor topic once, with partition, offset, text value and time."""
-    return topic_values(_records(spark, folder), fresh_dir(spark, "topic_sensor_values"))
+    return topic_values(_records(spark, folder), fresh_dir(spark, "topic_sensor_values")).read_output()
 
 
-def ingest_topic(records: DataFrame, work_dir: str) -> BatchStore:
+def ingest_topic(records: DataFrame, work_dir: str, processing_time: str | None = None) -> BatchStore:
     """Stream records into parsed readings (``outcome = 'ok'``) and a quarantine of null or
     unparsable values (``outcome = 'quarantine'``), dropping re-read copies first."""
 
-    def handle(fresh: DataFrame, batch_id: int, store: BatchStore) -> None:
-        store.write(topics.parsed_records(fresh), "records", batch_id)
+    def handle(fresh: DataFrame, store: BatchStore) -> None:
+        store.write(topics.parsed_records(fresh), "records")
 
-    return run_topic(records, work_dir, handle)
+    return run_topic(records, work_dir, handle, processing_time)
 
 
 def topic_readings(store: BatchStore) -> DataFrame:
@@ -124,24 +121,26 @@ def topic_quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     return topic_quarantine(ingest_topic(_records(spark, folder), fresh_dir(spark, "topic_quarantine")))
 
 
-def upsert_topic_latest(records: DataFrame, table: KeyedLog, work_dir: str) -> BatchStore:
+def upsert_topic_latest(
+    records: DataFrame, table: KeyedLog, work_dir: str, processing_time: str | None = None
+) -> BatchStore:
     """Stream records, keep each sensor's latest parsed temperature in ``table``.
 
     The latest record of a sensor has the largest broker time, then partition, then offset.
     Null or unparsable values go to the ``quarantine`` table.
     """
 
-    def handle(fresh: DataFrame, batch_id: int, store: BatchStore) -> None:
+    def handle(fresh: DataFrame, store: BatchStore) -> None:
         parsed = topics.parsed_records(fresh).persist()
         try:
             ok = parsed.where(F.col("outcome") == "ok").withColumnRenamed("temperature", "temp")
-            table.write_batch(ok, batch_id)
+            table.write_batch(ok, store.batch_id)
             bad = parsed.where(F.col("outcome") == "quarantine").select("partition", "offset", "value")
-            store.write(bad, "quarantine", batch_id)
+            store.write(bad, "quarantine")
         finally:
             parsed.unpersist()
 
-    return run_topic(records, work_dir, handle)
+    return run_topic(records, work_dir, handle, processing_time)
 
 
 def topic_to_db_latest_temp(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +156,9 @@ def _readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_stream(spark, folder, "sensor_readings")
 
 
-def upsert_latest_temps(readings: DataFrame, writer, checkpoint: str) -> None:
+def upsert_latest_temps(
+    readings: DataFrame, writer, checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
     """Per micro-batch, write each sensor's latest non-null temperature with ``writer``
     (a :class:`KeyedLog`, :class:`JdbcUpsert` or :class:`HashWriter`)."""
 
@@ -168,7 +169,7 @@ def upsert_latest_temps(readings: DataFrame, writer, checkpoint: str) -> None:
         )
         writer.write_batch(rows, batch_id)
 
-    for_each_batch(readings, checkpoint, each)
+    return for_each_batch(readings, checkpoint, each, processing_time)
 
 
 def db_temp_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sensorflow.operators import sessions
 from sensorflow.plans.lateness import DELAY_MS, LATENESS_MS, WINDOW_MS
 from sensorflow.session import fresh_dir, prepare
+from sensorflow.sinks.files import is_complete
 from sensorflow.sources.tables import SENSOR_READINGS, read_table_stream
 from sensorflow.streaming import watermarked as wm
+from sensorflow.streaming.store import BatchStore, run_batches
 
 _SEEN = """
 WITH r AS (
@@ -48,12 +50,15 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lateness_job(
-    readings: DataFrame, work_dir: str, counts: bool = False, tags: bool = False
-) -> wm.BatchStore:
+    readings: DataFrame, work_dir: str, counts: bool = False, tags: bool = False,
+    processing_time: str | None = None,
+) -> BatchStore:
     """Keep lateness-aware window sums and a side output of dropped rows; with ``tags``, also
-    write every row's lateness status, with ``counts`` per-window counts of all rows."""
+    write every row's lateness status, with ``counts`` per-window counts of all rows.
+
+    With ``processing_time`` the job keeps running on that trigger until its ``query`` is stopped."""
     handler = wm.lateness_handler(WINDOW_MS, DELAY_MS, LATENESS_MS, tags=tags, counts=counts)
-    return wm.run_batches(readings, work_dir, handler)
+    return run_batches(readings, work_dir, handler, processing_time)
 
 
 def late_data_tags_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,19 +79,20 @@ def time_window_outputs(readings: DataFrame, output: str) -> str:
     One pass over the stream feeds the counts per window, by start and end and by end alone, the
     sums that late rows still change, and the rows too late for their window. State and
     checkpoints are kept under ``output``, so a later call with the same folder goes on where
-    this one stopped. Returns the folder with the tables as they stand after the last batch.
+    this one stopped. Returns the folder with the tables as they stand after the last batch; a
+    table that an interrupted call left incomplete is written again.
     """
     store = run_lateness_job(readings, f"{output}/job", counts=True)
-    last = store.batch_ids("watermark")[-1]
     tables = {
         "window_counts": window_counts(store),
         "window_end_counts": window_end_counts(store),
         "window_sums": wm.final_sums(store).select("id", "window_end_ms", "n", "temperature"),
         "late_readings": late_rows(store),
     }
-    folder = f"{output}/tables/after-batch-{last}"
+    folder = f"{output}/tables/after-batch-{store.last_batch()}"
     for name, table in tables.items():
-        table.write.mode("ignore").parquet(f"{folder}/{name}")
+        if not is_complete(table.sparkSession, f"{folder}/{name}"):
+            table.write.mode("overwrite").parquet(f"{folder}/{name}")
     return folder
 
 
@@ -102,14 +108,14 @@ def time_window_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{written}/window_end_counts")
 
 
-def window_end_counts(store: wm.BatchStore) -> DataFrame:
+def window_end_counts(store: BatchStore) -> DataFrame:
     """Per sensor and window end, all rows counted over every batch of the job."""
     return store.read_all("counts").groupBy("id", "window_end_ms").agg(
         F.sum("n").cast("long").alias("n")
     )
 
 
-def window_counts(store: wm.BatchStore, size_ms: int = WINDOW_MS) -> DataFrame:
+def window_counts(store: BatchStore, size_ms: int = WINDOW_MS) -> DataFrame:
     """The job's window counts with window start and end as timestamps."""
     return window_end_counts(store).select(
         "id",
@@ -119,9 +125,9 @@ def window_counts(store: wm.BatchStore, size_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
-def late_rows(store: wm.BatchStore) -> DataFrame:
+def late_rows(store: BatchStore) -> DataFrame:
     """The job's side output: rows too late for their window."""
-    return store.read_all("late").drop("batch_id")
+    return store.read_output("late")
 
 
 def tumbling_window_count_stream(
@@ -130,7 +136,7 @@ def tumbling_window_count_stream(
     """Streaming 15-second window counts, each window emitted once after the watermark (one
     minute behind the latest event) passes its end."""
     handler = wm.closing_windows_handler(lambda: F.col("ts"), size_s, delay_s)
-    store = wm.run_batches(
+    store = run_batches(
         _stream(spark, folder), fresh_dir(spark, "tumbling_window_count_stream"), handler
     )
     return wm.emitted_and_open(store).select(
@@ -152,7 +158,7 @@ def processing_time_window_counts(
         lambda: F.unix_micros(F.col(clock))
     )
     handler = wm.closing_windows_handler(stamp, size_us, 0, discard_late=False)
-    store = wm.run_batches(readings, work_dir, handler)
+    store = run_batches(readings, work_dir, handler)
     parts = wm.emitted_and_open(store).groupBy("id", "window_start", "window_end")
     return parts.agg(F.sum("n").alias("n")).select(
         "id",
@@ -175,7 +181,7 @@ def session_window_count_stream(
     """Streaming sessions with a 10-second gap, emitted once the watermark (an hour behind the
     latest event) has passed them."""
     handler = wm.sessions_handler(gap_s, delay_s)
-    store = wm.run_batches(
+    store = run_batches(
         _stream(spark, folder), fresh_dir(spark, "session_window_count_stream"), handler
     )
     return sessions.session_frame(wm.emitted_and_open(store), gap_s)

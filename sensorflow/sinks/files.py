@@ -7,7 +7,7 @@ restarts from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,12 @@ def with_label(df: DataFrame, label: str, column: str = "label") -> DataFrame:
     return df.withColumn(column, F.lit(label))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written to its end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def write_parquet(
     df: DataFrame,
     path: str,

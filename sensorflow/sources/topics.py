@@ -2,24 +2,23 @@
 
 Records carry ``(key, value, topic, partition, offset, timestamp, timestampType)``. A consumer
 that re-reads after a failure delivers some records twice; ``(topic, partition, offset)``
-identifies a record. Records may arrive in any order of their offsets, so the ranges of offsets
-delivered so far are carried between micro-batches, for each topic partition; a record inside one
-of them is a copy. Ranges that touch are joined, so there are few of them however long the stream
-runs.
+identifies a record. Records may arrive in any order of their offsets, and transactions and
+compaction leave gaps between them, so a bitmap for each topic partition marks the offsets
+delivered so far; a record that is marked there is a copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.text import utf8_text
 from sensorflow.operators.parsing import with_parse
 from sensorflow.sources.tables import TOPIC_RECORDS
 from sensorflow.streaming.store import BatchStore
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORDS.fields]
-#: Blocks of 2^20 offsets are joined into ranges by tasks of their own.
-_BLOCK_BITS = 20
+_WORD = ["topic", "partition", "word"]
 
 
 def subscribe(
@@ -48,55 +47,36 @@ def drop_rereads(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def _joined_ranges(ranges: DataFrame, *within: str) -> DataFrame:
-    """Offset ranges (``first``, ``last``) per topic partition, those that touch as one.
+def _joined_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(*_WORD).agg(F.bit_or("marks").alias("marks")).sortWithinPartitions("word")
 
-    Only ranges with equal values in the columns ``within`` are joined.
-    """
-    keys = ["topic", "partition", *within]
-    order = Window.partitionBy(*keys).orderBy("first", "last")
-    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(F.col("first") <= before + 1, 0).otherwise(1)
-    return (
-        ranges.withColumn("starts", starts)
-        .withColumn("range", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "range")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("range", *within)
-    )
 
-
-def drop_rereads_in_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> DataFrame:
+def drop_rereads_in_batch(batch: DataFrame, store: BatchStore) -> DataFrame:
     """Records of one micro-batch that no earlier micro-batch delivered, each once.
 
-    The ranges of offsets delivered so far are carried between micro-batches in the ``offsets``
-    table; copies inside the batch are dropped by key. Offsets are joined within blocks first, so
-    that no task sorts all offsets of a busy topic partition.
+    The offsets delivered so far are state of the job: a bit for each offset, 64 to a row. Only the
+    rows between the batch's lowest and highest offset are read.
     """
-    fresh = drop_rereads(batch)
-    offset = F.col("offset")
-    offsets = fresh.select(
-        "topic", "partition", offset.alias("first"), offset.alias("last"), F.shiftright(offset, _BLOCK_BITS).alias("block")
-    )
-    ranges = _joined_ranges(offsets, "block")
-    carried = store.latest_before("offsets", batch_id)
-    if carried is not None:
-        inside = F.expr(
-            "r.topic = s.topic and r.partition = s.partition and r.offset between s.first and s.last"
-        )
-        fresh = fresh.alias("r").join(carried.alias("s"), inside, "left_anti")
-        ranges = carried.unionByName(ranges)
-    store.write(_joined_ranges(ranges), "offsets", batch_id)
-    return fresh
+    placed = batch.withColumn("word", F.shiftright("offset", 6))
+    mark = F.expr("shiftleft(1L, cast(offset & 63 as int))")
+    fresh = drop_rereads(placed)
+    delivered = store.state("offsets", _joined_marks)
+    if delivered is not None:
+        low, high = placed.agg(F.min("word"), F.max("word")).first()
+        near = delivered.where(F.col("word").between(low, high))
+        before = F.coalesce("marks", F.lit(0)).bitwiseAND(mark) != 0
+        fresh = fresh.join(near, _WORD, "left").where(~before)
+    store.change(_joined_marks(placed.select(*_WORD, mark.alias("marks"))), "offsets", _joined_marks)
+    return fresh.select(*batch.columns)
 
 
 def decoded_values(records: DataFrame) -> DataFrame:
-    """``(partition, offset, value, timestamp)`` with the value decoded as UTF-8, every invalid
-    byte sequence replaced by U+FFFD; a null value stays null."""
+    """``(partition, offset, value, timestamp)`` with the value decoded as UTF-8, each invalid
+    byte replaced by U+FFFD; a null value stays null."""
     return records.select(
         "partition",
         "offset",
-        F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
+        utf8_text(F.col("value")).alias("value"),
         "timestamp",
     )
 
@@ -107,7 +87,7 @@ def parsed_records(records: DataFrame) -> DataFrame:
     Columns: partition, offset, id, ts, temperature, broker_time, value (raw bytes) and
     ``outcome``: ``ok`` for values that parse, ``quarantine`` for null or unparsable ones.
     """
-    text = F.make_valid_utf8(F.col("value").cast("string"))
+    text = utf8_text(F.col("value"))
     parsed = with_parse(records.select("partition", "offset", "timestamp", "value", text.alias("__line")), "__line")
     ok = F.col("value").isNotNull() & F.col("reason").isNull()
     return parsed.select(

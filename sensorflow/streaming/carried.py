@@ -2,11 +2,9 @@
 
 Each micro-batch runs the skew-safe prefix scan of :mod:`sensorflow.operators.prefix` on its
 own rows, JVM-side, so a key with a large share of a batch is still spread over many tasks.
-The totals of every key seen before the batch live in ``carry`` tables (one row per key and batch that changed it);
-they are joined to the batch's rows and combined with the in-batch running values. A batch writes
-the new totals of its own keys only; every few batches all totals are written together, so later
-batches read few tables. Outputs and carry tables are
-written per batch id (see :mod:`sensorflow.streaming.store`), so restarts are exactly-once.
+The totals of every key seen before are state of the job's :class:`BatchStore`; they are joined to
+the batch's rows and combined with the in-batch running values. A batch writes the new totals of
+its own keys only.
 
 This suits keys with many distinct values, such as words or sensors, where a Python function
 per key and micro-batch would cost more than the work itself. Sliding count windows carry, in
@@ -15,15 +13,12 @@ addition, the last rows of every key as context for the next batch.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators import countwindows
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
-from sensorflow.sinks.files import for_each_batch
-from sensorflow.streaming.store import BatchStore
+from sensorflow.streaming.store import BatchStore, latest_rows, run_batches
 
 
 def _merge(kind: str, carry: Column, batch: Column) -> Column:
@@ -40,28 +35,8 @@ def _total(kind: str, expr: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](expr)
 
 
-#: Batches after which the totals of all keys are written together.
-SNAPSHOT_BATCHES = 10
-
-
-def _carried_totals(store: BatchStore, batch_id: int, keys: list[str]) -> DataFrame | None:
-    """The latest totals of every key before ``batch_id``: the last snapshot and later changes."""
-    snapshots = [b for b in store.batch_ids("carry_all") if b < batch_id]
-    since = snapshots[-1] if snapshots else -1
-    changes = [b for b in store.batch_ids("carry") if since < b < batch_id]
-    tables = [(since, "carry_all")] * bool(snapshots) + [(b, "carry") for b in changes]
-    if not tables:
-        return None
-    parts = [store.spark.read.parquet(store.path(name, b)).withColumn("__at", F.lit(b)) for b, name in tables]
-    if len(parts) == 1:
-        return parts[0].drop("__at")
-    values = [c for c in parts[0].columns if c not in (*keys, "__at")]
-    latest = F.max_by(F.struct(*values), "__at").alias("__latest")
-    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(latest).select(*keys, "__latest.*")
-
-
 def running_with_carry(
-    batch: DataFrame, batch_id: int, store: BatchStore, keys: list[str], order: list[str],
+    batch: DataFrame, store: BatchStore, keys: list[str], order: list[str],
     specs: list[Running], bucket_order: str | None = None, bucket_width: int | None = None,
 ) -> DataFrame:
     """The batch's rows with each spec's running value per key over the whole stream so far.
@@ -74,7 +49,8 @@ def running_with_carry(
     totals = batch.groupBy(*keys).agg(
         *[_total(s.kind, s.expr).alias(f"__t_{s.name}") for s in specs]
     )
-    previous = _carried_totals(store, batch_id, keys)
+    latest = latest_rows(*keys)
+    previous = store.state("carry", latest)
     if previous is None:
         changed = totals.select(*keys, *[F.col(f"__t_{s.name}").alias(s.name) for s in specs])
         result = local
@@ -89,9 +65,7 @@ def running_with_carry(
             *[_merge(s.kind, F.col(f"__c_{s.name}"), F.col(f"__t_{s.name}")).alias(s.name)
               for s in specs],
         )
-    store.write(changed, "carry", batch_id)
-    if batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
-        store.write(_carried_totals(store, batch_id + 1, keys), "carry_all", batch_id)
+    store.change(changed, "carry", latest)
     return result
 
 
@@ -104,19 +78,11 @@ def run_running_stream(
     The stream stops when the available input is processed, or keeps running on a
     ``processing_time`` trigger when one is given.
     """
-    spark = stream.sparkSession
-    store = BatchStore(spark, f"{work_dir}/tables")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rows = running_with_carry(batch, batch_id, store, keys, order, specs, bucket_order)
-            store.write(project(rows), "output", batch_id)
-        finally:
-            batch.unpersist()
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        store.write(project(running_with_carry(batch, store, keys, order, specs, bucket_order)), "output")
 
-    store.query = for_each_batch(stream, f"{work_dir}/_checkpoint", each, processing_time)
-    return store
+    return run_batches(stream, work_dir, handle, processing_time)
 
 
 def count_window_means_stream(
@@ -127,40 +93,28 @@ def count_window_means_stream(
     """Sliding count-window means per key over a stream, written to ``output`` per batch.
 
     Row numbers continue across micro-batches through the carried running count. The last
-    ``size - 1`` rows of every key are carried in a ``tail`` table and join the next batch as
-    context rows, so frames that start in an earlier batch are complete. Each batch then runs
+    ``size - 1`` rows of every key are carried in a ``tail`` table and join the key's next rows as
+    context, so frames that start in an earlier batch are complete. Each batch then runs
     the same chunked frames as the table form. Rows without a value are left out.
     """
-    spark = stream.sparkSession
-    store = BatchStore(spark, f"{work_dir}/tables")
     keep = max(size - 1, 0)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        rows = batch.where(F.col(value).isNotNull()).select(key, order, value)
+        numbered = running_with_carry(rows, store, [key], [order], [Running("n", "count", F.lit(1))])
+        both = numbered.select(key, order, value, "n", F.lit(False).alias("halo"))
+        tail = store.state("tail", latest_rows(key))
+        if tail is not None:
+            earlier = tail.join(rows.select(key).distinct(), key, "left_semi")
+            both = both.unionByName(earlier.select(key, order, value, "n", F.lit(True).alias("halo")))
+        both = both.persist()
         try:
-            rows = batch.where(F.col(value).isNotNull()).select(key, order, value)
-            numbered = running_with_carry(
-                rows, batch_id, store, [key], [order], [Running("n", "count", F.lit(1))]
-            )
-            current = numbered.select(key, order, value, "n", F.lit(False).alias("halo"))
-            tail = store.latest_before("tail", batch_id)
-            if tail is not None:
-                current = current.unionByName(
-                    tail.select(key, order, value, "n", F.lit(True).alias("halo"))
-                )
-            both = current.persist()
-            try:
-                placed, frame = countwindows.place_in_chunks(both, size, key, chunk_rows)
-                store.write(
-                    countwindows.means_of_frames(placed, frame, slide, key, value), "output", batch_id
-                )
-                last = both.groupBy(key).agg(F.max("n").alias("__last"))
-                kept = both.join(last, key).where(F.col("n") > F.col("__last") - F.lit(keep))
-                store.write(kept.select(key, order, value, "n"), "tail", batch_id)
-            finally:
-                both.unpersist()
+            placed, frame = countwindows.place_in_chunks(both, size, key, chunk_rows)
+            store.write(countwindows.means_of_frames(placed, frame, slide, key, value), "output")
+            last = both.groupBy(key).agg(F.max("n").alias("__last"))
+            kept = both.join(last, key).where(F.col("n") > F.col("__last") - F.lit(keep))
+            store.change(kept.select(key, order, value, "n"), "tail", latest_rows(key))
         finally:
-            batch.unpersist()
+            both.unpersist()
 
-    store.query = for_each_batch(stream, f"{work_dir}/_checkpoint", each, processing_time)
-    return store
+    return run_batches(stream, work_dir, handle, processing_time)

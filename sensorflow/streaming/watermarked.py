@@ -3,16 +3,14 @@
 For each row, the watermark is the largest event time among all rows that arrived before it
 (of every key), minus a delay. Spark's built-in watermark advances once per micro-batch, so a
 row's fate would depend on where the batch boundaries fall. These jobs instead run per
-micro-batch in ``foreachBatch`` and carry their state between batches in small tables:
+micro-batch in ``foreachBatch`` and carry their state in a :class:`BatchStore`:
 
-* ``watermark``: the largest event time seen so far (one row);
+* ``max_event``: the largest event time seen so far;
 * ``open``: windows or sessions that can still change (bounded by the lateness horizon).
 
 Inside a micro-batch the per-row watermark is the carried maximum combined with a running
 maximum in arrival order, computed by the skew-safe prefix scan, so the result does not depend
-on batch boundaries. Every table a batch writes goes to ``<name>/batch_id=<id>`` and replaces
-what a failed attempt of the same batch wrote, and a batch reads only state written by earlier
-batches. With the stream's own checkpoint this makes restarts exactly-once.
+on batch boundaries.
 
 A window or session is written to ``emitted`` once, when it can no longer change. Those still
 open when the available input is processed stay in the ``open`` table, where a resumed job goes on
@@ -23,35 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators import lateness, sessions
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
-from sensorflow.sinks.files import for_each_batch
-from sensorflow.streaming.store import BatchStore
+from sensorflow.streaming.store import BatchStore, latest_rows
 
-Handler = Callable[[DataFrame, int, BatchStore], None]
-
-
-def run_batches(
-    stream: DataFrame, work_dir: str, handler: Handler,
-    processing_time: str | None = None,
-) -> BatchStore:
-    """Run ``handler(batch, batch_id, store)`` on every micro-batch until the available input is
-    processed. With ``processing_time`` the stream keeps running on that trigger."""
-    spark = stream.sparkSession
-    store = BatchStore(spark, f"{work_dir}/tables")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, batch_id, store)
-        finally:
-            batch.unpersist()
-
-    store.query = for_each_batch(stream, f"{work_dir}/_checkpoint", each, processing_time)
-    return store
+Handler = Callable[[DataFrame, BatchStore], None]
 
 
 def with_seen(
@@ -78,12 +56,6 @@ def new_max(batch_rows: DataFrame, carried: int | None) -> int | None:
     return max(values) if values else None
 
 
-def _latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The row with the largest ``batch_id`` per key."""
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("__r", F.row_number().over(latest)).where("__r = 1").drop("__r", "batch_id")
-
-
 def _sum_nullable(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
@@ -100,8 +72,8 @@ def lateness_handler(
     rows arrive; send dropped rows to ``late``. With ``counts``, also log per-batch row counts
     per window of every row with an event time (no lateness applies to those)."""
 
-    def handle(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
-        carried = store.carried_max(batch_id)
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        carried = store.value("max_event")
         seen = with_seen(batch, F.col(ts) * F.lit(1000), order, carried).persist()
         try:
             end = lateness.window_end_ms(F.col("__event"), size_ms)
@@ -110,17 +82,17 @@ def lateness_handler(
                 "status", lateness.status_for(watermark, end, lateness_ms)
             )
             if tags:
-                store.write(tagged.select(order, key, "window_end_ms", "status"), "tags", batch_id)
+                store.write(tagged.select(order, key, "window_end_ms", "status"), "tags")
             if side:
                 dropped = tagged.where(F.col("status") == lateness.DROPPED)
-                store.write(dropped.select(*batch.columns), "late", batch_id)
+                store.write(dropped.select(*batch.columns), "late")
             if counts:
                 partial = tagged.groupBy(key, "window_end_ms").agg(F.count(F.lit(1)).alias("n"))
-                store.write(partial, "counts", batch_id)
+                store.write(partial, "counts")
             top = new_max(seen, carried)
             if sums:
-                _update_sums(tagged, batch_id, store, key, value, top, delay_ms, lateness_ms)
-            store.write_max(top, batch_id)
+                _update_sums(tagged, store, key, value, top, delay_ms, lateness_ms)
+            store.keep_value("max_event", top)
         finally:
             seen.unpersist()
 
@@ -128,7 +100,7 @@ def lateness_handler(
 
 
 def _update_sums(
-    tagged: DataFrame, batch_id: int, store: BatchStore, key: str, value: str,
+    tagged: DataFrame, store: BatchStore, key: str, value: str,
     top: int | None, delay_ms: int, lateness_ms: int,
 ) -> None:
     partial = (
@@ -136,7 +108,7 @@ def _update_sums(
         .groupBy(key, "window_end_ms")
         .agg(F.count(F.lit(1)).alias("__n"), F.sum(value).alias("__v"))
     )
-    previous = store.latest_before("open", batch_id)
+    previous = store.state("open")
     if previous is None:
         merged = partial.select(
             key, "window_end_ms", F.col("__n").alias("n"), F.col("__v").alias(value),
@@ -151,21 +123,21 @@ def _update_sums(
         )
     merged = merged.persist()
     try:
-        store.write(merged.where("__touched").drop("__touched"), "sums", batch_id)
+        store.write(merged.where("__touched").drop("__touched"), "sums")
         watermark = None if top is None else top - delay_ms
         still_open = merged.drop("__touched")
         if watermark is not None:
             still_open = still_open.where(
                 F.lit(watermark) < F.col("window_end_ms") - 1 + F.lit(int(lateness_ms))
             )
-        store.write(still_open, "open", batch_id)
+        store.keep(still_open, "open")
     finally:
         merged.unpersist()
 
 
 def final_sums(store: BatchStore, key: str = "id") -> DataFrame:
     """The latest emitted sum per key and window."""
-    return _latest_rows(store.read_all("sums"), [key, "window_end_ms"])
+    return latest_rows(key, "window_end_ms")(store.read_all("sums")).drop("batch_id")
 
 
 # Windows emitted once, when the watermark passes their end ---------------------------------
@@ -185,23 +157,17 @@ def closing_windows_handler(
     back over the end of an emitted window, its late rows are emitted as a further part.
     """
 
-    def handle(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
-        carried = store.carried_max(batch_id)
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        carried = store.value("max_event")
         seen = with_seen(batch, event(), order, carried).persist()
         try:
-            start = F.col("__event") - F.pmod(F.col("__event"), F.lit(int(size)))
-            windows = seen.withColumn("window_start", start).withColumn(
-                "window_end", start + F.lit(int(size))
-            )
+            windows = _in_windows(seen, size)
             if discard_late:
-                windows = windows.where(
-                    F.col("__seen").isNull()
-                    | (F.col("__seen") - F.lit(int(delay)) < F.col("window_end"))
-                )
+                windows = _in_time(windows, delay)
             partial = windows.groupBy(key, "window_start", "window_end").agg(
                 F.count(F.lit(1)).alias("__n")
             )
-            previous = store.latest_before("open", batch_id)
+            previous = store.state("open")
             if previous is None:
                 merged = partial.withColumnRenamed("__n", "n")
             else:
@@ -216,24 +182,81 @@ def closing_windows_handler(
                     closed = F.lit(False)
                 else:
                     closed = F.col("window_end") <= F.lit(int(top) - int(delay))
-                store.write(merged.where(closed), "emitted", batch_id)
-                store.write(merged.where(~closed), "open", batch_id)
+                store.write(merged.where(closed), "emitted")
+                store.keep(merged.where(~closed), "open")
             finally:
                 merged.unpersist()
-            store.write_max(top, batch_id)
+            store.keep_value("max_event", top)
         finally:
             seen.unpersist()
 
     return handle
 
 
+def _in_windows(seen: DataFrame, size: int) -> DataFrame:
+    start = F.col("__event") - F.pmod(F.col("__event"), F.lit(int(size)))
+    return seen.withColumn("window_start", start).withColumn("window_end", start + F.lit(int(size)))
+
+
+def _in_time(windows: DataFrame, delay: int) -> DataFrame:
+    """Rows that arrive before the watermark reaches their window's end."""
+    watermark = F.col("__seen") - F.lit(int(delay))
+    return windows.where(F.col("__seen").isNull() | (watermark < F.col("window_end")))
+
+
 def emitted_and_open(store: BatchStore) -> DataFrame:
     """What was emitted, and as it stands now what is still open."""
-    emitted = store.read_all("emitted").drop("batch_id")
+    emitted = store.read_output("emitted")
     still_open = store.latest("open")
     return emitted if still_open is None else emitted.unionByName(still_open)
 
 
+# A function of whole windows ------------------------------------------------------------------
+
+
+def _applied(rows: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, key: str) -> DataFrame:
+    return rows.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)
+
+
+def window_function_handler(
+    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, size: int, delay: int,
+    key: str = "id", order: str = "seq", ts: str = "ts",
+) -> Handler:
+    """Call ``fn`` once for each key and window, with all its rows, after the window has closed.
+
+    The rows have their own columns and ``window_start`` and ``window_end``, in no certain order;
+    ``fn`` returns rows of ``schema``. Rows are discarded and windows close as in
+    :func:`closing_windows_handler`. The rows of open windows are carried between micro-batches.
+    One window of one key is held in memory at a time.
+    """
+
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        carried = store.value("max_event")
+        seen = with_seen(batch, F.col(ts), order, carried).persist()
+        try:
+            rows = _in_time(_in_windows(seen, size), delay).drop("__event", "__seen")
+            previous = store.state("open")
+            if previous is not None:
+                rows = previous.unionByName(rows)
+            top = new_max(seen, carried)
+            closed = F.lit(False) if top is None else F.col("window_end") <= F.lit(int(top) - int(delay))
+            store.write(_applied(rows.where(closed), fn, schema, key), "emitted")
+            store.keep(rows.where(~closed), "open")
+            store.keep_value("max_event", top)
+        finally:
+            seen.unpersist()
+
+    return handle
+
+
+def window_results(
+    store: BatchStore, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, key: str = "id"
+) -> DataFrame:
+    """What ``fn`` gave for closed windows, and what it gives for the open ones as they stand."""
+    emitted, still_open = store.read_output("emitted"), store.latest("open")
+    return emitted if still_open is None else emitted.unionByName(_applied(still_open, fn, schema, key))
+
+
 # Sessions ------------------------------------------------------------------------------------
 
 
@@ -247,15 +270,15 @@ def sessions_handler(
     reach it.
     """
 
-    def handle(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
-        carried = store.carried_max(batch_id)
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        carried = store.value("max_event")
         seen = with_seen(batch, F.col(ts), order, carried).persist()
         try:
             kept = seen.where(
                 F.col("__seen").isNull() | (F.col(ts) >= F.col("__seen") - F.lit(int(delay)))
             )
             intervals = sessions.rows_as_intervals(kept, key, ts, order)
-            previous = store.latest_before("open", batch_id)
+            previous = store.state("open")
             if previous is not None:
                 carried_sessions = previous.select(
                     key, "first", "last", "n",
@@ -269,11 +292,11 @@ def sessions_handler(
                     closed = F.lit(False)
                 else:
                     closed = F.lit(int(top) - int(delay)) > F.col("last") + F.lit(int(gap))
-                store.write(merged.where(closed), "emitted", batch_id)
-                store.write(merged.where(~closed), "open", batch_id)
+                store.write(merged.where(closed), "emitted")
+                store.keep(merged.where(~closed), "open")
             finally:
                 merged.unpersist()
-            store.write_max(top, batch_id)
+            store.keep_value("max_event", top)
         finally:
             seen.unpersist()
 

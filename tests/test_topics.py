@@ -1,4 +1,6 @@
+import codecs
 import datetime as dt
+import itertools
 import json
 import os
 
@@ -6,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.functions.text import utf8_text
 from sensorflow.plans import topics as topic_plans
 from sensorflow.sinks.keyed import HashWriter, JdbcUpsert, KeyedLog
 from sensorflow.sources import topics
@@ -33,7 +36,7 @@ def test_topic_values_decode_and_dedupe(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "sensor_messages.parquet")).to_pylist()
     expected = {}
     for r in table:
-        value = None if r["value"] is None else r["value"].decode("utf-8", errors="replace")
+        value = None if r["value"] is None else r["value"].decode("utf-8", errors="each_byte")
         expected[(r["partition"], r["offset"])] = value
     assert len(table) > len(expected) == len(got)
     assert {k: v[0] for k, v in got.items()} == expected
@@ -61,6 +64,18 @@ def test_topic_to_db_matches_batch(spark, sf001):
     assert got.exceptAll(expected).count() == 0
 
 
+codecs.register_error("each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
+
+
+def test_each_invalid_byte_is_marked(spark):
+    # Made-up bytes: whole, cut, overlong and surrogate sequences in every order.
+    parts = [b"a", b"\xe2\x82\xac", b"\xe2\x82", b"\x80", b"\xf0\x9f\x98\x80", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80", b"\n"]
+    data = [b"".join(p) for p in itertools.product(parts, repeat=3)]
+    rows = spark.createDataFrame([(d,) for d in [*data, None]], "data binary")
+    got = [r.text for r in rows.select(utf8_text(F.col("data")).alias("text")).collect()]
+    assert got == [*(d.decode("utf-8", "each_byte") for d in data), None]
+
+
 def _records(rows):
     t0 = dt.datetime(2026, 3, 2)
     return [dict(key=None, value=v, topic="sensor", partition=p, offset=o,
@@ -81,7 +96,7 @@ def test_rereads_dropped_across_batches(spark, scratch):
         release([path], watched, i)
         stream = spark.readStream.schema(SCHEMAS["sensor_messages"]).option("maxFilesPerTrigger", 1).parquet(watched)
         store = topic_plans.ingest_topic(stream, work)
-    assert store.batch_ids("offsets") == [0, 1]
+    assert store.last_batch() == 1
     ok = sorted((r.partition, r.offset, r.id) for r in topic_plans.topic_readings(store).collect())
     assert ok == [(0, 10, "sensor_1"), (0, 11, "sensor_1"), (0, 12, "sensor_2")]
     bad = sorted((r.partition, r.offset) for r in topic_plans.topic_quarantine(store).collect())
@@ -94,28 +109,32 @@ def test_records_out_of_offset_order_arrive_once(spark, sf001, scratch):
     records.repartition(3, "timestamp", "offset").write.parquet(watched)
     records.limit(500).write.mode("append").parquet(watched)
     stream = spark.readStream.schema(SCHEMAS["sensor_messages"]).option("maxFilesPerTrigger", 1).parquet(watched)
-    got = topic_plans.topic_values(stream, os.path.join(scratch, "work")).select("partition", "offset")
+    got = topic_plans.topic_values(stream, os.path.join(scratch, "work")).read_output().select("partition", "offset")
     expected = records.select("partition", "offset").distinct()
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
 
 
-def test_offsets_are_joined_within_blocks_first(spark, monkeypatch):
-    written = []
-    monkeypatch.setattr(BatchStore, "latest_before", lambda *_: None)
-    monkeypatch.setattr(BatchStore, "write", lambda _, ranges, *__: written.append(ranges))
-    edge = 1 << 20
-    offsets = spark.range(edge - 50, edge + 50).union(spark.range(3 * edge, 3 * edge + 5))
-    batch = offsets.selectExpr("'sensor' as topic", "0 as partition", "id as offset")
-    topics.drop_rereads_in_batch(batch, 0, BatchStore.__new__(BatchStore))
-    assert sorted((r["first"], r["last"]) for r in written[0].collect()) == [(edge - 50, edge + 49), (3 * edge, 3 * edge + 4)]
-    # The window nearest to the records, last in the plan, must not hold a whole topic partition.
-    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
-    assert "block" in [line for line in plan.splitlines() if "Window [" in line][-1]
+def test_gaps_between_offsets_cost_nothing(spark, scratch):
+    # Made-up records with a gap after each, as transactions leave them; the third batch repeats
+    # the end of the second one and the offset 1, read long before.
+    def batch(*offsets):
+        return spark.createDataFrame([("sensor", 0, o) for o in offsets], "topic string, partition int, offset long")
+
+    store, fresh = BatchStore(spark, scratch), []
+
+    def handle(records, store):
+        fresh.append(sorted(r.offset for r in topics.drop_rereads_in_batch(records, store).collect()))
+
+    for b, offsets in enumerate((range(1, 2001, 2), range(2001, 4001, 2), (3997, 3999, 4001, 1, 1, 2))):
+        store.run(batch(*offsets), b, handle)
+    assert [len(f) for f in fresh] == [1000, 1000, 2] and fresh[2] == [2, 4001]
+    # A row of state holds 64 offsets, with or without gaps.
+    assert spark.read.parquet(store.path("offsets", 1)).count() <= 2000 // 64 + 1
 
 
 def test_a_failed_state_listing_is_an_error(spark):
     with pytest.raises(Exception, match="no-such-scheme"):
-        BatchStore(spark, "no-such-scheme://bucket/job").batch_ids("carry")
+        BatchStore(spark, "no-such-scheme://bucket/job").last_batch()
 
 
 def test_keyed_log_replay_is_idempotent(spark, scratch):

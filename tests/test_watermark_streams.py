@@ -8,6 +8,7 @@ from sensorflow.plans import watermark_streams as ws
 from sensorflow.plans import windowing
 from sensorflow.sources.tables import SCHEMAS, read_table
 from sensorflow.streaming import watermarked as wm
+from sensorflow.streaming.store import run_batches
 from tests.oracle import assert_same
 from tests.staging import release, split_in_order
 
@@ -29,7 +30,7 @@ def test_watermark_stream_queries_match_sql(spark, sf001, query, sql, key):
 
 def _emitted_rows(store, before):
     """Rows emitted so far; everything emitted before a resume must still be among them."""
-    if not store.batch_ids("emitted"):
+    if not os.path.exists(f"{store.root}/emitted"):
         return []
     now = [tuple(r) for r in store.read_all("emitted").collect()]
     assert before is None or set(before) <= set(now)
@@ -46,14 +47,14 @@ def _staged_runs(spark, scratch, sf001, handler, files=5):
     for start, chunk in ((0, parts[:half]), (half, parts[half:])):
         release(chunk, watched, start)
         stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(watched)
-        store = wm.run_batches(stream, work, handler)
+        store = run_batches(stream, work, handler)
         emitted = _emitted_rows(store, emitted)
     return store
 
 
 def test_lateness_job_over_many_batches(spark, sf001, scratch):
     store = _staged_runs(spark, scratch, sf001, wm.lateness_handler(tags=True, counts=True))
-    assert len(store.batch_ids("watermark")) == 5
+    assert store.last_batch() == 4
     assert assert_same(store.read_all("tags").select("seq", "id", "window_end_ms", "status"),
                        sf001, late_plans.LATE_DATA_TAGS_SQL, ["seq"]) > 0
     assert assert_same(wm.final_sums(store).select("id", "window_end_ms", "n", "temperature"),
@@ -108,3 +109,12 @@ def test_window_job_writes_each_output_and_resumes(spark, sf001, scratch):
         ("late_readings", late_plans.LATE_SIDE_OUTPUT_SQL, ["seq"]),
     ):
         assert assert_same(spark.read.parquet(f"{written}/{name}"), sf001, sql, key) > 0, name
+
+
+def test_window_job_completes_an_interrupted_output(spark, sf001, scratch):
+    watched, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    release(split_in_order(spark, read_table(spark, sf001, "sensor_readings"), watched, 1, "seq"), watched)
+    # An empty folder is what a write leaves that was interrupted at its start.
+    os.makedirs(os.path.join(out, "tables", "after-batch-0", "late_readings"))
+    written = ws.run_time_window_job(spark, watched, out)
+    assert assert_same(spark.read.parquet(f"{written}/late_readings"), sf001, late_plans.LATE_SIDE_OUTPUT_SQL, ["seq"]) > 0

@@ -1,22 +1,18 @@
 """User-supplied functions, for logic that built-in expressions cannot state.
 
 Prefer a :class:`~pyspark.sql.Column` expression where one exists: it stays in the JVM and in
-whole-stage code generation. These helpers run user Python on Arrow batches (pandas), never
-row at a time:
+whole-stage code generation. These helpers run user Python on Arrow batches:
 
 * :func:`scalar` and :func:`predicate`: one value to one value, vectorised.
-* :func:`flat_map`: one row to any number of rows.
-* :func:`fold_per_key`: an ordered fold per key that emits every step. A key's rows meet in
-  one call, so a key holding a large share of the rows loads one task; associative folds
-  (sums, maxima, counts) should use :mod:`sensorflow.operators.prefix` instead.
-* :func:`mergeable_aggregate`: a user aggregate with partial results per batch, merged per key,
-  so only the partials are shuffled.
-* :func:`window_apply`: a function of a key, a window and all the window's rows.
+* :func:`expand`: one row to any number of rows, by a table function.
+
+Logic over the rows of a key in order, whole windows and mergeable aggregates are in
+:mod:`sensorflow.operators.folds`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,52 +29,15 @@ def predicate(fn: Callable[[pd.Series], pd.Series]) -> Callable[..., Column]:
     return F.pandas_udf(fn, "boolean")
 
 
-def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Rows to any number of rows: ``fn`` maps each Arrow batch to the rows it produces."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-
-    return df.mapInPandas(run, schema)
-
-
-def fold_per_key(
-    df: DataFrame, key: str, order: str,
-    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-) -> DataFrame:
-    """``fn`` receives all rows of one key sorted by ``order`` and returns the rows to emit."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        return fn(rows.sort_values(order, kind="stable", ignore_index=True))
+def expand(df: DataFrame, fn: Callable[..., Iterable[tuple]], arguments: list[str], columns: str) -> DataFrame:
+    """Join each row to the rows that ``fn`` gives for its ``arguments``; none drop the row.
 
-    return df.groupBy(key).applyInPandas(run, schema)
-
-
-def mergeable_aggregate(
-    df: DataFrame, keys: list[str],
-    partial: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: str,
-    final: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-) -> DataFrame:
-    """A user aggregate in two phases.
-
-    ``partial(rows)`` turns one Arrow batch into accumulator rows, at most one per key (it must
-    return ``keys`` columns), so a task holds one batch at a time. ``final(accumulators)`` receives every accumulator row of one key
-    and returns its result rows. Only accumulators cross the shuffle.
+    ``columns`` names the columns that ``fn`` adds, and their types.
     """
 
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                yield partial(rows)
-
-    partials = df.mapInPandas(per_batch, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(final, schema)
-
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
 
-def window_apply(
-    df: DataFrame, key: str, window: Column,
-    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-) -> DataFrame:
-    """``fn`` receives all rows of one key and one window (column ``window``) at once."""
-    return df.withColumn("window", window).groupBy(key, "window").applyInPandas(fn, schema)
+    table = F.udtf(Rows, returnType=columns, useArrow=True)
+    return df.lateralJoin(table(*[F.col(a).outer() for a in arguments]))

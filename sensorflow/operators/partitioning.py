@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 import logging
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -32,6 +35,47 @@ def partition_by_key(df: DataFrame, partitions: int, key: str = "id") -> DataFra
     )
 
 
+def _dealt(sizes: list[tuple[int, int]], parts: int) -> list[tuple[int, list[int], list[int]]]:
+    """Deal keys to ``parts``, largest first, each to the part that has the fewest rows by then.
+
+    ``sizes`` holds numbers of rows and how many keys have them. Keys of one size are dealt
+    together: they take the lowest of the levels that the parts reach in steps of that size.
+    Returns, for each size, the parts that receive keys and the number of the first key of each.
+    """
+    loads, dealt = [0] * parts, []
+    for size, keys in sorted(sizes, reverse=True):
+        low, high = min(loads), max(loads) + size * keys
+        while low < high:  # the highest level below which no more than all keys find a place
+            level = (low + high + 1) // 2
+            low, high = (level, high) if sum(max(0, -((load - level) // size)) for load in loads) <= keys else (low, level - 1)
+        taken = [max(0, -((load - low) // size)) for load in loads]
+        for part in [p for p in range(parts) if loads[p] + taken[p] * size == low][: keys - sum(taken)]:
+            taken[part] += 1
+        used = [p for p in range(parts) if taken[p]]
+        dealt.append((size, used, list(accumulate((taken[p] for p in used[:-1]), initial=0))))
+        loads = [load + n * size for load, n in zip(loads, taken, strict=True)]
+    return dealt
+
+
+def balance_by_key(df: DataFrame, partitions: int, key: str = "id") -> DataFrame:
+    """Deal keys over ``partitions`` so that these have nearly equal numbers of rows, each key whole.
+
+    Adds ``part``, the partition of each row. A part without its smallest key has no more rows than
+    any other part. Only the numbers of keys of each size reach the driver; for n rows there are
+    fewer than the square root of 2n different sizes, however many keys there are.
+    """
+    place = F.shiftright(F.xxhash64(key), 2)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("size")).withColumn("place", place)
+    sizes = [tuple(r) for r in counts.groupBy("size").agg(F.count(F.lit(1))).collect()]
+    dealt = df.sparkSession.createDataFrame(_dealt(sizes, int(partitions)), "size long, parts array<int>, firsts array<long>")
+    width = bucket_width_for(counts, "place")
+    number = Running("number", "count", F.lit(1), inclusive=False)
+    numbered = running(counts, ["size"], ["place", key], bucket_by_width("place", width), [number])
+    part = F.expr("parts[size(filter(firsts, f -> f <= number)) - 1]")
+    parts = numbered.join(dealt, "size").select(key, part.alias("part"))
+    return df.join(parts, key).select(*df.columns, "part").repartitionById(int(partitions), "part")
+
+
 def map_with_lifecycle(
     df: DataFrame,
     fn: Callable[[pd.DataFrame, int, Any], pd.DataFrame],

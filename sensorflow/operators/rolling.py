@@ -4,7 +4,7 @@ These are the table forms of keyed streaming aggregates: a running sum, a runnin
 running arg-max that carries the whole hottest record, and a level built from increments.
 All run on the skew-safe prefix scan of :mod:`sensorflow.operators.prefix`. Final per-key values
 (the last row of a running aggregate) are plain grouped aggregates instead, which Spark combines
-partially before shuffling.
+partially before shuffling. A key may be one column or several.
 """
 
 from __future__ import annotations
@@ -19,8 +19,12 @@ def _bucket(df: DataFrame, order: str, bucket_width: int | None):
     return bucket_by_width(order, bucket_width or bucket_width_for(df, order))
 
 
+def _names(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def running_sum(
-    df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
+    df: DataFrame, key: str | list[str] = "id", order: str = "seq", value: str = "temperature",
     name: str = "total", bucket_width: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of non-null ``value`` of the key's rows up to this one.
@@ -28,18 +32,18 @@ def running_sum(
     Null until the key's first non-null value; NaN from the first NaN on.
     """
     return running(
-        df, [key], [order], _bucket(df, order, bucket_width),
+        df, _names(key), [order], _bucket(df, order, bucket_width),
         [Running(name, "sum", F.col(value))],
     )
 
 
 def running_max(
-    df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
+    df: DataFrame, key: str | list[str] = "id", order: str = "seq", value: str = "temperature",
     name: str = "running_max", bucket_width: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the largest non-null ``value`` so far (NaN above every number)."""
     return running(
-        df, [key], [order], _bucket(df, order, bucket_width),
+        df, _names(key), [order], _bucket(df, order, bucket_width),
         [Running(name, "max", F.col(value))],
     )
 
@@ -57,14 +61,14 @@ def _hottest(value: str, order: str, carried: list[str]):
 
 
 def running_hottest(
-    df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
+    df: DataFrame, key: str | list[str] = "id", order: str = "seq", value: str = "temperature",
     carried: tuple[str, ...] = ("ts",), bucket_width: int | None = None,
 ) -> DataFrame:
     """Add the whole hottest row so far of each key: ``max_<order>``, ``max_<carried>...`` and
     ``max_<value>``. Ties keep the earliest row; rows without a value are never the maximum.
     """
     with_best = running(
-        df, [key], [order], _bucket(df, order, bucket_width),
+        df, _names(key), [order], _bucket(df, order, bucket_width),
         [Running("__best", "max", _hottest(value, order, list(carried)))],
     )
     return with_best.select(

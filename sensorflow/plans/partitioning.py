@@ -24,6 +24,11 @@ def partition_by_sensor(spark: SparkSession, folder: str, partitions: int = 4) -
     return partitioning.partition_by_key(_readings(spark, folder), partitions)
 
 
+def balanced_sensor_partitions(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
+    """Readings in partitions of nearly equal size that hold each sensor whole."""
+    return partitioning.balance_by_key(_readings(spark, folder), partitions)
+
+
 def id_length_by_task(spark: SparkSession, folder: str, parallelism: int = 4) -> DataFrame:
     """Sensor id lengths computed by ``parallelism`` tasks, each row tagged with its task."""
     return partitioning.id_lengths_by_task(_readings(spark, folder), parallelism)

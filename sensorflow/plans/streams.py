@@ -10,12 +10,13 @@ goes on after the last row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import words
 from sensorflow.operators.prefix import Running
 from sensorflow.operators.routing import NORMAL, WARNING, is_high
+from sensorflow.plans.analysis import FIRST_SECOND, LAST_SECOND
 from sensorflow.session import fresh_dir, prepare, use_rocksdb_state
 from sensorflow.sinks.files import for_each_batch, run_query, write_parquet
 from sensorflow.sources.ordered import read_ordered_stream
@@ -35,6 +36,18 @@ p AS (SELECT *, lag(status, 1, 'normal') OVER (PARTITION BY id ORDER BY seq) AS
 SELECT seq, id, ts, temperature, status FROM p WHERE status <> before
 """
 
+DAILY_RECORD_HIGHS_SQL = f"""
+WITH r AS (
+  SELECT seq, id, CAST(to_timestamp(ts) AS DATE) AS day, temperature FROM sensor_readings
+  WHERE temperature IS NOT NULL AND CAST(temperature AS VARCHAR) <> 'nan'
+    AND ts BETWEEN {FIRST_SECOND} AND {LAST_SECOND}),
+p AS (
+  SELECT *, max(temperature) OVER (PARTITION BY id, day ORDER BY seq
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+  FROM r)
+SELECT * FROM p WHERE previous IS NULL OR temperature > previous
+"""
+
 INCREMENTS_SOURCE_STREAM_SQL = "SELECT seq, id, ts_ms, delta FROM sensor_increments"
 
 
@@ -107,6 +120,30 @@ def temperature_alerts(
     )
 
 
+def record_highs(
+    readings: DataFrame, work_dir: str, keys: dict[str, Column], processing_time: str | None = None
+) -> BatchStore:
+    """Stream readings; those that are hotter than all earlier ones with the same ``keys``.
+
+    ``keys`` names the columns or expressions that group the readings. ``previous`` is the record
+    that a reading breaks, null for a group's first. Readings without a temperature are skipped.
+    """
+    valued = readings.where("temperature is not null and not isnan(temperature)").withColumns(keys)
+    previous = Running("previous", "max", F.col("temperature"), inclusive=False)
+    broken = F.col("previous").isNull() | (F.col("temperature") > F.col("previous"))
+    return carried.run_running_stream(
+        valued, work_dir, list(keys), ["seq"], [previous],
+        lambda rows: rows.where(broken).select("seq", *keys, "temperature", "previous"), processing_time=processing_time,
+    )
+
+
+def daily_record_highs(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that are the hottest of their sensor so far on their day."""
+    dated = _readings_stream(spark, folder).where(F.col("ts").between(FIRST_SECOND, LAST_SECOND))
+    keys = {"id": F.col("id"), "day": F.timestamp_seconds("ts").cast("date")}
+    return record_highs(dated, fresh_dir(spark, "daily_record_highs"), keys).read_output()
+
+
 def stream_levels(
     increments: DataFrame, baselines: DataFrame, work_dir: str, processing_time: str | None = None
 ) -> BatchStore:

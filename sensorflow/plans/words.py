@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.udfs import expand
 from sensorflow.operators import words
 from sensorflow.session import fresh_dir, prepare
 from sensorflow.sinks.files import write_parquet
@@ -45,6 +49,19 @@ ranked AS (
 SELECT file_name, rank, word, n, files, score FROM ranked WHERE rank <= 10
 """
 
+LINE_SENTENCES_SQL = r"""
+WITH pieces AS (
+  SELECT line_id, list_filter(list_transform(
+    string_split(regexp_replace(line, '([.!?…])[\x09-\x0D ]+', '\1' || chr(1), 'g'), chr(1)),
+    lambda p: regexp_replace(p, '^[\x09-\x0D ]+|[\x09-\x0D ]+$', '', 'g')), lambda p: p <> '') AS found
+  FROM word_lines)
+SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, found[i] AS sentence
+FROM pieces, LATERAL (SELECT unnest(range(1, len(found) + 1)) AS i)
+"""
+
+_WHITE = "\t\n\v\f\r "
+_SENTENCE_END = re.compile(rf"(?<=[.!?…])[{_WHITE}]+")
+
 
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
@@ -97,3 +114,18 @@ def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten words that best characterise each text file."""
     prepare(spark)
     return words.file_keywords(read_table(spark, folder, "word_lines"))
+
+
+def sentences(line: str) -> Iterable[str]:
+    """Pieces that end after full stops, question or exclamation marks before white space."""
+    return filter(None, (piece.strip(_WHITE) for piece in _SENTENCE_END.split(line)))
+
+
+def split_lines(lines: DataFrame, rule: Callable[[str], Iterable[str]] = sentences) -> DataFrame:
+    """``(line_id, pos, sentence)`` for every piece that ``rule`` gives for a line, in its order."""
+    return expand(lines.select("line_id", "line"), lambda line: enumerate(rule(line)), ["line"], "pos int, sentence string").drop("line")
+
+
+def line_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentences of each text line."""
+    return split_lines(read_table(prepare(spark), folder, "word_lines"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.operators import countwindows
+from sensorflow.operators import countwindows, folds
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
 from sensorflow.streaming.store import BatchStore, latest_rows, run_batches
 
@@ -118,3 +118,27 @@ def count_window_means_stream(
             both.unpersist()
 
     return run_batches(stream, work_dir, handle, processing_time)
+
+
+def run_fold_stream(
+    stream: DataFrame, work_dir: str, keys: list[str], order: list[str], rule: folds.Rule,
+    output: str, state: str, processing_time: str | None = None,
+) -> BatchStore:
+    """Fold the rows of each key in order, as :func:`folds.fold_in_order` does, over a stream.
+
+    Each batch takes up the states of its own keys and writes its output rows to ``output``.
+    """
+    latest = latest_rows(*keys)
+
+    def handle(batch: DataFrame, store: BatchStore) -> None:
+        carried = store.state("folds", latest)
+        if carried is not None:
+            carried = carried.join(batch.select(*keys).distinct(), keys, "left_semi")
+        folded = folds.fold_in_order(batch, keys, order, rule, output, state, carried).persist()
+        try:
+            store.write(folds.outputs(folded), "output")
+            store.change(folded.where("last").select(*keys, "state"), "folds", latest)
+        finally:
+            folded.unpersist()
+
+    return run_batches(stream, work_dir, handle, processing_time)

@@ -21,11 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.operators import lateness, sessions
+from sensorflow.operators import folds, lateness, sessions
 from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_for, running
 from sensorflow.streaming.store import BatchStore, latest_rows
 
@@ -214,18 +213,20 @@ def emitted_and_open(store: BatchStore) -> DataFrame:
 # A function of whole windows ------------------------------------------------------------------
 
 
-def _applied(rows: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, key: str) -> DataFrame:
-    return rows.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)
+WindowFunction = Callable[[list[dict]], list[dict]]
+
+
+def _applied(rows: DataFrame, fn: WindowFunction, output: str, key: str, order: str, ts: str) -> DataFrame:
+    return folds.apply_to_groups(rows, [key, "window_end"], [ts, order], fn, output)
 
 
 def window_function_handler(
-    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, size: int, delay: int,
-    key: str = "id", order: str = "seq", ts: str = "ts",
+    fn: WindowFunction, output: str, size: int, delay: int, key: str = "id", order: str = "seq", ts: str = "ts",
 ) -> Handler:
     """Call ``fn`` once for each key and window, with all its rows, after the window has closed.
 
-    The rows have their own columns and ``window_start`` and ``window_end``, in no certain order;
-    ``fn`` returns rows of ``schema``. Rows are discarded and windows close as in
+    The rows are dicts of the columns, ``window_start`` and ``window_end``, in order of event time;
+    ``fn`` returns rows of ``output``. Rows are discarded and windows close as in
     :func:`closing_windows_handler`. The rows of open windows are carried between micro-batches.
     One window of one key is held in memory at a time.
     """
@@ -240,7 +241,7 @@ def window_function_handler(
                 rows = previous.unionByName(rows)
             top = new_max(seen, carried)
             closed = F.lit(False) if top is None else F.col("window_end") <= F.lit(int(top) - int(delay))
-            store.write(_applied(rows.where(closed), fn, schema, key), "emitted")
+            store.write(_applied(rows.where(closed), fn, output, key, order, ts), "emitted")
             store.keep(rows.where(~closed), "open")
             store.keep_value("max_event", top)
         finally:
@@ -250,11 +251,11 @@ def window_function_handler(
 
 
 def window_results(
-    store: BatchStore, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, key: str = "id"
+    store: BatchStore, fn: WindowFunction, output: str, key: str = "id", order: str = "seq", ts: str = "ts"
 ) -> DataFrame:
     """What ``fn`` gave for closed windows, and what it gives for the open ones as they stand."""
     emitted, still_open = store.read_output("emitted"), store.latest("open")
-    return emitted if still_open is None else emitted.unionByName(_applied(still_open, fn, schema, key))
+    return emitted if still_open is None else emitted.unionByName(_applied(still_open, fn, output, key, order, ts))
 
 
 # Sessions ------------------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from tests.staging import release, split_in_order
         (streams.rolling_hottest_reading_stream, rolling_plans.ROLLING_HOTTEST_READING_SQL, ["seq"]),
         (streams.count_window_mean_stream, windowing.COUNT_WINDOW_MEAN_SQL, ["id", "n"]),
         (streams.sensor_level_stream, rolling_plans.SENSOR_LEVEL_SQL, ["seq"]),
+        (streams.daily_record_highs, streams.DAILY_RECORD_HIGHS_SQL, ["seq"]),
         (streams.running_word_count, word_plans.RUNNING_WORD_COUNT_SQL, ["line_id", "pos"]),
     ],
 )

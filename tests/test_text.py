@@ -141,3 +141,11 @@ def test_text_folder_jobs(spark, scratch):
     branches = spark.read.parquet(os.path.join(scratch, "branches"))
     assert branches.where("branch = 'len'").count() == 5
     assert [r.text for r in branches.where("branch = 'prefix'").collect()] == ["sensor_1,1547718199,35.8\r"]
+
+
+def test_sentences_follow_the_callers_rule(spark, sf001):
+    assert list(word_plans.sentences(" Hot today?! Yes\u2026 v1.2 runs")) == ["Hot today?!", "Yes\u2026", "v1.2 runs"]
+    assert assert_same(word_plans.line_sentences(spark, sf001), sf001, word_plans.LINE_SENTENCES_SQL, ["line_id", "pos"]) > 0
+    lines = spark.createDataFrame([(1, "a;b"), (2, "")], "line_id long, line string")
+    got = word_plans.split_lines(lines, lambda line: [p for p in line.split(";") if p])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 0, "a"), (1, 1, "b")]

@@ -1,8 +1,6 @@
-import pandas as pd
 from pyspark.sql import functions as F
 
 from sensorflow.functions import udfs
-from sensorflow.operators import rolling, windows
 from sensorflow.sources.collections import readings_from_list, values_from_list
 
 # Literal readings and numbers as a job would list them inline; made up for the test.
@@ -25,56 +23,10 @@ def test_scalar_and_predicate_match_builtins(spark):
     assert sorted(got) == sorted(expected)
 
 
-def test_flat_map_matches_split(spark):
-    df = spark.createDataFrame([("a,b",), ("c",)], "line string")
-
-    def fields(batch):
-        rows = [(f,) for line in batch["line"] for f in line.split(",")]
-        return pd.DataFrame(rows, columns=["field"])
-
-    got = sorted(r.field for r in udfs.flat_map(df, fields, "field string").collect())
-    assert got == ["a", "b", "c"]
-
-
-def test_fold_per_key_matches_running_max(spark):
-    rows = [(1, "k", 100, 30.0), (2, "k", 105, 35.0), (3, "k", 103, 35.0), (4, "k", 101, 20.0), (5, "j", 7, 1.0)]
-    df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
-
-    def fold(rows):
-        return pd.DataFrame({"seq": rows["seq"], "m": rows["temperature"].cummax()})
-
-    got = sorted(tuple(r) for r in udfs.fold_per_key(df, "id", "seq", fold, "seq long, m double").collect())
-    built_in = sorted((r.seq, r.running_max) for r in rolling.running_max(df).collect())
-    assert got == built_in
-
-
-def test_mergeable_aggregate_matches_avg(spark):
-    df = spark.range(0, 1000).select((F.col("id") % 7).cast("string").alias("k"), F.col("id").cast("double").alias("v")).repartition(5)
-
-    def partial(rows):
-        g = rows.groupby("k")["v"].agg(["sum", "count"]).reset_index()
-        return g.rename(columns={"sum": "s", "count": "c"})
-
-    def final(acc):
-        return pd.DataFrame({"k": [acc["k"].iloc[0]], "mean": [acc["s"].sum() / acc["c"].sum()]})
-
-    got = {r.k: r.mean for r in udfs.mergeable_aggregate(df, ["k"], partial, "k string, s double, c long", final, "k string, mean double").collect()}
-    expected = {r.k: r.m for r in df.groupBy("k").agg(F.avg("v").alias("m")).collect()}
-    assert got == expected
-
-
-def test_window_apply_matches_window_counts(spark):
-    df = readings_from_list(spark, READINGS + [("sensor_1", 1547718200, 1.0)])
-
-    def per_window(rows):
-        end = int(rows["window"].iloc[0]["end"].timestamp() * 1000)
-        return pd.DataFrame({"id": [rows["id"].iloc[0]], "window_end_ms": [end], "n": [len(rows)]})
-
-    got = sorted(tuple(r) for r in udfs.window_apply(
-        df, "id", F.window(F.timestamp_seconds("ts"), "15 seconds"), per_window,
-        "id string, window_end_ms long, n long").collect())
-    expected = sorted(tuple(r) for r in windows.tumbling_end_counts(df, 15).collect())
-    assert got == expected
+def test_expand_matches_split(spark):
+    df = spark.createDataFrame([("a,b",), ("c",), ("",)], "line string")
+    got = udfs.expand(df, lambda line: ((f,) for f in line.split(",") if f), ["line"], "field string")
+    assert sorted(tuple(r) for r in got.collect()) == [("a,b", "a"), ("a,b", "b"), ("c", "c")]
 
 
 def test_partition_writer_opens_and_closes_per_task(spark, scratch):

@@ -8,7 +8,8 @@ are cut into ``max_bits // 2 + 1`` segments; two fingerprints within ``max_bits`
 at most one bit in some segment. Every fingerprint is entered in the table of each segment under
 its own value and under the values in its Hamming ball of radius one. Of two values one bit
 apart, exactly one has that bit set, so it is enough to enumerate the cleared bits. Everything
-met under one table entry is verified over all 64 bits.
+met under one table entry is verified over all 64 bits. An entry that many fingerprints share is
+divided by the segments of their other bits.
 
 Copies with one fingerprint are merged before the search. A table entry may still hold thousands
 of near copies; for these the search returns links that connect them, not all their pairs.
@@ -17,6 +18,7 @@ of near copies; for these the search returns links that connect them, not all th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -34,6 +36,9 @@ from sensorflow.llm.stored import stored
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
+#: Fingerprints that one table entry may hold before it is divided.
+CROWD = 20_000
+_ENTRY = ("segment", "value", "part", "rest")
 
 _SHIFTS = np.arange(8, dtype=np.uint64)[:, None]
 _LOW_BITS = np.uint64(0x0101010101010101)
@@ -80,27 +85,58 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return of(text)
 
 
-def _segment_entries(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Every fingerprint under its own and its bit-cleared value in each segment's table."""
-    segments = max_bits // 2 + 1
-    width = -(-64 // segments)
-    mask = (1 << width) - 1 if width < 64 else -1
-    values = F.array(
-        *[F.shiftrightunsigned("fingerprint", i * width).bitwiseAND(F.lit(mask)) for i in range(segments)]
-    )
-    bit_set = F.expr("(shiftright(value, bit) & 1L) = 1L")
+def _rotated(fingerprint: str, bits: int) -> Column:
+    """The fingerprint with its lowest ``bits`` bits moved to the top."""
+    if bits % 64 == 0:
+        return F.col(fingerprint)
+    return F.shiftrightunsigned(fingerprint, bits).bitwiseOR(F.shiftleft(fingerprint, 64 - bits))
+
+
+def _cut(start: Column, bits: int, segments: int) -> tuple[Column, int]:
+    """The lowest ``bits`` bits of ``start`` in segments, and the width of one."""
+    width = -(-bits // segments)
+    places = range(0, bits, width)
+    masks = [(1 << min(width, bits - p)) - 1 if width < 64 else -1 for p in places]
+    return F.array(*[F.shiftrightunsigned(start, p).bitwiseAND(F.lit(m)) for p, m in zip(places, masks, strict=True)]), width
+
+
+def _with_cleared_bits(rows: DataFrame, value: str, width: int) -> DataFrame:
+    """Every row under its own ``value``, and under each one that lacks one of its set bits."""
+    bit_set = F.expr(f"(shiftright({value}, bit) & 1L) = 1L")
     return (
-        prints.select("fingerprint", F.posexplode(values).alias("segment", "value"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(-1), F.lit(width - 1))))
+        rows.withColumn("bit", F.explode(F.sequence(F.lit(-1), F.lit(width - 1))))
         .where((F.col("bit") < 0) | bit_set)
-        .select(
-            "segment",
-            F.expr("if(bit < 0, value, value & ~shiftleft(1L, bit))").alias("value"),
-            "fingerprint",
-        )
+        .withColumn(value, F.expr(f"if(bit < 0, {value}, {value} & ~shiftleft(1L, bit))"))
+        .drop("bit")
     )
 
 
+def _table_entries(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every fingerprint in the tables of its segments, as ``segment``, ``value`` and ``rest``.
+
+    A table entry that may hold more than about ``CROWD`` fingerprints is divided: they differ in
+    at most ``max_bits`` of their remaining bits too, so these are cut into segments once more.
+    """
+    segments = max_bits // 2 + 1
+    values, width = _cut(F.col("fingerprint"), 64, segments)
+    own = prints.select("fingerprint", F.posexplode(values).alias("segment", "value"))
+    entries = _with_cleared_bits(own, "value", width)
+    entry = ["segment", "value"]
+    # An entry gathers the fingerprints of up to ``width + 1`` values.
+    frequent = own.groupBy(*entry).count().where(F.col("count") > CROWD // (width + 1))
+    crowded = stored(_with_cleared_bits(frequent.select(*entry), "value", width).distinct(), "crowded-entries")
+    whole = entries.withColumns({"part": F.lit(0), "rest": F.lit(0).cast("long")})
+    if segments == 1 or crowded.isEmpty():
+        return whole
+    divided = []
+    for i in range(segments):
+        end = min((i + 1) * width, 64)
+        rests, rest_width = _cut(_rotated("fingerprint", end), 64 - (end - i * width), segments)
+        inside = entries.where(F.col("segment") == i).join(crowded, entry, "left_semi")
+        divided.append(_with_cleared_bits(inside.select("fingerprint", *entry, F.posexplode(rests).alias("part", "rest")), "rest", rest_width))
+    return reduce(DataFrame.unionByName, divided, whole.join(crowded, entry, "left_anti"))
+
+
 def _connecting_links(prints: np.ndarray, max_bits: int) -> tuple[list, list]:
     """Links within ``max_bits`` that connect whatever such links connect among ``prints``.
 
@@ -124,7 +160,7 @@ def _connecting_links(prints: np.ndarray, max_bits: int) -> tuple[list, list]:
 
 def _links_of_entries(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Links among the fingerprints of each table entry; rows arrive sorted by entry."""
-    names = ("segment", "value", "fingerprint")
+    names = (*_ENTRY, "fingerprint")
     kept = tuple(np.empty(0, np.int64) for _ in names)
     ended = False
     while not ended:
@@ -133,10 +169,10 @@ def _links_of_entries(batches: Iterator[pa.RecordBatch], max_bits: int) -> Itera
         if not ended:
             new = [batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in names]
             kept = tuple(np.concatenate(x) for x in zip(kept, new, strict=True))
-        segment, value, prints = kept
+        *entry, prints = kept
         if not len(prints):
             continue
-        starts = np.flatnonzero(np.r_[True, (segment[1:] != segment[:-1]) | (value[1:] != value[:-1])])
+        starts = np.flatnonzero(np.r_[True, np.any([x[1:] != x[:-1] for x in entry], axis=0)])
         ends = np.r_[starts[1:], len(prints)]
         if not ended:  # the last entry may go on in the next batch
             starts, ends, cut = starts[:-1], ends[:-1], starts[-1]
@@ -158,9 +194,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     all such pairs would connect; pairs that add nothing to the connection may be left out.
     """
     return (
-        _segment_entries(prints, max_bits)
-        .repartition("segment", "value")
-        .sortWithinPartitions("segment", "value")
+        _table_entries(prints, max_bits)
+        .repartition(*_ENTRY)
+        .sortWithinPartitions(*_ENTRY)
         .mapInArrow(lambda batches: _links_of_entries(batches, max_bits), "a long, b long")
     )
 

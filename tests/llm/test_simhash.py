@@ -58,6 +58,27 @@ def test_links_find_every_group_within_the_distance(spark):
         assert [least[group[i]] for i in range(len(prints))] == plain_groups(prints, bits)
 
 
+def test_a_crowd_that_shares_half_its_bits_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWD", 330)
+    rng = random.Random(8)
+    for bits, shared, same in ((3, 0x5A5A5A5A, (1 << 32) - 1), (3, 0x5A5A5A5A << 32, (1 << 32) - 1 << 32), (5, 0x12345, (1 << 22) - 1)):
+        free = (1 << 64) - 1 & ~same
+        prints = [shared | rng.getrandbits(64) & free for _ in range(400)]
+        prints += [p ^ sum(1 << b for b in rng.sample(range(64), rng.choice((2, bits, bits + 1)))) for p in prints[:200]]
+        prints = sorted(set(prints))
+        signed = {p - (1 << 64) if p >> 63 else p: i for i, p in enumerate(prints)}
+        table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+        entries = simhash._table_entries(table, bits).groupBy(*simhash._ENTRY).count()
+        assert entries.agg(F.max("count")).first()[0] < 100
+        group = {i: i for i in range(len(prints))}
+        for node, root in components(simhash.near_links(table, bits), "a", "b").collect():
+            group[signed[node]] = signed[root]
+        least = {}
+        for i, g in group.items():
+            least[g] = min(i, least.get(g, i))
+        assert [least[group[i]] for i in range(len(prints))] == plain_groups(prints, bits)
+
+
 def test_groups_of_documents_with_odd_rows(spark):
     long = " ".join(f"word{i % 97}x{i}" for i in range(3000))
     rows = [(9, long), (4, long + " end"), (7, "a b c d"), (7, "a b c d"), (3, None), (5, ""), (None, "A  B C D"), (None, "alone here now")]

@@ -108,10 +108,12 @@ def _plan(rows: DataFrame, weights: Sequence[float], total_share: float, max_rep
     budgets = targets.withColumn("whole", whole).withColumn(
         "budget", F.col("target") - F.col("whole") * F.col("source_size")
     )
+    # With less than half a word to give, no document is taken once more, not even an empty one.
+    threshold = F.when(F.col("budget") >= 0.5, F.col("threshold"))
     plan = (
         budgets.alias("b")
         .join(_thresholds(rows, budgets).alias("t"), F.expr("b.source <=> t.source"), "left")
-        .select("b.source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold"))
+        .select("b.source", "source_size", "target", "whole", F.coalesce(threshold, F.lit(0)).alias("threshold"))
     )
     return stored(plan, "mix-plan")
 

@@ -68,3 +68,11 @@ def test_equal_rows_keep_their_share_however_the_table_is_divided(spark, scratch
         assert abs(mixed.where("copies > 0").count() - 2000) <= 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_no_document_exceeds_the_most_repeats(spark, scratch):
+    # Texts without words weigh nothing, but repeat no more often than others.
+    docs = spark.range(400).selectExpr("id as doc_id", "if(id % 3 = 0, 'w w', '') as text", "if(id < 200, 'a', 'b') as source")
+    docs.write.parquet(f"{scratch}/docs")
+    copies = [r.copies for r in mixing.mix(spark.read.parquet(f"{scratch}/docs"), (1,), 2, 2).collect()]
+    assert set(copies) == {2}

@@ -47,7 +47,14 @@ NAMES = [
     ("MPL-2.0", "MPL 2.0"),
     ("EPL-1.0", "Eclipse Public License, Version 1.0"),
     ("EPL-2.0", "Eclipse Public License, Version 2.0"),
+    ("EUPL-1.2", "European Union Public Licence, Version 1.2"),
+    ("EUPL-1.2", "EUPL, Version 1.2"),
 ]
+#: Identifiers that stand for a license by themselves. Those of the GNU licenses are made below.
+IDENTIFIERS = (
+    "0BSD", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0", "CC0-1.0", "EPL-1.0", "EPL-2.0",
+    "EUPL-1.2", "ISC", "MIT", "MIT-0", "MPL-2.0", "Unlicense", "X11", "Zlib",
+)
 _GNU = [
     ("GPL", "", ("1", "2", "3")),
     ("LGPL", "Lesser ", ("2", "2.1", "3")),
@@ -112,6 +119,17 @@ def _named(license_id: str, name: str) -> Iterator[tuple[str, str, tuple[str, ..
         yield license_id, f"{start} {name}", naming
 
 
+def _identified(license_id: str, *endings: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
+    """Short notices that call the license by its identifier."""
+    for ending in ("", *endings):
+        words = f"{license_id}{ending}".lower().split("-")
+        naming = tuple(sorted(words, key=lambda w: w[0].isdigit()))
+        yield license_id, f"SPDX-License-Identifier: {license_id}{ending}", (*naming, "identifier")
+        yield license_id, f"Licensed under {license_id}{ending}", (*naming, "licensed", "under")
+        yield license_id, f"Licensed under the {license_id}{ending} license", (*naming, "licensed", "under")
+        yield license_id, f"{license_id}{ending} licensed", (*naming, "licensed")
+
+
 def known_notices() -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """License, wording and naming words of every notice."""
     folder = files(__package__) / "license_texts"
@@ -119,6 +137,8 @@ def known_notices() -> Iterator[tuple[str, str, tuple[str, ...]]]:
         yield license_id, (folder / f"{license_id}.txt").read_text("utf-8").strip(" \n\f.!>/"), naming
     for license_id, name in NAMES:
         yield from _named(license_id, name)
+    for license_id in IDENTIFIERS:
+        yield from _identified(license_id)
     yield "Apache-2.0", _APACHE, ("apache", "2.0", "compliance")
     yield "MPL-2.0", _MOZILLA, ("mozilla", "2.0")
     yield "MPL-2.0", _MOZILLA + _MOZILLA_COPY, ("mozilla", "2.0")
@@ -130,6 +150,8 @@ def known_notices() -> Iterator[tuple[str, str, tuple[str, ...]]]:
         for version in versions:
             license_id = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
             yield from _named(license_id, f"{name}, Version {version}")
+            if kind != "Library ":
+                yield from _identified(license_id, "-only", "-or-later")
             if kind != "Library ":
                 for called in (f"{short} Version {version}", f"GNU {short} Version {version}", f"{short}v{version}", f"GNU {short}v{version}"):
                     yield from _named(license_id, called)
@@ -142,5 +164,5 @@ def known_notices() -> Iterator[tuple[str, str, tuple[str, ...]]]:
             license_id = f"CC-{short}-{version}"
             for called in (f"CC {short} {version}", f"{long} {version} {reach}", f"Creative Commons {long} {version} {reach} License"):
                 yield from _named(license_id, called)
-            yield license_id, f"Licensed under CC {short} {version}", ("cc", *short.lower().split("-"), version)
+            yield from _identified(license_id)
         yield f"CC-{short}-4.0", _CC_ACCEPTANCE.format(name=name), ("creative", *name.lower().split("-"), "4.0")

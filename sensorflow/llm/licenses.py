@@ -192,10 +192,11 @@ def notices_in(text: str | None, notices: Sequence[Notice] = NOTICES, min_covera
             foreign = last - first + 1 - len(pairs)
             if foreign <= 2 + (1 - min_coverage) * size:
                 found.add((2 * len(pairs) - size - foreign, first, last, len(pairs) / size, notice.license))
-    taken: list[tuple[int, int]] = []
+    taken: list[tuple[int, int]] = []  # kept places, in order; they never overlap
     for _, first, last, coverage, name in sorted(found, key=lambda f: (-f[0], f[1:])):
-        if all(last < i or first > j for i, j in taken):
-            taken.append((first, last))
+        at = bisect_left(taken, (first, last))
+        if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0]):
+            taken.insert(at, (first, last))
             yield {"license": name, "coverage": coverage, "start": spans[first][0], "end": spans[last][1]}
 
 

@@ -21,13 +21,17 @@ def longest_common(a, b):
 
 def test_alignment_is_ascending_and_near_the_longest():
     rng = random.Random(7)
+    found = longest = 0
     for _ in range(300):
         a = [rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(20))]
         b = [w for w in a if rng.random() > 0.2]
         pairs = align(a, b)
+        found, longest = found + len(pairs), longest + longest_common(a, b)
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:], strict=False))
-        assert len(pairs) <= longest_common(a, b)
+        if len(set(a)) == len(a):  # all words are anchors
+            assert len(pairs) == len(b)
+    assert 0.9 * longest < found <= longest
     assert len(align("the quick brown fox jumps".split(), "oh the quick red fox jumps high".split())) == 4
 
 
@@ -73,6 +77,29 @@ def test_standard_headers(text, license_id):
     assert [f["license"] for f in notices_in(f"Some words. {text} More words.")] == [license_id]
 
 
+@pytest.mark.parametrize(
+    ("text", "license_id"),
+    [
+        ("SPDX-License-Identifier: MIT", "MIT"),
+        ("Licensed under Apache-2.0", "Apache-2.0"),
+        ("licensed under GPL-3.0-or-later", "GPL-3.0"),
+        ("SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1"),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", "CC-BY-SA-4.0"),
+        ("MIT licensed", "MIT"),
+        ("Licensed under the EUPL, Version 1.2", "EUPL-1.2"),
+    ],
+)
+def test_identifiers(text, license_id):
+    found = list(notices_in(f"Some words. {text}. More words."))
+    assert [(f["license"], f["start"], f["end"]) for f in found] == [(license_id, 12, 12 + len(text))]
+
+
+def test_many_notices_in_one_text():
+    text = "Released under the MIT License. Some words. " * 4000
+    found = sorted((f["start"], f["end"]) for f in notices_in(text))
+    assert len(found) == 4000 and all(a[1] < b[0] for a, b in zip(found, found[1:], strict=False))
+
+
 def test_whole_license_texts_are_one_notice():
     for name in WHOLE_TEXTS:
         text = (files("sensorflow.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")

@@ -13,8 +13,8 @@ from sensorflow.functions.text import seconds_to_timestamp
 from sensorflow.operators import lines as line_ops
 from sensorflow.operators import parsing
 from sensorflow.session import fresh_dir, prepare
-from sensorflow.sinks.files import write_parquet
-from sensorflow.sources.tables import read_table
+from sensorflow.sinks.files import read_parts, write_parquet
+from sensorflow.sources.tables import TEXT_LINES, read_table
 from sensorflow.sources.text import read_text_lines
 
 # DuckDB forms of the rules: trailing commas are dropped before splitting; an empty line is one
@@ -107,14 +107,11 @@ def bad_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.bad_lines(_lines(spark, folder))
 
 
-def ingest_sensor_lines(lines: DataFrame, output_path: str) -> None:
-    """Parse ``lines`` once and write both outputs in one pass, replaced on a re-run:
-    ``outcome=readings`` (typed readings) and ``outcome=quarantine`` (failed lines with reasons).
-    """
+def _ingested(lines: DataFrame) -> DataFrame:
     parsed = parsing.with_parse(lines)
     ok = F.col("reason").isNull()
     keep = [c for c in lines.columns if c != "line"]
-    rows = parsed.select(
+    return parsed.select(
         *keep,
         F.when(~ok, F.col("line")).alias("line"),
         "id", "ts", "temperature",
@@ -122,19 +119,29 @@ def ingest_sensor_lines(lines: DataFrame, output_path: str) -> None:
         "reason",
         F.when(ok, F.lit("readings")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    write_parquet(rows, output_path, partition_by=["outcome"])
+
+
+def ingest_sensor_lines(lines: DataFrame, output_path: str) -> None:
+    """Parse ``lines`` once and write both outputs in one pass, replaced on a re-run:
+    ``outcome=readings`` (typed readings) and ``outcome=quarantine`` (failed lines with reasons).
+    """
+    write_parquet(_ingested(lines), output_path, partition_by=["outcome"])
+
+
+def _outcomes(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_parts(spark, output_path, _ingested(spark.createDataFrame([], TEXT_LINES)))
 
 
 def ingested_readings(spark: SparkSession, output_path: str) -> DataFrame:
     """The typed readings written by :func:`ingest_sensor_lines`."""
-    return spark.read.parquet(output_path).where(F.col("outcome") == "readings").select(
+    return _outcomes(spark, output_path).where(F.col("outcome") == "readings").select(
         "line_id", "file_name", "line_no", "id", "ts", "temperature", "event_time"
     )
 
 
 def quarantined_lines(spark: SparkSession, output_path: str) -> DataFrame:
     """The failed lines, with reasons, written by :func:`ingest_sensor_lines`."""
-    return spark.read.parquet(output_path).where(F.col("outcome") == "quarantine").select(
+    return _outcomes(spark, output_path).where(F.col("outcome") == "quarantine").select(
         "line_id", "file_name", "line_no", "line", "reason"
     )
 
@@ -166,7 +173,8 @@ def line_branches_job(spark: SparkSession, input_path: str, output_path: str) ->
 def base_transform_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three-branch job over the sensor lines table and return all written branches."""
     out = fresh_dir(spark, "base_transform_branches")
-    run_line_branches(_lines(spark, folder), out)
-    return spark.read.parquet(out).select(
+    lines = _lines(spark, folder)
+    run_line_branches(lines, out)
+    return read_parts(spark, out, line_ops.line_branches(lines)).select(
         F.col("branch").cast("string"), "line_id", "pos", "len", "text"
     )

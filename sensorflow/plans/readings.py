@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.text import reading_text
 from sensorflow.operators import routing
 from sensorflow.session import fresh_dir, prepare
-from sensorflow.sinks.files import write_parquet
+from sensorflow.sinks.files import read_parts, write_parquet
 from sensorflow.sources.tables import SENSOR_READINGS, read_table, read_table_stream
 
 # NaN is low; it is tested first because DuckDB orders NaN above every number. NaN is
@@ -185,13 +185,16 @@ def high_low_delayed(delay_seconds: int = 60) -> Column:
 def custom_route_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Route the readings table by temperature and delay; return all outputs with their label."""
     out = fresh_dir(spark, "custom_route_outputs")
-    run_custom_routing(_readings(spark, folder), high_low_delayed(), out)
-    return spark.read.parquet(out).select("label", "seq", "id", "ts", "temperature")
+    readings = _readings(spark, folder)
+    run_custom_routing(readings, high_low_delayed(), out)
+    outputs = read_parts(spark, out, routing.label_rows(readings, high_low_delayed()))
+    return outputs.select("label", "seq", "id", "ts", "temperature")
 
 
 def route_output(spark: SparkSession, output_path: str, name: str) -> DataFrame:
     """One output of the routing job, with the columns that output carries."""
-    rows = spark.read.parquet(f"{output_path}/outputs").where(F.col("output") == name)
+    written = routing.routed_outputs(spark.createDataFrame([], SENSOR_READINGS))
+    rows = read_parts(spark, f"{output_path}/outputs", written).where(F.col("output") == name)
     if name == "warning":
         return rows.select("seq", "id", "temperature", "status")
     if name == "quarantine":

@@ -12,18 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.operators import words
 from sensorflow.operators.prefix import Running
 from sensorflow.operators.routing import NORMAL, WARNING, is_high
 from sensorflow.plans.analysis import FIRST_SECOND, LAST_SECOND
 from sensorflow.session import fresh_dir, prepare, use_rocksdb_state
-from sensorflow.sinks.files import for_each_batch, run_query, write_parquet
+from sensorflow.sinks.files import run_query, write_parquet
 from sensorflow.sources.ordered import read_ordered_stream
 from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, read_table_stream, table_path
 from sensorflow.sources.text import number_lines, watch_text_files
 from sensorflow.streaming import carried
-from sensorflow.streaming.store import BatchStore
+from sensorflow.streaming.store import BatchStore, run_batches
 
 # NaN is recognised by its text, since DuckDB folds isnan() to false from Parquet statistics.
 TEMPERATURE_ALERTS_SQL = """
@@ -214,7 +215,7 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_totals(
     lines: DataFrame, output_path: str, checkpoint: str, processing_time: str | None = None
-) -> None:
+) -> StreamingQuery:
     """Keep each word's total current as lines stream in.
 
     Totals live in the streaming aggregate's state; every micro-batch writes the totals it
@@ -229,7 +230,7 @@ def word_totals(
         counts.writeStream.outputMode("update").foreachBatch(each)
         .option("checkpointLocation", checkpoint)
     )
-    run_query(writer, processing_time)
+    return run_query(writer, processing_time)
 
 
 def current_totals(spark: SparkSession, output_path: str) -> DataFrame:
@@ -247,26 +248,21 @@ def word_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     return current_totals(spark, f"{out}/totals")
 
 
-def stream_text_lines(raw: DataFrame, output_path: str, checkpoint: str) -> None:
+def stream_text_lines(raw: DataFrame, work_dir: str, processing_time: str | None = None) -> BatchStore:
     """Number the lines of each arriving file and write ``(file_name, line_no, line)``.
 
     ``raw`` comes from :func:`sensorflow.sources.text.watch_text_files`; each file arrives whole
     in one micro-batch, where its lines are numbered.
     """
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        number_lines(batch).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
-
-    for_each_batch(raw, checkpoint, each)
+    return run_batches(raw, work_dir, lambda batch, store: store.write(number_lines(batch), "output"), processing_time)
 
 
 def text_lines_job(spark: SparkSession, input_folder: str, output_path: str) -> DataFrame:
     """Watch ``input_folder`` for text files, read what is there and return every line."""
-    prepare(spark)
-    stream_text_lines(
-        watch_text_files(spark, input_folder), f"{output_path}/lines", f"{output_path}/_checkpoint"
-    )
-    return spark.read.parquet(f"{output_path}/lines").select("file_name", "line_no", "line")
+    store = stream_text_lines(watch_text_files(prepare(spark), input_folder), output_path)
+    if store.last_batch() < 0:  # no file has arrived yet
+        return spark.createDataFrame([], "file_name string, line_no long, line string")
+    return store.read_output()
 
 
 def increments_source_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,12 @@ def write_parquet(
     return query
 
 
+def read_parts(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A table written with ``partition_by``. Without rows it has no file to take columns from, so
+    these are given by ``like``, the rows that were written."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def run_query(writer, processing_time: str | None = None) -> StreamingQuery:
     """Start a configured stream writer.
 

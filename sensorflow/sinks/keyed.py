@@ -4,7 +4,7 @@ Every writer first reduces a micro-batch to one row per key (the row with the la
 key), so the store sees one write per key and batch, and replaying a batch writes the same.
 
 * :class:`JdbcUpsert` merges a batch into a database table with a single atomic statement.
-* :class:`HashWriter` sets the fields of a key-value hash with pipelined writes per task.
+* :class:`HashWriter` sets the fields of a key-value hash with pipelined writes.
 * :class:`KeyedLog` keeps the table as Parquet: one folder of latest rows per batch, replaced
   when a batch is replayed; the current table is the latest row per key over all batches,
   laid over a starting table.
@@ -128,7 +128,7 @@ class JdbcUpsert:
 
 
 class HashWriter:
-    """Set fields of hash ``name`` in a key-value store, one pipelined write per task.
+    """Set fields of hash ``name`` in a key-value store, one pipelined write per ``chunk`` fields.
 
     ``client_factory()`` runs on executors and returns a client with ``pipeline()`` whose
     pipelines offer ``hset(name, mapping=...)`` and ``execute()``, as Redis clients do.
@@ -158,10 +158,11 @@ class HashWriter:
                 pending[row[key]] = row[value]
                 if len(pending) >= chunk:
                     pipe.hset(name, mapping=pending)
+                    pipe.execute()
                     pending = {}
             if pending:
                 pipe.hset(name, mapping=pending)
-            pipe.execute()
+                pipe.execute()
 
         latest.foreachPartition(write_partition)
 

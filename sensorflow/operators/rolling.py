@@ -139,3 +139,30 @@ def current_levels(
         f"last_{time}",
         (F.col(base) + F.coalesce(F.col("__sum"), F.lit(0.0))).alias("level"),
     )
+
+
+def levels_at(
+    readings: DataFrame, increments: DataFrame, baselines: DataFrame, key: str = "id", ts: str = "ts",
+    delta: str = "delta", base: str = "base", time: str = "ts_ms", bucket_width: int | None = None,
+) -> DataFrame:
+    """Each reading with a time, and ``level``: the key's base plus its non-null deltas up to then.
+
+    ``ts`` counts seconds and ``time`` milliseconds. Both tables are merged in order of time and one
+    running sum goes over them, so no reading is compared with its key's increments one by one.
+    """
+    # An increment counts from the first whole second at or after it.
+    second = F.expr(f"`{time}` div 1000 + if(`{time}` % 1000 > 0, 1, 0)")
+    changes = increments.where(F.col(delta).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("owner"), second.alias("at"), F.col(delta).alias("change")
+    )
+    asked = readings.where(F.col(ts).isNotNull()).select(
+        F.col(key).alias("owner"), F.col(ts).alias("at"), F.struct(*readings.columns).alias("reading")
+    )
+    both = changes.unionByName(asked, allowMissingColumns=True).withColumn("asks", F.col("reading").isNotNull())
+    width = bucket_width or bucket_width_for(both, "at")
+    total = Running("sum", "sum", F.col("change"))
+    summed = running(both, ["owner"], ["at", "asks"], bucket_by_width("at", width), [total])
+    bases = baselines.select(F.col(key).alias("owner"), F.col(base).alias("start"))
+    return summed.where("asks").join(bases, "owner", "left").select(
+        "reading.*", (F.col("start") + F.coalesce("sum", F.lit(0.0))).alias("level")
+    )

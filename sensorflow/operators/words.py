@@ -7,8 +7,12 @@ returns and Unicode forms are kept as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sensorflow.functions.text import split_dropping_trailing
 from sensorflow.operators.prefix import Running, bucket_by_width, running
@@ -102,3 +106,35 @@ def file_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("rank") <= top)
         .select("file_name", "rank", "word", "n", "files", "score")
     )
+
+
+@F.pandas_udf(StringType())
+def _folded_form(lines: pd.Series) -> pd.Series:
+    return lines.map(lambda line: unicodedata.normalize("NFKC", line).casefold(), na_action="ignore")
+
+
+def search_terms(line: Column) -> Column:
+    """The terms of a line: its tokens in one spelling, without case and outer punctuation.
+
+    The line is taken in Unicode form NFKC and case-folded, and split at white space. A token loses
+    what stands before its first letter or digit and after its last letter, digit or combining mark;
+    tokens without a letter or digit have no term. Only lines beyond ASCII are sent to Python.
+    """
+    plain = line.rlike(r"\A[\x00-\x7F]*\z")
+    folded = F.when(plain, F.lower(line)).otherwise(_folded_form(F.when(~plain, line)))
+    core = F.transform(
+        F.split(folded, r"[\x09-\x0D\x20]+"),
+        lambda token: F.regexp_replace(token, r"\A[^\p{L}\p{N}]+|[^\p{L}\p{N}\p{M}]+\z", ""),
+    )
+    return F.filter(core, lambda term: term != "")
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(term, file_name, n, lines)``: how often and in which lines each file holds each term.
+
+    Occurrences are counted per line first, so a frequent term is aggregated before it is gathered.
+    """
+    found = lines.select("file_name", "line_no", F.explode(search_terms(F.col("line"))).alias("term"))
+    per_line = found.groupBy("term", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    places = F.sort_array(F.collect_list("line_no"))
+    return per_line.groupBy("term", "file_name").agg(F.sum("n").alias("n"), places.alias("lines"))

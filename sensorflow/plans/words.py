@@ -12,7 +12,7 @@ from sensorflow.functions.udfs import expand
 from sensorflow.operators import words
 from sensorflow.session import fresh_dir, prepare
 from sensorflow.sinks.files import write_parquet
-from sensorflow.sources.tables import read_table
+from sensorflow.sources.tables import read_table, table_path
 from sensorflow.sources.text import read_text_lines
 
 _TOKENS = """
@@ -129,3 +129,26 @@ def split_lines(lines: DataFrame, rule: Callable[[str], Iterable[str]] = sentenc
 def line_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The sentences of each text line."""
     return split_lines(read_table(prepare(spark), folder, "word_lines"))
+
+
+def run_word_index_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Index the text lines at ``input_path`` by word, replacing an earlier index.
+
+    The index is sorted by term over all its files, so a lookup reads only the parts that hold its words.
+    """
+    index = words.word_index(prepare(spark).read.parquet(input_path))
+    write_parquet(index.repartitionByRange("term", "file_name").sortWithinPartitions("term", "file_name"), output_path)
+
+
+def look_up(spark: SparkSession, index_path: str, wanted: list[str]) -> DataFrame:
+    """The index entries of the ``wanted`` words, in whatever case or with punctuation."""
+    asked = spark.createDataFrame([(word,) for word in wanted], "word string")
+    terms = {term for row in asked.select(words.search_terms(F.col("word"))).collect() for term in row[0] or []}
+    return spark.read.parquet(index_path).where(F.col("term").isin(*terms))
+
+
+def word_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the word lines table and return the written index."""
+    out = fresh_dir(spark, "word_index_job")
+    run_word_index_job(spark, table_path(folder, "word_lines"), out)
+    return spark.read.parquet(out)

@@ -38,10 +38,11 @@ def _total(kind: str, expr: Column) -> Column:
 def running_with_carry(
     batch: DataFrame, store: BatchStore, keys: list[str], order: list[str],
     specs: list[Running], bucket_order: str | None = None, bucket_width: int | None = None,
+    state: str = "carry",
 ) -> DataFrame:
     """The batch's rows with each spec's running value per key over the whole stream so far.
 
-    Writes the new totals of the batch's keys.
+    Writes the new totals of the batch's keys to table ``state`` of the job's state.
     """
     first = bucket_order or order[0]
     width = bucket_width or bucket_width_for(batch, first)
@@ -50,7 +51,7 @@ def running_with_carry(
         *[_total(s.kind, s.expr).alias(f"__t_{s.name}") for s in specs]
     )
     latest = latest_rows(*keys)
-    previous = store.state("carry", latest)
+    previous = store.state(state, latest)
     if previous is None:
         changed = totals.select(*keys, *[F.col(f"__t_{s.name}").alias(s.name) for s in specs])
         result = local
@@ -65,7 +66,7 @@ def running_with_carry(
             *[_merge(s.kind, F.col(f"__c_{s.name}"), F.col(f"__t_{s.name}")).alias(s.name)
               for s in specs],
         )
-    store.change(changed, "carry", latest)
+    store.change(changed, state, latest)
     return result
 
 

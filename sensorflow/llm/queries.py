@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, divergence, language, licenses, mixing, neighbours, packing, secrets, sharding, simhash, topk, urls, whitening
+from sensorflow.llm import chat, divergence, language, licenses, mixing, neighbours, notices, packing, secrets, sharding, simhash, topk, urls, whitening
 from sensorflow.session import prepare
 from sensorflow.sources.tables import read_table
 
@@ -60,6 +60,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(read_table(prepare(spark), folder, "documents").select("doc_id", "text"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that documents name in a short notice, with place and wording."""
+    return notices.find_notices(read_table(prepare(spark), folder, "documents"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens.
 

@@ -18,6 +18,9 @@ from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_f
 
 _LOG = logging.getLogger(__name__)
 
+#: Rows of a part that one task holds on average.
+ROWS_PER_TASK = 1 << 20
+
 
 def shuffle_rows(df: DataFrame, partitions: int, seed: int = 42, order: str = "seq") -> DataFrame:
     """Spread rows pseudo-randomly over ``partitions`` without changing them.
@@ -28,11 +31,18 @@ def shuffle_rows(df: DataFrame, partitions: int, seed: int = 42, order: str = "s
     return df.repartition(int(partitions), F.xxhash64(F.col(order), F.lit(int(seed))))
 
 
-def partition_by_key(df: DataFrame, partitions: int, key: str = "id") -> DataFrame:
-    """Hash-partition by ``key`` into ``partitions`` and add ``part``, the partition of each row."""
-    return df.repartition(int(partitions), F.col(key)).withColumn(
-        "part", F.spark_partition_id()
-    )
+def partition_by_key(
+    df: DataFrame, partitions: int, key: str = "id", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Hash-partition by ``key`` into ``partitions`` and add ``part``, the partition of each row.
+
+    Each part lies in one task, or in equally many tasks if the parts have more than
+    ``rows_per_task`` rows on average. A task holds rows of one part only, and each key whole.
+    """
+    parts = int(partitions)
+    tasks = max(1, -(-df.count() // (parts * rows_per_task)))
+    # The hash modulo a multiple of ``parts`` gives, modulo ``parts``, the part.
+    return df.repartition(parts * tasks, F.col(key)).withColumn("part", F.spark_partition_id() % parts)
 
 
 def _dealt(sizes: list[tuple[int, int]], parts: int) -> list[tuple[int, list[int], list[int]]]:

@@ -11,6 +11,7 @@ from sensorflow.plans import lateness as late_plans
 from sensorflow.plans import partitioning as part_plans
 from sensorflow.plans import readings, sketches
 from sensorflow.plans import rolling as rolling_plans
+from sensorflow.sources.tables import SENSOR_READINGS
 from tests.oracle import assert_same
 
 
@@ -171,3 +172,14 @@ def test_routing_job_over_a_folder(spark, sf001, scratch):
     assert readings.route_output(spark, out, "warning").where("status = 'high temp warning'").count() == high
     assert readings.route_output(spark, out, "quarantine").count() == (
         readings.read_table(spark, sf001, "sensor_readings").where("temperature IS NULL").count())
+
+
+def test_a_write_of_several_outputs_does_not_sort_its_rows(spark, scratch):
+    routing.routed_outputs(spark.createDataFrame([], SENSOR_READINGS)).createOrReplaceTempView("routed")
+    spark.sql(
+        "create table routed_files (seq long, id string, ts long, temperature double, status string, output string) "
+        f"using parquet partitioned by (output) location '{scratch}/outputs'"
+    )
+    plan = spark.sql("explain insert into routed_files select * from routed").first()[0]
+    spark.sql("drop table routed_files")
+    assert "InsertInto" in plan and "Sort" not in plan

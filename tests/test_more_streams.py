@@ -1,7 +1,11 @@
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from sensorflow.plans import streams
 from sensorflow.plans import words as word_plans
+from sensorflow.sources import ordered
 from sensorflow.sources.ordered import OrderedParquetReader, OrderRange, read_ordered_stream
 from sensorflow.sources.tables import SENSOR_INCREMENTS, read_table, table_path
 from tests.oracle import assert_same
@@ -50,3 +54,17 @@ def test_text_lines_job_numbers_lines(spark, scratch):
                                                             os.path.join(scratch, "out")).collect())
     assert got == [("host-1/a.csv", 1, "sensor_1,1,2.0\r"), ("host-1/a.csv", 2, ""),
                    ("host-1/a.csv", 3, "sensor_2,3,4.0"), ("host-1/b.csv", 1, "x")]
+
+
+def test_large_batches_have_more_ranges_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 1000)
+    path = os.path.join(scratch, "increments.parquet")
+    # Orders are dense at first and then far apart; the last row group overlaps the others.
+    seqs = [*range(6000), *range(10**12, 10**12 + 4000 * 10**6, 10**6), *range(6000, 10**12, 10**9)]
+    table = pa.table({"seq": seqs, "id": ["a"] * len(seqs), "ts_ms": seqs, "delta": [0.5] * len(seqs)})
+    pq.write_table(table, path, row_group_size=2000)
+    reader = OrderedParquetReader({"path": path}, SENSOR_INCREMENTS)
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    got = [[s for b in reader.read(p) for s in b.column("seq").to_pylist()] for p in parts]
+    assert [s for part in got for s in part] == sorted(seqs)
+    assert max(map(len, got)) <= 1100

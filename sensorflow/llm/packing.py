@@ -174,11 +174,14 @@ def _id_bytes(ids: list[int]) -> bytes:
 
 def _pieces_of(batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     word_ids, end = _word_ids(tokenizer_json), _id_bytes([end_id])
+    encoded, tokens = None, b""
     for batch in batches:
         row, piece, ids, held = [], [], [], 0
         texts = batch.column(0)
         for i in range(len(texts)):
-            tokens = word_ids.of(texts[i].as_py() or "") + end
+            text = texts[i].as_py() or ""
+            if text != encoded:  # a mix repeats documents one after the other
+                encoded, tokens = text, word_ids.of(text) + end
             for k, start in enumerate(range(0, len(tokens), 4 * capacity)):
                 row.append(i)
                 piece.append(k)

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from sensorflow.llm import packing
@@ -88,3 +89,18 @@ def test_pieces_may_have_columns_named_like_results(spark):
     packed = packing.pack(pieces, 2, 8)
     assert packed.columns == ["length", "sequence_id", "offset"]
     assert sorted(r.offset for r in packed.collect()) == [0, 5]
+
+
+def test_copies_in_a_row_are_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    encoded, of = [], packing.WordIds.of
+    monkeypatch.setattr(packing.WordIds, "of", lambda self, text: encoded.append(text) or of(self, text))
+    texts = ["", "one two", "one two", "three", None, "", "one two"]
+    # The first batch ends between copies.
+    batches = [pa.record_batch({"text": pa.array(x, pa.string()), "doc_id": range(len(x))}) for x in (texts[:2], texts[2:])]
+    got = [r["ids"] for b in packing._pieces_of(iter(batches), tokenizer_json, 8, 1) for r in b.to_pylist()]
+    assert encoded == ["", "one two", "three", "", "one two"]
+    whole = Tokenizer.from_file(path)
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [whole.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]

@@ -20,6 +20,7 @@ TABLES = [
     "sensor_increments",
     "sensor_baselines",
     "sensor_temp",
+    "documents",
 ]
 
 

Find temperature_outliers with one count and one join of the readings

Symptom: temperature_outliers shuffled many times its input. Each median and each join counted the readings again, and the running count sent its keys twice.
Evidence: On 4 million readings it wrote 560 MB of shuffle data, read 742 MB, scanned 36 million rows and took 2032 JVM CPU seconds a GB. The scans differed only in filters for null keys, so Spark could not share them.
Fix: Null keys are filtered once at the start, so Spark shares the counts. The prefix scan gives each row its key's total, which saves a join per median, and shuffles key columns once. Readings are joined with one row of median and spread per sensor and day.
Effect: at 1 GB of input CPU 2232 -> 1156 s, shuffle 7.60 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.66 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1063 -> 470 MB; at 6 GB of input CPU 11278 -> 6536 s, shuffle 58.34 -> 35.84 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 3.99 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1028 -> 940 MB; with hot keys, at 1 GB of input CPU 1907 -> 1052 s, shuffle 6.80 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 0.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1063 -> 470 MB.

@@ -24,16 +24,21 @@ def equal_ranges(
     parts = -(-rows // rows_per_range)
     if parts < 2 or low == high:
         return lambda value: F.lit(0)
-    return lambda value: F.width_bucket(F.col(value), F.lit(float(low)), F.lit(float(high)), F.lit(parts))
+    # Without a null range, joins on it add no filter, and plans that share an input read it once.
+    return lambda value: F.coalesce(
+        F.width_bucket(F.col(value), F.lit(float(low)), F.lit(float(high)), F.lit(parts)), F.lit(0)
+    )
 
 
 def medians(counts: DataFrame, keys: list[str], value: str, weight: str, bucket: Column, name: str) -> DataFrame:
     """``(*keys, name)``: the median of each group's values, each counted ``weight`` times.
 
     With an even number of values it is the mean of the middle two. ``bucket`` must not decrease
-    along ``value``; the values of one group and bucket are sorted by one task.
+    along ``value``; the values of one group and bucket are sorted by one task. Groups with a null
+    key have no median.
     """
-    placed = running(counts, keys, [value], bucket, [Running("__upto", "sum", F.col(weight))])
-    totals = counts.groupBy(*keys).agg(F.sum(weight).alias("__total"))
+    upto, total = Running("__upto", "sum", F.col(weight)), Running("__total", "sum", F.col(weight), whole=True)
+    complete = counts.where(" and ".join(f"`{key}` is not null" for key in keys))
+    placed = running(complete, keys, [value], bucket, [upto, total])
     lower, upper = [F.min(F.when(F.col("__upto") > F.expr(place), F.col(value))) for place in ("(__total - 1) div 2", "__total div 2")]
-    return placed.join(totals, keys).groupBy(*keys).agg((lower * 0.5 + upper * 0.5).alias(name))
+    return placed.groupBy(*keys).agg((lower * 0.5 + upper * 0.5).alias(name))

@@ -40,13 +40,15 @@ _KEY = "__key"
 class Running:
     """One running aggregate: ``kind`` of ``expr`` in order, named ``name``.
 
-    ``inclusive`` counts the current row; otherwise only rows strictly before it count.
+    ``inclusive`` counts the current row; otherwise only rows strictly before it count. With
+    ``whole``, every row gets the aggregate over all rows of its key.
     """
 
     name: str
     kind: str
     expr: Column
     inclusive: bool = True
+    whole: bool = False
 
 
 def _aggregate(kind: str, expr: Column) -> Column:
@@ -139,25 +141,29 @@ def running(
     total_cols = []
     for i, spec in enumerate(specs):
         frame = upto if spec.inclusive else before
-        local_cols.append(_aggregate(spec.kind, spec.expr).over(frame).alias(f"__loc{i}"))
+        if not spec.whole:
+            local_cols.append(_aggregate(spec.kind, spec.expr).over(frame).alias(f"__loc{i}"))
         total_cols.append(_aggregate(spec.kind, spec.expr).alias(f"__tot{i}"))
     local = data.select("*", *local_cols)
 
     # Bucket totals: one row per (key, bucket), aggregated partially before their shuffle.
     totals = data.groupBy(*part).agg(*total_cols)
-    earlier = Window.partitionBy(_KEY).orderBy(F.col(_BUCKET)).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    buckets = Window.partitionBy(_KEY).orderBy(F.col(_BUCKET))
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    every = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = totals.select(
         *part,
         *[
-            _merge(spec.kind, F.col(f"__tot{i}")).over(earlier).alias(f"__carry{i}")
+            _merge(spec.kind, F.col(f"__tot{i}")).over(every if spec.whole else earlier).alias(f"__carry{i}")
             for i, spec in enumerate(specs)
         ],
     )
     joined = local.join(carry, part, "inner")
-    out = [
-        _combine(spec.kind, F.col(f"__carry{i}"), F.col(f"__loc{i}")).alias(spec.name)
-        for i, spec in enumerate(specs)
-    ]
-    return joined.select(*[F.col(c) for c in base_cols], *out)
+    out = []
+    for i, spec in enumerate(specs):
+        carried = F.col(f"__carry{i}")
+        value = carried if spec.whole else _combine(spec.kind, carried, F.col(f"__loc{i}"))
+        out.append(value.alias(spec.name))
+    # Keys come back out of their struct, so that the shuffle doesn't carry them twice.
+    columns = [F.col(f"{_KEY}.{c}").alias(c) if c in keys else F.col(c) for c in base_cols]
+    return joined.select(*columns, *out)

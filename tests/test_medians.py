@@ -25,3 +25,24 @@ def test_outliers_do_not_depend_on_the_ranges(spark, sf001):
     dated = readings.withColumn("day", F.timestamp_seconds("ts").cast("date"))
     whole, cut = [analysis.outliers_by_day(dated, n).collect() for n in (1 << 20, 500)]
     assert sorted(whole) == sorted(cut) and whole
+
+
+def test_outliers_read_the_readings_for_the_medians_once(spark, sf001):
+    readings = read_table(spark, sf001, "sensor_readings").where("abs(temperature) < double('infinity') and ts between 0 and 4e9")
+    dated = readings.withColumn("day", F.timestamp_seconds("ts").cast("date"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = analysis.outliers_by_day(dated, 500)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 2  # for the medians, and for the readings returned
+
+
+def test_outliers_without_a_sensor_are_left_out_and_repeated_ones_stay(spark):
+    # Readings made up for this test; the last of each group is far from the others.
+    values = (20.0, 20.1, 20.2, -0.0, 20.3, 25.0)
+    rows = [(i, key, t) for key in ("a", None) for i, t in enumerate((*values, 25.0))] + [(9, "stuck", 5.0)] * 4
+    dated = spark.createDataFrame(rows, "seq long, id string, temperature double").withColumn("day", F.lit("2026-03-02").cast("date"))
+    for per_range in (1 << 20, 3):
+        got = sorted((r.seq, r.id, r.temperature) for r in analysis.outliers_by_day(dated, per_range).collect())
+        assert got == [(3, "a", 0.0), (5, "a", 25.0), (6, "a", 25.0)]

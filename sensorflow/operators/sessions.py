Find the sessions of a batch once in session_window_count_stream

Symptom: session_window_count_stream found the sessions within each time range four times for every batch, each time from all readings.
Evidence: On 4 million readings it wrote and read 445 MB of shuffle data and took 1389 JVM CPU seconds a GB. Four stages sorted the same 4 million rows by sensor and time. The merge over ranges reads these sessions four times, and Spark could not share the stages because each needed other columns.
Fix: The sessions within ranges are kept until the batch is merged; they are far fewer than the readings. The stream reads only the order, sensor and time of a reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1024 -> 928 s, shuffle 3.74 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 3.87 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 419 -> 201 MB; at 6 GB of input CPU 4518 -> 2926 s, shuffle 20.08 -> 8.66 GB, spill 10.38 -> 0.47 GB, read 64.14 -> 21.83 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 482 -> 436 MB; with hot keys, at 1 GB of input CPU 1258 -> 850 s, shuffle 3.74 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 3.90 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 419 -> 201 MB.

@@ -19,6 +19,8 @@ session. A unique tie-break column makes the order total, so both scans see the
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,23 @@ from sensorflow.operators.prefix import Running, bucket_by_width, bucket_width_f
 
 def merge_intervals(
     intervals: DataFrame, gap: int, key: str = "id", first: str = "first", last: str = "last",
-    count: str = "n", tie: str = "tie", bucket_width: int | None = None,
+    count: str = "n", tie: str = "tie", bucket_width: int | None = None, held: ExitStack | None = None,
 ) -> DataFrame:
     """Merge intervals of each key closer than ``gap`` into sessions ``(key, first, last, n)``.
 
     ``tie`` must make (first, last, tie) unique within a key. Intervals are first merged inside
     each (key, range of ``first``) with one window and a grouped aggregate; only the resulting
     local sessions, far fewer than the input rows, go through the cross-range merge.
+
+    That merge reads the local sessions four times. With ``held`` they are computed once, and kept
+    until it is closed.
     """
     width = bucket_width or bucket_width_for(intervals, first)
     bucket = bucket_by_width(first, width)
     local = _merge_within_buckets(intervals, gap, key, first, last, count, tie, bucket)
+    if held is not None:
+        local = local.persist()
+        held.callback(local.unpersist)
     return _merge_across(local, gap, key, first, last, count, bucket)
 
 

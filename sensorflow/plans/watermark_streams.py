@@ -181,7 +181,6 @@ def session_window_count_stream(
     """Streaming sessions with a 10-second gap, emitted once the watermark (an hour behind the
     latest event) has passed them."""
     handler = wm.sessions_handler(gap_s, delay_s)
-    store = run_batches(
-        _stream(spark, folder), fresh_dir(spark, "session_window_count_stream"), handler
-    )
+    readings = _stream(spark, folder).select("seq", "id", "ts")
+    store = run_batches(readings, fresh_dir(spark, "session_window_count_stream"), handler)
     return sessions.session_frame(wm.emitted_and_open(store), gap_s)

@@ -20,6 +20,7 @@ with them; :func:`emitted_and_open` reads both.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -286,17 +287,16 @@ def sessions_handler(
                     F.struct(F.lit(0).alias("kind"), F.col("first").alias("at")).alias("tie"),
                 )
                 intervals = carried_sessions.unionByName(intervals)
-            merged = sessions.merge_intervals(intervals, gap, key).persist()
-            top = new_max(seen, carried)
-            try:
+            with ExitStack() as held:
+                merged = sessions.merge_intervals(intervals, gap, key, held=held).persist()
+                held.callback(merged.unpersist)
+                top = new_max(seen, carried)
                 if top is None:
                     closed = F.lit(False)
                 else:
                     closed = F.lit(int(top) - int(delay)) > F.col("last") + F.lit(int(gap))
                 store.write(merged.where(closed), "emitted")
                 store.keep(merged.where(~closed), "open")
-            finally:
-                merged.unpersist()
             store.keep_value("max_event", top)
         finally:
             seen.unpersist()

@@ -1,4 +1,5 @@
 import datetime as dt
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import Row
@@ -82,3 +83,20 @@ def test_sessions_small_buckets_match_default(spark):
     a = sorted(tuple(r) for r in sessions.session_counts(df, 10).collect())
     b = sorted(tuple(r) for r in sessions.session_counts(df, 10, bucket_width=5).collect())
     assert a == b
+
+
+def test_sessions_pass_over_their_rows_once_while_held(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        passed.add(1)
+        return row
+
+    rows = [(key, t, t, 1, i) for key in ("a", None) for i, t in enumerate((0, 10, 21, 50, 50))]
+    counted = spark.sparkContext.parallelize(rows, 2).map(count)
+    intervals = spark.createDataFrame(counted, "id string, first long, last long, n long, tie long")
+    with ExitStack() as held:
+        merged = sessions.merge_intervals(intervals, 10, bucket_width=7, held=held)
+        got = {(r.id, r.first, r.last, r.n) for r in merged.collect()}
+    assert got == {(key, *session) for key in ("a", None) for session in ((0, 10, 2), (21, 21, 1), (50, 50, 2))}
+    assert passed.value == len(rows)

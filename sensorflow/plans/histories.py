@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import utf8_text
@@ -18,6 +18,9 @@ from sensorflow.sources.topics import drop_rereads
 from sensorflow.streaming.carried import running_with_carry
 from sensorflow.streaming.store import BatchStore, run_batches
 
+#: So many versions of one sensor are sorted at once.
+VERSIONS_PER_RANGE = 1 << 14
+
 READINGS_WITH_LEVEL_SQL = """
 SELECT r.seq, r.id, r.ts, r.temperature, any_value(b.base) + coalesce(sum(i.delta), 0) AS level
 FROM sensor_readings r LEFT JOIN sensor_baselines b ON b.id = r.id
@@ -71,8 +74,7 @@ def keep_temperatures(readings: DataFrame, work_dir: str, processing_time: str |
     same = F.col("before").isNotNull() & F.col("before.temperature").eqNullSafe(F.col("temperature"))
 
     def handle(batch: DataFrame, store: BatchStore) -> None:
-        rows = batch.where("temperature is not null").select("seq", "id", "temperature", "arrival_time")
-        changed = running_with_carry(rows, store, ["id"], ["seq"], [before]).where(~same).drop("before").persist()
+        changed = running_with_carry(batch, store, ["id"], ["seq"], [before]).where(~same).drop("before").persist()
         try:
             numbered = running_with_carry(changed, store, ["id"], ["seq"], [version], state="versions")
             store.write(
@@ -82,18 +84,28 @@ def keep_temperatures(readings: DataFrame, work_dir: str, processing_time: str |
         finally:
             changed.unpersist()
 
-    return run_batches(readings, work_dir, handle, processing_time)
+    rows = readings.where("temperature is not null").select("seq", "id", "temperature", "arrival_time")
+    return run_batches(rows, work_dir, handle, processing_time)
 
 
-def temperature_history(store: BatchStore) -> DataFrame:
+def temperature_history(store: BatchStore, per_range: int = VERSIONS_PER_RANGE) -> DataFrame:
     """``(id, version, temp, valid_from, valid_to)`` as of the last complete batch.
 
     A version holds until the next one begins. Ends are not stored but follow from the next
     version, so at any moment exactly one version of each sensor is current (``valid_to`` is null).
+    A sensor's versions are cut into ranges, so that a busy sensor is spread over tasks. The first
+    version of a range is also placed in the range before, where it ends the last one.
     """
-    versions = store.read_output()
-    ends = versions.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return versions.join(ends, ["id", "version"], "left")
+    own = F.expr(f"version div {int(per_range)}")
+    ranges = F.array_distinct(F.array(own, F.expr(f"(version - 1) div {int(per_range)}")))
+    following = F.lead("valid_from").over(Window.partitionBy("id", "range").orderBy("version"))
+    return (
+        store.read_output()
+        .withColumn("range", F.explode(ranges))
+        .withColumn("valid_to", F.when(F.col("id").isNotNull(), following))
+        .where(F.col("range") == own)
+        .select("id", "version", "temp", "valid_from", "valid_to")
+    )
 
 
 def sensor_temp_history_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,20 @@ def test_temperature_versions_resume_after_a_stop(spark, sf001, scratch):
     assert assert_same(history, sf001, histories.SENSOR_TEMP_HISTORY_SQL, ["id", "version"]) > 0
 
 
+def test_versions_end_in_one_pass_wherever_their_ranges_lie(spark, scratch):
+    # Readings made up for this test; those without a sensor stay without an end.
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, key, None, float(i // 2), at + dt.timedelta(seconds=i)) for key in ("a", None) for i in range(12)] + [(99, "a", 5, None, at)]
+    spark.createDataFrame(rows, SENSOR_READINGS).write.parquet(os.path.join(scratch, "in"))
+    store = histories.keep_temperatures(
+        spark.readStream.schema(SENSOR_READINGS).parquet(os.path.join(scratch, "in")), os.path.join(scratch, "work"))
+    for per_range in (1, 2, 3, 1 << 14):
+        history = histories.temperature_history(store, per_range)
+        assert history._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+        got = {(r.id, r.version): (r.temp, r.valid_from.second, r.valid_to and r.valid_to.second) for r in history.collect()}
+        assert got == {(key, v + 1): (float(v), 2 * v, 2 * v + 2 if key and v < 5 else None) for key in ("a", None) for v in range(6)}
+
+
 def test_feeds_merge_into_one_history(spark, scratch):
     # Rows made up for this test: copies within and across feeds, and one bad row in each.
     at, nan = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), float("nan")
